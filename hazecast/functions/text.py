@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hazecast.functions.arrays import bind
+
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \u0085\u00a0\u1680"
@@ -34,17 +36,23 @@ def parse_json(text: Column, schema: str, **options: str) -> Column:
 
 
 def parse_document(text: Column, fields: str) -> Column:
-    """Parse one JSON object with the given fields into ``struct<document, complete, misfit>``.
+    """Parse one JSON object with the given fields into ``struct<document, complete, fits>``.
 
-    ``complete`` is true if the text was read to its very end, and null otherwise. ``misfit``
-    is null if every declared field had its declared type.
+    ``complete`` tells that the text is exactly one JSON value, and ``fits`` that every declared
+    field had its declared type. One that had not is null.
 
     ``from_json`` stops after the first value and never sees what follows it. Wrapping the
-    text in an envelope whose last member is ``complete`` makes it read on.
+    text in an envelope that has a last member of its own makes it read on.
     """
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    return parse_json(
-        envelope,
-        f"document struct<{fields}>, complete boolean, misfit string",
-        columnNameOfCorruptRecord="misfit",
-    )
+
+    def unwrap(envelope: Column) -> Column:
+        complete = envelope["closed"] & (F.array_size(envelope["values"]) == 1)
+        return F.struct(
+            F.get(envelope["values"], 0).alias("document"),
+            complete.eqNullSafe(True).alias("complete"),
+            envelope["misfit"].isNull().alias("fits"),
+        )
+
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    schema = f"values array<struct<{fields}>>, closed boolean, misfit string"
+    return bind(parse_json(wrapped, schema, columnNameOfCorruptRecord="misfit"), unwrap)

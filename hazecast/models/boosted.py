@@ -1,14 +1,15 @@
-"""Gradient-boosted trees, trained by MLlib. The horizon is a feature, so one model serves all."""
+"""Gradient-boosted trees, trained by MLlib. The horizon is an input, so one model serves all."""
 
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.layout import CHANNELS, INPUT_HOURS
+from hazecast.layout import CHANNELS, HORIZON, INPUT_HOURS
 from hazecast.models.scaler import IncompatibleModelError
+from hazecast.operators.sequences import expand_samples
 from hazecast.sources.files import Folder
 
 
@@ -16,13 +17,15 @@ def _entry(channel: str, hours_back: int = 0) -> str:
     return f"x[{INPUT_HOURS - 1 - hours_back}][{CHANNELS.index(channel)}]"
 
 
+def _mean_value(hours: int) -> str:
+    return f"({' + '.join(_entry('value', back) for back in range(hours))}) / {hours}"
+
+
 # What the trees read of a sample. Every horizon repeats these, so they are kept few.
-_SAMPLE_INPUTS = {
+_SUMMARY = {
     "last_value": _entry("value"),
-    "mean_of_3_hours": f"({' + '.join(_entry('value', back) for back in range(3))}) / 3",
-    "mean_of_24_hours": f"({' + '.join(_entry('value', back) for back in range(24))}) / 24",
-    "temperature": _entry("temperature_2m"),
-    "humidity": _entry("relative_humidity_2m"),
+    "mean_of_3_hours": _mean_value(3),
+    "mean_of_24_hours": _mean_value(24),
     "wind_speed": _entry("wind_speed_10m"),
     "hour_sin": _entry("hour_sin"),
     "hour_cos": _entry("hour_cos"),
@@ -30,7 +33,7 @@ _SAMPLE_INPUTS = {
     "dayofyear_cos": _entry("dayofyear_cos"),
 }
 
-INPUTS = (*_SAMPLE_INPUTS, "horizon", "value_a_day_before")
+INPUTS = (*_SUMMARY, "horizon", "value_a_day_before")
 
 
 @dataclass(frozen=True)
@@ -38,13 +41,14 @@ class BoostedForecaster:
     trees: GBTRegressionModel
 
     def score(self, inputs: DataFrame) -> DataFrame:
-        """From `tree_inputs` to ``location``, ``time``, ``y`` and ``predicted``."""
-        entries = F.sort_array(F.collect_list(F.struct("horizon", "label", "prediction")))
-        return (
-            self.trees.transform(_per_horizon(inputs.repartition("location", "time")))
-            .groupBy("location", "time")
-            .agg(entries["label"].alias("y"), entries["prediction"].alias("predicted"))
-        )
+        """Add ``predicted`` to rows of `tree_inputs`. All horizons are scored within the row."""
+        positions = range(HORIZON)
+        scored = inputs.withColumns({f"_in_{at}": _features(F.lit(at)) for at in positions})
+        for at in positions:
+            names = {self.trees.featuresCol: f"_in_{at}", self.trees.predictionCol: f"_out_{at}"}
+            scored = self.trees.transform(scored, names)
+        predicted = F.array(*(f"_out_{at}" for at in positions))
+        return scored.select(*inputs.columns, predicted.alias("predicted"))
 
     def save(self, folder: Folder) -> None:
         """Write the trees and the list of their inputs into a new folder."""
@@ -59,15 +63,19 @@ class BoostedForecaster:
         return cls(GBTRegressionModel.load((folder / "trees").path))
 
 
-def tree_inputs(samples: DataFrame) -> DataFrame:
-    """Reduce complete samples to the tenth of their size that the trees read."""
-    past_values = ", ".join(_entry("value", back) for back in reversed(range(INPUT_HOURS)))
-    return samples.selectExpr(
-        "location",
-        "time",
-        "y",
-        f"array({past_values}) AS past_values",
-        *(f"{formula} AS {name}" for name, formula in _SAMPLE_INPUTS.items()),
+def tree_inputs(stretches: DataFrame) -> DataFrame:
+    """One row per complete sample, reduced to the tenth of it that the trees read."""
+    yesterday = (_entry("value", back) for back in reversed(range(INPUT_HOURS)))
+    return (
+        expand_samples(stretches)
+        .where("complete")
+        .selectExpr(
+            "location",
+            "time",
+            "y",
+            f"array({', '.join(_SUMMARY.values())}) AS summary",
+            f"array({', '.join(yesterday)}) AS yesterday",
+        )
     )
 
 
@@ -75,20 +83,16 @@ def fit_boosted(
     inputs: DataFrame, trees: int = 8, depth: int = 5, step_size: float = 0.35, seed: int = 0
 ) -> BoostedForecaster:
     """Fit under squared loss on every row of `tree_inputs`, at every horizon."""
+    per_horizon = inputs.select("*", F.posexplode("y").alias("position", "label")).select(
+        _features(F.col("position")).alias("features"), "label"
+    )
     regressor = GBTRegressor(
         lossType="squared", maxIter=trees, maxDepth=depth, stepSize=step_size, seed=seed
     )
-    return BoostedForecaster(regressor.fit(_per_horizon(inputs).select("features", "label")))
+    return BoostedForecaster(regressor.fit(per_horizon))
 
 
-def _per_horizon(inputs: DataFrame) -> DataFrame:
-    position = F.col("position")
-    return (
-        inputs.select("*", F.posexplode("y").alias("position", "label"))
-        .withColumns(
-            {"horizon": position + 1, "value_a_day_before": F.col("past_values")[position]}
-        )
-        .select(
-            "location", "time", "horizon", "label", array_to_vector(F.array(*INPUTS)).alias("features")
-        )
-    )
+def _features(position: Column) -> Column:
+    """The vector of `INPUTS` for the horizon at that position, from 0."""
+    own = F.array((position + 1).cast("double"), F.col("yesterday")[position])
+    return array_to_vector(F.concat("summary", own))

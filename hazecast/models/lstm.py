@@ -2,9 +2,10 @@
 
 A layer's weights are one matrix: the rows of its kernel, then of its recurrent kernel, then
 its bias. The columns form four blocks, for the input, forget, candidate and output gates.
-Sequences are laid out as (hour, feature, sample), which keeps each gate contiguous.
+Each hour's values are laid out as (feature, sample), which keeps each gate contiguous.
 """
 
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,68 +13,64 @@ import numpy as np
 GATES = 4
 
 
-class Trace(NamedTuple):
-    """A forward pass: its outputs, and what the backward pass needs of it."""
+class Step(NamedTuple):
+    """One hour of a forward pass: its output, and what the backward pass needs of it."""
 
-    outputs: np.ndarray
+    output: np.ndarray
     operands: np.ndarray
     gates: np.ndarray
-    cells: np.ndarray
+    previous_cell: np.ndarray
+    squashed_cell: np.ndarray
 
 
-def forward(weights: np.ndarray, inputs: np.ndarray) -> Trace:
-    """Run the layer from a zero state, in the precision of its weights."""
-    hours, width, samples = inputs.shape
+def forward(weights: np.ndarray, inputs: Iterable[np.ndarray], samples: int) -> Iterator[Step]:
+    """Run the layer from a zero state, in the precision of its weights.
+
+    Steps are made on demand, so stacked layers that keep none work within the processor's cache.
+    """
     units = weights.shape[1] // GATES
     # sigmoid(a) = (1 + tanh(a / 2)) / 2, so one call of tanh serves all four gates.
-    halves = np.repeat(np.array([0.5, 0.5, 1.0, 0.5], weights.dtype), units)
-    halved = (weights * halves).T
-
-    operands = np.empty((hours + 1, len(weights), samples), weights.dtype)
-    operands[:hours, :width] = inputs
-    operands[0, width:] = 0
-    operands[:, -1] = 1
-    outputs = operands[1:, width:-1]
-    gates = np.empty((hours, GATES, units, samples), weights.dtype)
-    cells = np.empty((hours + 1, units, samples), weights.dtype)
-    cells[0] = 0
-    for hour, gate in enumerate(gates):
-        np.matmul(halved, operands[hour], out=gate.reshape(-1, samples))
-        np.tanh(gate, out=gate)
-        for sigmoid in (gate[:2], gate[3]):
+    halved = (weights * np.repeat(np.array([0.5, 0.5, 1.0, 0.5], weights.dtype), units)).T
+    one = np.ones((1, samples), weights.dtype)
+    output = cell = np.zeros((units, samples), weights.dtype)
+    for hour in inputs:
+        operands = np.concatenate([hour, output, one])
+        sums = halved @ operands
+        gates = np.tanh(sums, out=sums).reshape(GATES, units, samples)
+        for sigmoid in (gates[:2], gates[3]):
             sigmoid += 1
             sigmoid *= 0.5
-        take, keep, candidate, show = gate
-        np.add(keep * cells[hour], take * candidate, out=cells[hour + 1])
-        np.multiply(show, np.tanh(cells[hour + 1]), out=outputs[hour])
-    return Trace(outputs, operands[:hours], gates, cells)
+        take, keep, candidate, show = gates
+        previous_cell, cell = cell, keep * cell + take * candidate
+        squashed_cell = np.tanh(cell)
+        output = show * squashed_cell
+        yield Step(output, operands, gates, previous_cell, squashed_cell)
 
 
 def backward(
-    weights: np.ndarray, trace: Trace, d_outputs: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+    weights: np.ndarray, steps: Sequence[Step], d_outputs: Sequence[np.ndarray | float]
+) -> tuple[np.ndarray, list[np.ndarray]]:
     """The loss gradients for the weights and for the inputs, given those for the outputs."""
-    hours, _, units, samples = trace.gates.shape
-    width = len(weights) - units - 1
-    d_weights = np.zeros_like(weights)
-    d_operands = np.zeros((hours + 1, len(weights), samples), weights.dtype)
-    d_cell = np.zeros((units, samples), weights.dtype)
-    for hour in reversed(range(hours)):
-        gate = trace.gates[hour]
-        take, keep, candidate, show = gate
-        squashed = np.tanh(trace.cells[hour + 1])
-        d_output = d_outputs[hour] + d_operands[hour + 1, width:-1]
-        d_cell += d_output * show * (1 - squashed * squashed)
+    width = len(weights) - weights.shape[1] // GATES - 1
+    d_weights, d_inputs = np.zeros_like(weights), []
+    d_cell = d_carried = 0.0
+    for step, d_given in zip(reversed(steps), reversed(d_outputs), strict=True):
+        take, keep, candidate, show = step.gates
+        d_output = d_given + d_carried
+        d_cell = d_cell + d_output * (show - step.output * step.squashed_cell)
 
-        d_gate = gate * (1 - gate)
-        d_gate[0] *= candidate
-        d_gate[1] *= trace.cells[hour]
-        d_gate[2] = take * (1 - candidate * candidate)
-        d_gate[:3] *= d_cell
-        d_gate[3] *= d_output * squashed
+        d_gates = 1 - step.gates
+        d_gates *= step.gates
+        d_gates[0] *= candidate
+        d_gates[1] *= step.previous_cell
+        d_gates[2] = take * (1 - candidate * candidate)
+        d_gates[:3] *= d_cell
+        d_gates[3] *= d_output * step.squashed_cell
         d_cell *= keep
 
-        d_sums = d_gate.reshape(-1, samples)
-        d_weights += trace.operands[hour] @ d_sums.T
-        np.matmul(weights, d_sums, out=d_operands[hour])
-    return d_weights, d_operands[:hours, :width]
+        d_sums = d_gates.reshape(weights.shape[1], -1)
+        d_weights += step.operands @ d_sums.T
+        d_operands = weights @ d_sums
+        d_inputs.append(d_operands[:width])
+        d_carried = d_operands[width:-1]
+    return d_weights, d_inputs[::-1]

@@ -1,6 +1,6 @@
 """A forecaster: stacked LSTM layers, or none, under a dense head, together with its scaler."""
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -29,8 +29,9 @@ class Network:
             return x.reshape(len(x), -1) @ self.head[:-1] + self.head[-1]
         sequence = x.transpose(1, 2, 0)
         for layer in self.layers:
-            sequence = lstm.forward(layer, sequence).outputs
-        return sequence[-1].T @ self.head[:-1] + self.head[-1]
+            sequence = (step.output for step in lstm.forward(layer, sequence, len(x)))
+        [last_hour] = deque(sequence, maxlen=1)
+        return last_hour.T @ self.head[:-1] + self.head[-1]
 
     @classmethod
     def from_rows(cls, rows: Iterable[Row]) -> "Network":

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from hazecast.layout import CHANNELS
 from hazecast.session import small_frame
@@ -43,10 +43,14 @@ class Scaler:
         """Scale an array whose last axis holds the channels."""
         return (x - np.array(self.means, dtype=float)) / np.array(self.scales)
 
-    def restore_target(self, standardized):
-        """Bring standardized target values, an array or a column, back to original units."""
-        return standardized * self.scales[0] + self.means[0]
+    @property
+    def target_scale(self) -> float:
+        return self.scales[0]
+
+    def restore_target[Values: (np.ndarray, Column)](self, standardized: Values) -> Values:
+        """Bring standardized target values back to original units."""
+        return standardized * self.target_scale + self.means[0]
 
     def restore_rmse(self, loss: float | None) -> float | None:
         """The RMSE in original units that a standardized mean squared error stands for."""
-        return None if loss is None else loss**0.5 * self.scales[0]
+        return None if loss is None else loss**0.5 * self.target_scale

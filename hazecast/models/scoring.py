@@ -1,7 +1,6 @@
-"""Applying models to tables of inputs, in place and without a shuffle.
+"""Applying models to tables, in place and without a shuffle.
 
-Each function replaces the column ``x`` by arrays of predictions. An input that is null or
-holds a null gives null.
+A prediction is an array with one value per horizon. An input that holds a null gives null.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -9,10 +8,11 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from hazecast.layout import HORIZON
-from hazecast.models.tensors import horizon_lists, input_tensor
+from hazecast.layout import HORIZON, INPUT_HOURS
+from hazecast.models.samples import Samples
+from hazecast.operators.sequences import per_sample
 
 # From (sample, hour, channel) to (sample, horizon).
 Predict = Callable[[np.ndarray], np.ndarray]
@@ -21,72 +21,97 @@ Predict = Callable[[np.ndarray], np.ndarray]
 _CHUNK = 128
 
 
-class _Inputs:
-    """The complete inputs of one batch, and the rows that they come from."""
+class ExternalModel:
+    """A model that each task opens for itself, such as an ONNX or Keras session.
 
-    def __init__(self, batch: pa.RecordBatch) -> None:
-        self.batch = batch
-        self.x, self.rows = input_tensor(batch["x"]), np.flatnonzero(batch["x"].is_valid())
-        complete = ~np.isnan(self.x).any(axis=(1, 2))
-        if not complete.all():
-            self.x, self.rows = self.x[complete], self.rows[complete]
+    It can be passed wherever a `Predict` is expected. Only ``load`` has to be picklable.
+    """
 
-    def predict(self, *assignments: tuple[Predict, np.ndarray | slice]) -> pa.Array:
-        """The column in which each model has predicted the inputs that it is paired with."""
-        predicted = np.full((len(self.batch), HORIZON), np.nan)
-        for model, chosen in assignments:
-            x, rows = self.x[chosen], self.rows[chosen]
-            for start in range(0, len(x), _CHUNK):
-                predicted[rows[start : start + _CHUNK]] = model(x[start : start + _CHUNK])
-        return horizon_lists(predicted)
+    def __init__(self, load: Callable[[], Predict]) -> None:
+        self._load = load
+        self._predict: Predict | None = None
 
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        if self._predict is None:
+            self._predict = self._load()
+        return self._predict(x)
 
-_Scorer = Callable[[_Inputs], list[pa.Array]]
-_ALL = slice(None)
+    def __reduce__(self) -> tuple:
+        return ExternalModel, (self._load,)
 
 
-def score(samples: DataFrame, **models: Predict) -> DataFrame:
-    """One column per model, named after its keyword. All share one transfer of the inputs."""
+def score_inputs(inputs: DataFrame, model: Predict) -> DataFrame:
+    """Replace each row's ``x`` by ``predicted``. Too short an ``x`` gives null."""
+    schema = StructType([*inputs.drop("x").schema, *_array_fields("predicted")])
 
-    def scorer(inputs: _Inputs) -> list[pa.Array]:
-        return [inputs.predict((model, _ALL)) for model in models.values()]
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            windows, rows = Samples.unpack(batch["x"], INPUT_HOURS)
+            predicted = np.full((len(batch), HORIZON), np.nan)
+            predicted[rows] = _predict(model, windows)
+            yield batch.append_column("predicted", _to_lists(predicted)).drop_columns("x")
 
-    return _map_inputs(samples, list(models), lambda: scorer)
+    return inputs.mapInArrow(score, schema)
 
 
-def score_by_group(samples: DataFrame, group: str, models: Mapping[int, Predict]) -> DataFrame:
-    """``predicted`` by the model of each row's group; null for a group without a model."""
+def score_samples(stretches: DataFrame, **models: Predict) -> DataFrame:
+    """One row per sample, with one column of predictions per model, named after its keyword.
 
-    def scorer(inputs: _Inputs) -> list[pa.Array]:
-        groups = inputs.batch[group].to_numpy()[inputs.rows]
-        return [inputs.predict(*((model, groups == number) for number, model in models.items()))]
+    A row also has its stretch's other columns, ``time``, ``complete``, ``y`` and ``yesterday``.
+    """
 
-    return _map_inputs(samples, ["predicted"], lambda: scorer)
+    def predict(_: pa.RecordBatch, samples: Samples) -> list[np.ndarray]:
+        return [_predict(model, samples) for model in models.values()]
 
+    return _map_samples(stretches, list(models), predict)
 
-def score_external(samples: DataFrame, load_model: Callable[[], Predict]) -> DataFrame:
-    """``predicted`` by a model that each task opens for itself.
 
-    This serves models that cannot be pickled, such as an ONNX or Keras session.
-    """
+def score_by_group(stretches: DataFrame, group: str, models: Mapping[int, Predict]) -> DataFrame:
+    """`score_samples` with ``predicted`` by each group's own model; null if it has none."""
 
-    def start_task() -> _Scorer:
-        model = load_model()
-        return lambda inputs: [inputs.predict((model, _ALL))]
+    def predict(keys: pa.RecordBatch, samples: Samples) -> list[np.ndarray]:
+        predicted = np.full((len(samples), HORIZON), np.nan)
+        for number, model in models.items():
+            members = keys[group].to_numpy() == number
+            predicted[members] = _predict(model, samples[members])
+        return [predicted]
 
-    return _map_inputs(samples, ["predicted"], start_task)
+    return _map_samples(stretches, ["predicted"], predict)
 
 
-def _map_inputs(
-    samples: DataFrame, names: Sequence[str], start_task: Callable[[], _Scorer]
+def _map_samples(
+    stretches: DataFrame,
+    names: Sequence[str],
+    predict: Callable[[pa.RecordBatch, Samples], list[np.ndarray]],
 ) -> DataFrame:
-    kept = [field for field in samples.schema if field.name != "x"]
-    schema = StructType([*kept, *(StructField(name, ArrayType(DoubleType())) for name in names)])
+    kept = stretches.drop("start", "hours").schema
+    added = StructType.fromDDL("time timestamp_ntz, complete boolean")
+    schema = StructType([*kept, *added, *_array_fields("y", "yesterday", *names)])
 
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = start_task()
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [*(batch[field.name] for field in kept), *scorer(_Inputs(batch))]
+            samples, rows = Samples.unpack(batch["hours"])
+            keys = batch.select(kept.names).take(rows)
+            arrays = map(_to_lists, (samples.y, samples.yesterday, *predict(keys, samples)))
+            columns = [*keys.columns, batch["times"].flatten(), samples.complete, *arrays]
             yield pa.record_batch(columns, names=schema.names)
 
-    return samples.mapInArrow(score_batches, schema)
+    return stretches.withColumn("times", per_sample(lambda time: time)).mapInArrow(score, schema)
+
+
+def _predict(model: Predict, samples: Samples) -> np.ndarray:
+    predicted, complete = np.full((len(samples), HORIZON), np.nan), samples.complete
+    if complete.any():
+        predicted[complete] = np.vstack([model(part.x) for part in samples[complete].chunks(_CHUNK)])
+    return predicted
+
+
+def _array_fields(*names: str) -> StructType:
+    return StructType.fromDDL(", ".join(f"{name} array<double>" for name in names))
+
+
+def _to_lists(matrix: np.ndarray) -> pa.Array:
+    """A (sample, horizon) matrix as a column of arrays. A row with a NaN becomes null."""
+    offsets = np.arange(0, matrix.size + 1, HORIZON, dtype=np.int32)
+    unknown = pa.array(np.isnan(matrix).any(axis=1))
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=unknown)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.aqi import aqi_label
 from hazecast.functions.arrays import zip_padded
-from hazecast.layout import CHANNELS, HORIZON
+from hazecast.layout import HORIZON
 from hazecast.models.network import Forecaster
 from hazecast.models.scaler import Scaler
-from hazecast.models.scoring import score
+from hazecast.models.scoring import score_samples
 from hazecast.operators.features import channel_values
 from hazecast.operators.ranking import first_per_group
 
@@ -53,15 +53,14 @@ def errors_by(scored: DataFrame, *groups: Column | str) -> DataFrame:
     )
 
 
-def compare_models(samples: DataFrame, models: Mapping[str, Forecaster]) -> DataFrame:
+def compare_models(stretches: DataFrame, models: Mapping[str, Forecaster]) -> DataFrame:
     """Each model's pooled ``rmse``, with the ``samples`` scored and the incomplete ``skipped``.
 
     All models are scored in one pass.
     """
     columns = {f"model_{number}": name for number, name in enumerate(models)}
-    scored = score(
-        samples.select("complete", "x", "y"),
-        **{column: models[name].predict for column, name in columns.items()},
+    scored = score_samples(
+        stretches, **{column: models[name].predict for column, name in columns.items()}
     )
     entries = F.inline(zip_padded({column: F.col(column) for column in ("y", *columns)}))
     errors = (
@@ -75,16 +74,8 @@ def compare_models(samples: DataFrame, models: Mapping[str, Forecaster]) -> Data
     return totals.select("*", F.inline("errors")).select("model_name", "samples", "skipped", "rmse")
 
 
-def past_targets() -> Column:
-    """The target over a sample's input hours, which is also each horizon's value a day before."""
-    return F.transform("x", lambda hour: hour[0])
-
-
 def errors_against_baselines(scored: DataFrame) -> DataFrame:
-    """Each horizon's errors, beside those of repeating the last value and the day before.
-
-    ``scored`` also needs the array ``yesterday``, from `past_targets`.
-    """
+    """Each horizon's errors, beside those of repeating the last value and the day before."""
     last_value = F.element_at("yesterday", -1).alias("last_value")
     actual = F.col("actual")
     return (
@@ -128,27 +119,6 @@ def approximate_percentiles(
     )
 
 
-def lead_correlations(samples: DataFrame) -> DataFrame:
-    """Pearson's correlation of each channel at the anchor hour with the target at each horizon."""
-    pairs = (
-        samples.select(F.posexplode(F.element_at("x", -1)).alias("channel_no", "entry"), "y")
-        .where(F.col("entry").isNotNull())
-        .select("channel_no", "entry", F.posexplode("y").alias("position", "target"))
-    )
-    both_vary = (F.min("entry") < F.max("entry")) & (F.min("target") < F.max("target"))
-    correlation = F.try_divide(
-        F.covar_pop("entry", "target"), F.stddev_pop("entry") * F.stddev_pop("target")
-    )
-    measured = pairs.groupBy("channel_no", (F.col("position") + 1).alias("horizon")).agg(
-        F.count("*").alias("n"), F.when(both_vary, correlation).alias("correlation")
-    )
-    every_pair = samples.sparkSession.range(len(CHANNELS), numPartitions=1).select(
-        F.col("id").cast("int").alias("channel_no"),
-        F.explode(F.sequence(F.lit(1), F.lit(HORIZON))).alias("horizon"),
-    )
-    return every_pair.join(measured, ["channel_no", "horizon"], "left").fillna(0, ["n"])
-
-
 def input_drift(features: DataFrame, scaler: Scaler, outlier_scales: float = 3.0) -> DataFrame:
     """Per channel, how far the features lie from the data that the scaler was fitted on."""
     trained = scaler.to_frame(features.sparkSession).select(

@@ -16,7 +16,7 @@ from hazecast.functions.clock import add_hours, hours_between
 from hazecast.layout import HORIZON, INPUT_HOURS
 from hazecast.models.network import Forecaster
 from hazecast.models.scaler import Scaler
-from hazecast.models.scoring import score
+from hazecast.models.scoring import score_inputs
 from hazecast.operators.cleaning import POSITION, station_hours
 from hazecast.operators.features import build_channels, channel_array, standardize
 from hazecast.operators.weather import attach_weather
@@ -100,10 +100,7 @@ def forecast(features: DataFrame, keys: Sequence[str], model: Forecaster) -> Dat
     single row with horizon 0.
     """
     inputs = model_inputs(features, keys, model.scaler).select(*keys, "origin", "x")
-    scored = score(
-        inputs.withColumn("x", F.when(F.col("origin").isNotNull(), F.col("x"))),
-        predicted=model.predict_standardized,
-    )
+    scored = score_inputs(inputs, model.predict_standardized)
     horizon, pm25 = F.col("horizon"), F.col("pm25")
     horizons = F.when(F.col("origin").isNull(), F.lit([0])).otherwise(
         F.sequence(F.lit(1), F.lit(HORIZON))

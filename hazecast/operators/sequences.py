@@ -1,79 +1,136 @@
-"""Cutting hourly series into supervised samples."""
+"""Cutting hourly series into supervised samples.
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+A sample is 48 unbroken hours: the channels of the 24 up to its *anchor*, and the target of the
+24 after it. Neighbouring samples share all but one hour, so written out they are 25 times the
+size of their series. Jobs therefore shuffle, store and hand over *stretches*: rows that hold
+consecutive ``hours`` from a ``start`` on, in which every window of 48 is one sample.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import hours_between, to_hour_no
+from hazecast.functions.arrays import bind
+from hazecast.functions.clock import add_hours, from_hour_no, to_hour_no
 from hazecast.layout import CHANNELS, HORIZON, INPUT_HOURS, SAMPLE_HOURS
-from hazecast.operators.features import channel_array
 
-BLOCK_HOURS = 1024
+STRETCH_SCHEMA = "location string, start timestamp_ntz, hours array<array<double>>"
 
+# The hours that a stretch has beyond its number of samples.
+_MARGIN = SAMPLE_HOURS - 1
 
-def cut_sequences(features: DataFrame, block_hours: int = BLOCK_HOURS) -> DataFrame:
-    """One sample per anchor: an hour with 23 unbroken hours before it and 24 after it.
 
-    ``x`` holds the channels up to the anchor, oldest hour first, and ``y`` the target for the
-    hours after it. ``complete`` tells that ``x`` has no null. The anchor's other columns, which
-    include ``location`` and ``time``, are kept.
+def cut_stretches(
+    features: DataFrame, channels: Sequence[str] = CHANNELS, block_hours: int = 168
+) -> DataFrame:
+    """The stretches of each station's series. Every sample lies in exactly one.
 
-    Samples are 25 times the size of their hours. They come into being after the only
-    shuffle, and callers should not shuffle them again.
+    Time is cut into blocks, which bounds the size of a row and shares a long series among
+    tasks. A block also gets the hours that complete its last sample; no further sample fits
+    into that margin. Gaps then cut each block into stretches.
     """
-    keys = [name for name in features.columns if name not in CHANNELS]
-    has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in CHANNELS))
-    hours = features.select(
-        *keys,
-        F.col(CHANNELS[0]).alias("target"),
-        channel_array().alias("channels"),
-        F.when(has_null, F.col("time")).alias("null_at"),
+    hour_no = to_hour_no(F.col("time"))
+    blocks = F.sequence(F.floor((hour_no - _MARGIN) / block_hours), F.floor(hour_no / block_hours))
+    hour = F.struct(hour_no.alias("no"), F.expr(f"array({', '.join(channels)}) AS channels"))
+    return (
+        features.select("location", F.explode(blocks).alias("block"), hour.alias("hour"))
+        # Lists cannot be combined before the shuffle, so nothing is lost by shuffling first.
+        .repartition("location", "block")
+        .groupBy("location", "block")
+        .agg(F.sort_array(F.collect_list("hour")).alias("series"))
+        .select("location", F.inline(_split_at_gaps(F.col("series"))))
+    )
+
+
+def _split_at_gaps(series: Column) -> Column:
+    def stretch(first: Column, end: Column) -> Column:
+        return F.when(
+            end - first >= SAMPLE_HOURS,
+            F.struct(
+                from_hour_no(series[first]["no"]).alias("start"),
+                F.slice(series, first + 1, end - first)["channels"].alias("hours"),
+            ),
+        )
+
+    gaps = F.array_compact(
+        F.transform(series, lambda hour, at: F.when(hour["no"] > F.get(series, at - 1)["no"] + 1, at))
     )
-    series = _series()
-    latest_null = F.max("null_at").over(series.rowsBetween(Window.unboundedPreceding, 0))
-    since_null = hours_between(latest_null, F.col("time"))
-    return _at_anchors(
-        hours,
-        block_hours,
-        *keys,
-        F.collect_list("channels").over(series.rowsBetween(1 - INPUT_HOURS, 0)).alias("x"),
-        F.collect_list("target").over(series.rowsBetween(1, HORIZON)).alias("y"),
-        F.coalesce(since_null >= INPUT_HOURS, F.lit(True)).alias("complete"),
+    stretches = bind(
+        gaps,
+        lambda cuts: F.zip_with(
+            F.array_prepend(cuts, 0), F.array_append(cuts, F.size(series)), stretch
+        ),
     )
+    return F.array_compact(stretches)
 
 
-def sample_keys(hours: DataFrame, block_hours: int = BLOCK_HOURS) -> DataFrame:
-    """The ``location`` and ``time`` of every sample, from the hours' keys alone."""
-    return _at_anchors(hours, block_hours, "location", "time")
+def per_sample(of_anchor: Callable[[Column], Column]) -> Column:
+    """An array with one entry per sample of a stretch, computed from its anchor time."""
+    return F.transform(_sample_numbers(), lambda number: of_anchor(_anchor_time(number)))
 
 
-def complete_samples(features: DataFrame) -> DataFrame:
-    """The samples that a model can read: those without a null in ``x``."""
-    return cut_sequences(features).where("complete").drop("complete")
+def sample_keys(stretches: DataFrame) -> DataFrame:
+    """The ``location`` and anchor ``time`` of every sample."""
+    numbered = stretches.select("location", "start", F.explode(_sample_numbers()).alias("number"))
+    return numbered.select("location", _anchor_time(F.col("number")).alias("time"))
 
 
-def anchors_in_run(hours: Column) -> Column:
-    """How many samples an unbroken run of so many hours yields."""
-    return F.greatest(hours - (SAMPLE_HOURS - 1), F.lit(0))
+def expand_samples(stretches: DataFrame) -> DataFrame:
+    """One row per sample, without a shuffle.
 
+    ``x`` holds the channels up to the anchor ``time``, oldest hour first, and ``y`` the target
+    for the hours after it. ``complete`` tells that ``x`` has no null.
+    """
 
-def _series() -> WindowSpec:
-    return Window.partitionBy("location", "_block").orderBy("time")
+    def sample(number: Column, complete: Column, targets: Column) -> Column:
+        return F.struct(
+            _anchor_time(number).alias("time"),
+            F.slice("hours", number + 1, INPUT_HOURS).alias("x"),
+            F.slice(targets, number + 1 + INPUT_HOURS, HORIZON).alias("y"),
+            complete.alias("complete"),
+        )
+
+    samples = bind(
+        F.transform("hours", lambda hour: hour[0]),
+        lambda targets: F.transform(
+            completeness(), lambda complete, number: sample(number, complete, targets)
+        ),
+    )
+    return stretches.select("location", F.inline(samples))
 
 
-def _at_anchors(hours: DataFrame, block_hours: int, *columns: Column | str) -> DataFrame:
-    """Evaluate the columns, which may look along `_series`, and keep the rows of anchors.
+def completeness() -> Column:
+    """An array that tells for each sample of a stretch whether its input is free of nulls."""
+    holes = F.transform(
+        "hours", lambda hour, at: F.when(F.exists(hour, lambda entry: entry.isNull()), at)
+    )
 
-    A series is cut into blocks, so that a long one is shared among tasks. A block also gets
-    the hours that complete its last sample. No further sample fits into that margin, so each
-    is cut exactly once.
-    """
-    hour_no, margin = to_hour_no(F.col("time")), SAMPLE_HOURS - 1
-    blocks = F.sequence(F.floor((hour_no - margin) / block_hours), F.floor(hour_no / block_hours))
-    first_hour = F.lag("time", INPUT_HOURS - 1).over(_series())
-    last_hour = F.lead("time", HORIZON).over(_series())
-    return (
-        hours.withColumn("_block", F.explode(blocks))
-        .select(*columns, hours_between(first_hour, last_hour).alias("_span"))
-        .where(F.col("_span") == margin)
-        .drop("_span")
+    def is_complete(number: Column, positions: Column) -> Column:
+        return ~F.exists(positions, lambda at: (at - number).between(0, INPUT_HOURS - 1))
+
+    return bind(
+        F.array_compact(holes),
+        lambda positions: F.transform(
+            _sample_numbers(), lambda number: is_complete(number, positions)
+        ),
     )
+
+
+def count_samples(stretches: DataFrame) -> tuple[int, int]:
+    """The number of samples, and of those among them whose input holds a null."""
+    samples = stretches.select(F.explode(completeness()).alias("complete"))
+    return tuple(samples.agg(F.count("*"), F.count_if(~F.col("complete"))).first())
+
+
+def anchors_in_run(hours: Column) -> Column:
+    """How many samples an unbroken run of so many hours yields."""
+    return F.greatest(hours - _MARGIN, F.lit(0))
+
+
+def _sample_numbers() -> Column:
+    return F.sequence(F.lit(0), F.size("hours") - SAMPLE_HOURS)
+
+
+def _anchor_time(sample_number: Column) -> Column:
+    return add_hours(F.col("start"), sample_number + (INPUT_HOURS - 1))

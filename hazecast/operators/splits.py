@@ -1,5 +1,7 @@
 """Dividing samples among training, validation and test. No split shuffles the samples."""
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,44 +12,66 @@ from hazecast.operators.ranking import number_distinct
 
 TRAIN, VALIDATION, TEST, UNUSED = "train", "validation", "test", "unused"
 
+# From a sample's anchor time to the name of its set. It may also read the column ``location``.
+Split = Callable[[Column], Column]
+
 _DRAWS = 2**32
 
 
-def random_split(test: float = 0.2, validation: float = 0.2, seed: int = 0) -> Column:
+def random_split(test: float = 0.2, validation: float = 0.2, seed: int = 0) -> Split:
     """Hold out a share for test, then a share of the rest for validation.
 
     The draw is a hash of the sample's key, so reruns and retried tasks agree. Neighbouring
     samples share most of their hours, which flatters test accuracy; see `time_split`.
     """
-    draw = F.pmod(F.xxhash64("location", "time", F.lit(seed)), F.lit(_DRAWS)) / _DRAWS
-    return (
-        F.when(draw < test, TEST)
-        .when(draw < test + (1 - test) * validation, VALIDATION)
-        .otherwise(TRAIN)
-    )
 
+    def split(time: Column) -> Column:
+        draw = F.pmod(F.xxhash64("location", time, F.lit(seed)), F.lit(_DRAWS)) / _DRAWS
+        return (
+            F.when(draw < test, TEST)
+            .when(draw < test + (1 - test) * validation, VALIDATION)
+            .otherwise(TRAIN)
+        )
 
-def time_split(samples: DataFrame, train_percent: int = 64, test_percent: int = 20) -> Column:
-    """Split at exact quantiles of the anchor times, so that no hour is in two sets.
+    return split
+
+
+def time_split(keys: DataFrame, train_percent: int = 64, test_percent: int = 20) -> Split:
+    """Split at exact quantiles of the samples' anchor ``time``, so that no hour is in two sets.
 
     Samples that overlap the end of the earlier set are ``unused``. The quantiles come from a
     histogram with one bar per hour of the calendar, whatever the number of stations.
     """
-    hour_no = to_hour_no(F.col("time"))
-    histogram = samples.groupBy(hour_no.alias("hour_no")).count().toArrow().sort_by("hour_no")
+    histogram = keys.groupBy(to_hour_no(F.col("time")).alias("hour_no")).count().toArrow()
     if not histogram.num_rows:
-        return F.lit(UNUSED)
-    so_far = np.cumsum(histogram["count"].to_numpy())
+        return lambda time: F.lit(UNUSED)
+    hour_nos, counts = histogram.sort_by("hour_no").columns
+    so_far = np.cumsum(counts)
     train_end, validation_end = (
-        histogram["hour_no"][np.searchsorted(100 * so_far, percent * so_far[-1])].as_py()
+        hour_nos[np.searchsorted(100 * so_far, percent * so_far[-1])].as_py()
         for percent in (train_percent, 100 - test_percent)
     )
-    return (
-        F.when(hour_no <= train_end, TRAIN)
-        .when(hour_no.between(train_end + SAMPLE_HOURS, validation_end), VALIDATION)
-        .when(hour_no >= validation_end + SAMPLE_HOURS, TEST)
-        .otherwise(UNUSED)
-    )
+
+    def split(time: Column) -> Column:
+        hour_no = to_hour_no(time)
+        return (
+            F.when(hour_no <= train_end, TRAIN)
+            .when(hour_no.between(train_end + SAMPLE_HOURS, validation_end), VALIDATION)
+            .when(hour_no >= validation_end + SAMPLE_HOURS, TEST)
+            .otherwise(UNUSED)
+        )
+
+    return split
+
+
+def only(split: Split, *sets: str) -> Split:
+    """The same split, with null for the samples of all other sets."""
+    return lambda time: F.when(split(time).isin(*sets), split(time))
+
+
+def with_split(samples: DataFrame, split: Split) -> DataFrame:
+    """Add the column ``split`` to rows that have ``location`` and ``time``."""
+    return samples.withColumn("split", split(F.col("time")))
 
 
 def station_folds(samples: DataFrame, folds: int) -> DataFrame:

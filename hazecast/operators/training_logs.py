@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.numbers import finite_or_null
-from hazecast.models.stopping import PATIENCE
+from hazecast.models.stopping import StoppingRule
 from hazecast.operators.ranking import first_per_group
 
 _RUN = ("job_id", "phase", "trial", "run")
@@ -32,7 +32,7 @@ def best_trials(logs: DataFrame) -> DataFrame:
     return winners.select("job_id", "trial", "score", "runs", "params.*")
 
 
-def stopping_points(logs: DataFrame, patience: int = PATIENCE) -> DataFrame:
+def stopping_points(logs: DataFrame, patience: int = StoppingRule.patience) -> DataFrame:
     """Where early stopping would end each run, and which epoch's weights it would keep.
 
     Copies are merged first, so a run's window holds no more rows than it has epochs.

@@ -1,26 +1,26 @@
 """Scoring the samples with stored models, and what their errors look like."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import add_hours
-from hazecast.models.scoring import score
+from hazecast.models.scoring import score_samples
 from hazecast.operators import evaluation
-from hazecast.operators.sequences import complete_samples, cut_sequences
-from hazecast.plans.observations import Observations
+from hazecast.operators.sequences import cut_stretches
 from hazecast.queries import SERVING_MODEL
+from hazecast.queries.features import feature_table
 from hazecast.sources.models import read_forecaster, read_forecasters
 from hazecast.sources.tables import Tables
 
 
 def score_lstm_model(spark: SparkSession, data_dir: str, model: str = SERVING_MODEL) -> DataFrame:
     """Each complete sample's 24 predictions by a stored model that was trained elsewhere."""
-    return _scored(spark, data_dir, model, "location", "time")
+    return _scored(spark, data_dir, model).select("location", "time", "predicted")
 
 
 def score_linear_model(spark: SparkSession, data_dir: str, model: str = "linear") -> DataFrame:
     """A stored model's prediction beside the actual value, one row per sample and horizon."""
-    scored = _scored(spark, data_dir, model, "location", F.col("time").alias("origin"), "y")
+    scored = _scored(spark, data_dir, model).withColumnRenamed("time", "origin")
     time = add_hours(F.col("origin"), F.col("horizon")).alias("time")
     return evaluation.by_horizon(scored, ["location", "origin"]).select(
         "location", "origin", "horizon", time, "predicted", "actual"
@@ -29,24 +29,21 @@ def score_linear_model(spark: SparkSession, data_dir: str, model: str = "linear"
 
 def stored_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model's RMSE, pooled over all samples and horizons."""
-    tables = Tables(spark, data_dir)
-    models = read_forecasters(tables)
-    samples = cut_sequences(Observations.from_tables(tables).features())
-    return evaluation.compare_models(samples, models)
+    models = read_forecasters(Tables(spark, data_dir))
+    return evaluation.compare_models(cut_stretches(feature_table(spark, data_dir)), models)
 
 
 def error_by_horizon(spark: SparkSession, data_dir: str, model: str = SERVING_MODEL) -> DataFrame:
     """How the model's error grows with lead time, beside two naive forecasts."""
-    yesterday = evaluation.past_targets().alias("yesterday")
-    return evaluation.errors_against_baselines(_scored(spark, data_dir, model, "y", yesterday))
+    return evaluation.errors_against_baselines(_scored(spark, data_dir, model))
 
 
 def error_by_station_month(
     spark: SparkSession, data_dir: str, model: str = SERVING_MODEL
 ) -> DataFrame:
     """The model's errors per station and month, to find where it does badly."""
-    month_start = F.trunc(F.col("time").cast("date"), "month").alias("month_start")
-    scored = _scored(spark, data_dir, model, "location", month_start, "y")
+    month_start = F.trunc(F.col("time").cast("date"), "month")
+    scored = _scored(spark, data_dir, model).withColumn("month_start", month_start)
     return evaluation.errors_by(scored, "location", "month_start")
 
 
@@ -54,19 +51,18 @@ def aqi_label_confusion(
     spark: SparkSession, data_dir: str, model: str = SERVING_MODEL
 ) -> DataFrame:
     """How often each measured health label was forecast as each label."""
-    return evaluation.label_confusion(_scored(spark, data_dir, model, "y"))
+    return evaluation.label_confusion(_scored(spark, data_dir, model))
 
 
 def error_bands_approx(spark: SparkSession, data_dir: str, model: str = SERVING_MODEL) -> DataFrame:
     """Percentiles of actual minus predicted per horizon: an uncertainty band for forecasts."""
-    errors = evaluation.by_horizon(_scored(spark, data_dir, model, "y"))
+    errors = evaluation.by_horizon(_scored(spark, data_dir, model))
     return evaluation.approximate_percentiles(
         errors, ["horizon"], -F.col("error"), (5, 50, 95), accuracy=1000
     )
 
 
-def _scored(spark: SparkSession, data_dir: str, model: str, *keep: Column | str) -> DataFrame:
-    tables = Tables(spark, data_dir)
-    forecaster = read_forecaster(tables, model)
-    samples = complete_samples(Observations.from_tables(tables).features())
-    return score(samples.select(*keep, "x"), predicted=forecaster.predict)
+def _scored(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    forecaster = read_forecaster(Tables(spark, data_dir), model)
+    stretches = cut_stretches(feature_table(spark, data_dir))
+    return score_samples(stretches, predicted=forecaster.predict).where("complete")

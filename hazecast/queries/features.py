@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.models.scaler import Scaler
 from hazecast.operators import features, quality
-from hazecast.operators.evaluation import lead_correlations
-from hazecast.operators.sequences import cut_sequences, sample_keys
+from hazecast.operators.correlation import lead_correlations
+from hazecast.operators.sequences import cut_stretches, expand_samples, sample_keys
 from hazecast.operators.series import runs_and_gaps
-from hazecast.operators.splits import random_split, time_split
+from hazecast.operators.splits import random_split, time_split, with_split
 from hazecast.plans import prepare
 from hazecast.plans.experiments import FeatureSet
 from hazecast.plans.observations import Observations
@@ -65,23 +65,23 @@ def standardized_features(
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples of 24 input hours and 24 target hours, in original units."""
-    return cut_sequences(feature_table(spark, data_dir))
+    return expand_samples(cut_stretches(feature_table(spark, data_dir)))
 
 
 def split_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random but repeatable split of the samples: 64% train, 16% validation, 20% test."""
-    return sample_keys(joined_hours(spark, data_dir)).withColumn("split", random_split())
+    return with_split(_sample_keys(spark, data_dir), random_split())
 
 
 def split_samples_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """A split of the samples by time, in which no hour is shared between two sets."""
-    keys = materialize(sample_keys(joined_hours(spark, data_dir)), "sample_keys")
-    return keys.withColumn("split", time_split(keys))
+    keys = materialize(_sample_keys(spark, data_dir), "sample_keys")
+    return with_split(keys, time_split(keys))
 
 
 def channel_lead_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each channel goes with PM2.5 one to 24 hours later."""
-    return lead_correlations(training_sequences(spark, data_dir))
+    return lead_correlations(FeatureSet.of(feature_table(spark, data_dir)).standardized_stretches())
 
 
 def prepare_training_set(
@@ -90,7 +90,11 @@ def prepare_training_set(
     """The whole preparation job. Returns the stored, standardized samples."""
     inputs = prepare.checked_inputs(Tables(spark, data_dir))
     prepared = prepare.prepare_training_set(*inputs, output_folder(spark, output), as_of)
-    return prepared.samples.drop("complete")
+    return prepared.samples().drop("complete")
+
+
+def _sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sample_keys(cut_stretches(joined_hours(spark, data_dir), channels=()))
 
 
 def _observe(spark: SparkSession, data_dir: str) -> Observations:

@@ -9,13 +9,8 @@ from hazecast.operators import cleaning, quality
 from hazecast.operators.components import identity_groups
 from hazecast.operators.evaluation import approximate_percentiles
 from hazecast.plans import funnel
-from hazecast.plans.observations import (
-    clean_hours,
-    position_readings,
-    stored_centroids,
-    stored_stations,
-)
-from hazecast.plans.prepare import store_hourly_readings
+from hazecast.plans.observations import position_readings, stored_centroids
+from hazecast.plans.prepare import clean_and_store
 from hazecast.sources.storage import output_folder
 from hazecast.sources.tables import Tables
 
@@ -74,8 +69,8 @@ def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored table of one value per name and local hour, with each station's agreed name."""
-    hours = clean_hours(Tables(spark, data_dir).checked("readings"))
-    return store_hourly_readings(hours, stored_stations(hours), output_folder(spark, output))
+    readings = Tables(spark, data_dir).checked("readings")
+    return clean_and_store(readings, output_folder(spark, output))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.operators import training_logs
-from hazecast.operators.sequences import complete_samples
+from hazecast.operators.sequences import cut_stretches
 from hazecast.plans import end_to_end, experiments, prepare, train
 from hazecast.plans.experiments import FeatureSet
 from hazecast.queries import AS_OF
@@ -61,8 +61,8 @@ def fit_boosted_forecaster(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each complete sample's predictions by newly fitted and saved boosted trees."""
-    samples = complete_samples(feature_table(spark, data_dir))
-    return experiments.fit_boosted_forecaster(samples, _models(spark, output))
+    stretches = cut_stretches(feature_table(spark, data_dir))
+    return experiments.fit_boosted_forecaster(stretches, _models(spark, output))
 
 
 def train_lstm_forecaster(

@@ -14,9 +14,12 @@ from pyspark.sql.types import StructType
 _RUNTIME_DEFAULTS = {
     # Readings and payloads compress about twentyfold, so small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
-    # A sample is 4.8 kB, which makes an Arrow batch about 10 MB.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    # A shuffled kilobyte of hours is dozens of samples to score, so small shuffles are too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A stretch of hours is up to 41 kB, which keeps an Arrow batch below about 20 MB.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -43,7 +46,9 @@ def build_session(
 
 def apply_defaults(spark: SparkSession) -> None:
     """Apply the library's tuning to the settings that the session leaves unset."""
-    for key, value in _RUNTIME_DEFAULTS.items():
+    # Spark would list an archive with one task per station folder, up to 10,000 of them.
+    listing = {_LISTING_TASKS: str(4 * spark.sparkContext.defaultParallelism)}
+    for key, value in (_RUNTIME_DEFAULTS | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

@@ -37,7 +37,7 @@ def parse_payloads(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
     hourly = F.col("document.hourly")
     well_formed = F.expr(
-        """complete <=> true AND misfit IS NULL AND document.hourly.time IS NOT NULL
+        """complete AND fits AND document.hourly.time IS NOT NULL
            AND document.latitude IS NOT NULL AND document.longitude IS NOT NULL"""
     )
     lengths = [F.array_size(hourly[name]) for name in ("time", *WEATHER_VARIABLES)]

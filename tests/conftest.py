@@ -35,3 +35,8 @@ def data_root() -> Path:
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> Folder:
     return Folder(spark, str(tmp_path))
+
+
+@pytest.fixture(scope="session")
+def small_data(data_root: Path) -> Path:
+    return data_root / "sf0.001"
