@@ -56,7 +56,7 @@ _OPTIONS = {
     "--family": {"choices": train.FAMILIES, "default": train.TrainingSettings.family},
     "--epochs": {"type": int, "default": StoppingRule.max_epochs, "help": "limit of the final fit"},
     "--batch-size": {"type": int, "default": train.TrainingSettings.batch_size},
-    "--interval": {"help": "keep polling this often, such as '1 minute'; by default stop when done"},
+    "--interval": {"help": "poll this often, such as '1 minute'; by default stop when caught up"},
     "--files-per-batch": {"type": int, "help": "take in at most this many files per batch"},
     "--part-days": {"type": int, "default": 28, "help": "days per part of the stored table"},
 }
@@ -109,7 +109,8 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     tables, output = Tables(spark, args.data), Folder(spark, args.output)
     if args.from_staging:
         readings = read_staged(Folder(spark, args.from_staging))
-        prepare.build_training_set(readings, tables.checked("weather_archive"), output, _rules(args))
+        weather = tables.checked("weather_archive")
+        prepare.build_training_set(readings, weather, output, _rules(args))
     else:
         inputs = prepare.checked_inputs(tables)
         prepare.prepare_training_set(*inputs, output, _as_of(args), _rules(args))

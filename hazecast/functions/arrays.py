@@ -1,5 +1,6 @@
 """Looking up and filling short series that are held as arrays."""
 
+import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -21,7 +22,13 @@ def index_of(values: Column, wanted: Column | str) -> Column:
 
 def zip_padded(arrays: Mapping[str, Column]) -> Column:
     """Zip arrays into named fields. A null array gives null fields, not a null result."""
-    return F.arrays_zip(*(F.coalesce(array, F.array()).alias(name) for name, array in arrays.items()))
+    padded = (F.coalesce(array, F.array()).alias(name) for name, array in arrays.items())
+    return F.arrays_zip(*padded)
+
+
+def has_missing(values: Column) -> Column:
+    """Whether an array of doubles holds a NaN or a null, which makes a failed search null."""
+    return ~F.array_contains(values, math.nan).eqNullSafe(False)
 
 
 def count_nulls(values: Column) -> Column:
@@ -40,20 +47,20 @@ def fill_linear(values: Column) -> Column:
         return F.coalesce(on_line, start, end)
 
     def estimate(series: Column, known: Column, position: Column) -> Column:
-        neighbours = F.array(
-            F.array_max(F.filter(known, lambda other: other < position)),
-            F.array_min(F.filter(known, lambda other: other > position)),
+        return bind(
+            F.size(F.filter(known, lambda other: other < position)),
+            lambda next_: between(series, position, F.get(known, next_ - 1), F.get(known, next_)),
         )
-        return bind(neighbours, lambda pair: between(series, position, pair[0], pair[1]))
 
     def fill(series: Column) -> Column:
         known_positions = F.transform(series, lambda value, at: F.when(value.isNotNull(), at))
-        return bind(
-            known_positions,
+        filled = bind(
+            F.array_compact(known_positions),
             lambda known: F.transform(
                 series, lambda value, at: F.coalesce(value, estimate(series, known, at))
             ),
         )
+        return F.when(has_missing(series), filled).otherwise(series)
 
     return bind(values, fill)
 

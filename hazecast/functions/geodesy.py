@@ -17,7 +17,8 @@ _SERIES_TERMS = {
     "_to": "atan2((1 - _f) * sin(radians({lat2})), cos(radians({lat2})))",
     "_mid": "(_from + _to) / 2",
     "_half": "(_to - _from) / 2",
-    "_hav": "pow(sin(_half), 2) + cos(_from) * cos(_to) * pow(sin(radians({lon2} - {lon1}) / 2), 2)",
+    "_across": "radians({lon2} - {lon1}) / 2",
+    "_hav": "pow(sin(_half), 2) + cos(_from) * cos(_to) * pow(sin(_across), 2)",
     "_arc": "2 * asin(sqrt(_hav))",
     "_u": "try_divide(2 * pow(sin(_mid) * cos(_half), 2), 1 - _hav)",
     "_v": "try_divide(2 * pow(sin(_half) * cos(_mid), 2), _hav)",

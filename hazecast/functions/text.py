@@ -17,12 +17,19 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def strip(text: Column) -> Column:
     """The text without surrounding white space; ``trim`` alone removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    unpadded = _is_visible_ascii(text, 1) & _is_visible_ascii(text, -1)
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def has_text(text: Column) -> Column:
     """False for null, empty and all-white-space text."""
-    return text.isNotNull() & (F.ltrim(text, F.lit(WHITE_SPACE)) != "")
+    not_blank = _is_visible_ascii(text, 1) | (F.ltrim(text, F.lit(WHITE_SPACE)) != "")
+    return text.isNotNull() & not_blank
+
+
+def _is_visible_ascii(text: Column, position: int) -> Column:
+    """A look at one byte, which spares most rows the far slower search of a trim."""
+    return F.substring(text.cast("binary"), position, 1).between(b"!", b"~")
 
 
 def address_key(address: Column) -> Column:

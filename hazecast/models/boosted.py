@@ -1,98 +1,114 @@
-"""Gradient-boosted trees, trained by MLlib. The horizon is an input, so one model serves all."""
+"""Gradient-boosted trees, trained by MLlib.
 
+MLlib's trees have one output, and a row per horizon would make 24 rows of every sample. The
+next day's curve is instead written as a sum of cosine waves, and one ensemble predicts the size
+of each of the slowest few. The waves are orthonormal, so their squared errors add up to the
+squared error over all horizons.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.layout import CHANNELS, HORIZON, INPUT_HOURS
 from hazecast.models.scaler import IncompatibleModelError
 from hazecast.operators.sequences import expand_samples
+from hazecast.session import concurrently
 from hazecast.sources.files import Folder
 
 
-def _entry(channel: str, hours_back: int = 0) -> str:
-    return f"x[{INPUT_HOURS - 1 - hours_back}][{CHANNELS.index(channel)}]"
+def cosine_waves(count: int, hours: int = HORIZON) -> np.ndarray:
+    """The slowest waves of the discrete cosine transform, as (wave, hour)."""
+    waves = np.cos(np.pi * np.outer(np.arange(count), np.arange(hours) + 0.5) / hours)
+    return waves / np.linalg.norm(waves, axis=1, keepdims=True)
 
 
-def _mean_value(hours: int) -> str:
-    return f"({' + '.join(_entry('value', back) for back in range(hours))}) / {hours}"
+def _weighted_sum(terms: Sequence[str], weights: np.ndarray) -> str:
+    return " + ".join(f"{term} * {weight!r}D" for term, weight in zip(terms, weights.tolist()))
 
 
-# What the trees read of a sample. Every horizon repeats these, so they are kept few.
-_SUMMARY = {
-    "last_value": _entry("value"),
-    "mean_of_3_hours": _mean_value(3),
-    "mean_of_24_hours": _mean_value(24),
-    "wind_speed": _entry("wind_speed_10m"),
-    "hour_sin": _entry("hour_sin"),
-    "hour_cos": _entry("hour_cos"),
-    "dayofyear_sin": _entry("dayofyear_sin"),
-    "dayofyear_cos": _entry("dayofyear_cos"),
-}
+_PAST_VALUES = [f"x[{hour}][0]" for hour in range(INPUT_HOURS)]
 
-INPUTS = (*_SUMMARY, "horizon", "value_a_day_before")
+# What the trees read of a sample: the anchor hour, and the shape of the day before it.
+_INPUTS = {
+    **{name: f"x[{INPUT_HOURS - 1}][{number}]" for number, name in enumerate(CHANNELS)},
+    **{
+        f"past_wave_{number}": _weighted_sum(_PAST_VALUES, wave)
+        for number, wave in enumerate(cosine_waves(4, INPUT_HOURS))
+    },
+}
 
 
 @dataclass(frozen=True)
 class BoostedForecaster:
-    trees: GBTRegressionModel
+    """One tree ensemble per wave."""
+
+    ensembles: Sequence[GBTRegressionModel]
 
     def score(self, inputs: DataFrame) -> DataFrame:
-        """Add ``predicted`` to rows of `tree_inputs`. All horizons are scored within the row."""
-        positions = range(HORIZON)
-        scored = inputs.withColumns({f"_in_{at}": _features(F.lit(at)) for at in positions})
-        for at in positions:
-            names = {self.trees.featuresCol: f"_in_{at}", self.trees.predictionCol: f"_out_{at}"}
-            scored = self.trees.transform(scored, names)
-        predicted = F.array(*(f"_out_{at}" for at in positions))
-        return scored.select(*inputs.columns, predicted.alias("predicted"))
+        """Add ``predicted`` to rows of `tree_inputs`."""
+        sizes = [ensemble.getPredictionCol() for ensemble in self.ensembles]
+        curve = (_weighted_sum(sizes, at_hour) for at_hour in cosine_waves(len(sizes)).T)
+        scored = PipelineModel(list(self.ensembles)).transform(_with_features(inputs))
+        return scored.select(*inputs.columns, F.expr(f"array({', '.join(curve)}) AS predicted"))
 
     def save(self, folder: Folder) -> None:
         """Write the trees and the list of their inputs into a new folder."""
-        self.trees.save((folder / "trees").path)
-        folder.publish_json("inputs.json", INPUTS)
+        named = {ensemble.getPredictionCol(): ensemble for ensemble in self.ensembles}
+        saves = (partial(ensemble.save, (folder / name).path) for name, ensemble in named.items())
+        concurrently(folder.spark, *saves)
+        folder.publish_json("model.json", {"inputs": list(_INPUTS), "ensembles": list(named)})
 
     @classmethod
     def load(cls, folder: Folder) -> "BoostedForecaster":
-        inputs = tuple(folder.read_json("inputs.json"))
-        if inputs != INPUTS:
-            raise IncompatibleModelError(f"expected trees over {INPUTS}, found {inputs}")
-        return cls(GBTRegressionModel.load((folder / "trees").path))
+        model = folder.read_json("model.json")
+        if model["inputs"] != list(_INPUTS):
+            raise IncompatibleModelError(f"the trees read other inputs: {model['inputs']}")
+        paths = [(folder / name).path for name in model["ensembles"]]
+        loads = (partial(GBTRegressionModel.load, path) for path in paths)
+        return cls(concurrently(folder.spark, *loads))
 
 
 def tree_inputs(stretches: DataFrame) -> DataFrame:
-    """One row per complete sample, reduced to the tenth of it that the trees read."""
-    yesterday = (_entry("value", back) for back in reversed(range(INPUT_HOURS)))
-    return (
-        expand_samples(stretches)
-        .where("complete")
-        .selectExpr(
-            "location",
-            "time",
-            "y",
-            f"array({', '.join(_SUMMARY.values())}) AS summary",
-            f"array({', '.join(yesterday)}) AS yesterday",
-        )
-    )
+    """One row per complete sample: its key, ``y``, and the ``inputs`` that the trees read."""
+    samples = expand_samples(stretches).where("complete")
+    inputs = f"array({', '.join(_INPUTS.values())}) AS inputs"
+    return samples.selectExpr("location", "time", "y", inputs)
 
 
 def fit_boosted(
-    inputs: DataFrame, trees: int = 8, depth: int = 5, step_size: float = 0.35, seed: int = 0
+    inputs: DataFrame,
+    waves: int = 4,
+    trees: int = 5,
+    depth: int = 5,
+    step_size: float = 0.4,
+    seed: int = 0,
 ) -> BoostedForecaster:
-    """Fit under squared loss on every row of `tree_inputs`, at every horizon."""
-    per_horizon = inputs.select("*", F.posexplode("y").alias("position", "label")).select(
-        _features(F.col("position")).alias("features"), "label"
-    )
-    regressor = GBTRegressor(
-        lossType="squared", maxIter=trees, maxDepth=depth, stepSize=step_size, seed=seed
-    )
-    return BoostedForecaster(regressor.fit(per_horizon))
-
-
-def _features(position: Column) -> Column:
-    """The vector of `INPUTS` for the horizon at that position, from 0."""
-    own = F.array((position + 1).cast("double"), F.col("yesterday")[position])
-    return array_to_vector(F.concat("summary", own))
+    """Fit under squared loss on every row of `tree_inputs`. The ensembles grow side by side."""
+    targets = [f"y[{position}]" for position in range(HORIZON)]
+
+    def fit(number: int, wave: np.ndarray) -> GBTRegressionModel:
+        regressor = GBTRegressor(
+            predictionCol=f"wave_{number}",
+            lossType="squared",
+            maxIter=trees,
+            maxDepth=depth,
+            stepSize=step_size,
+            seed=seed,
+        )
+        label = f"{_weighted_sum(targets, wave)} AS label"
+        return regressor.fit(_with_features(inputs).selectExpr("features", label))
+
+    fits = (partial(fit, *numbered) for numbered in enumerate(cosine_waves(waves)))
+    return BoostedForecaster(concurrently(inputs.sparkSession, *fits))
+
+
+def _with_features(inputs: DataFrame) -> DataFrame:
+    return inputs.withColumn("features", array_to_vector("inputs"))

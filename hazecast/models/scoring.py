@@ -102,7 +102,8 @@ def _map_samples(
 def _predict(model: Predict, samples: Samples) -> np.ndarray:
     predicted, complete = np.full((len(samples), HORIZON), np.nan), samples.complete
     if complete.any():
-        predicted[complete] = np.vstack([model(part.x) for part in samples[complete].chunks(_CHUNK)])
+        chunks = samples[complete].chunks(_CHUNK)
+        predicted[complete] = np.vstack([model(chunk.x) for chunk in chunks])
     return predicted
 
 

@@ -14,6 +14,7 @@ from hazecast.config import DEFAULT_RULES, Rules
 from hazecast.functions import clock
 from hazecast.functions.numbers import clamp, mean_degrees
 from hazecast.functions.text import has_text, strip
+from hazecast.operators.joins import join_lookup
 from hazecast.operators.ranking import first_per_group
 
 POSITION = ("aq_lat", "aq_lon")
@@ -68,7 +69,7 @@ def positioned_readings(
 ) -> DataFrame:
     """The readings at their name's position, clamped. Names without a position drop out."""
     placed = centroids.select("location", *POSITION).dropna()
-    return named.join(placed, "location").select(
+    return join_lookup(named, placed, ["location"], spread_by="ingest_seq").select(
         "ingest_seq", "location_id", "location", "datetime", *POSITION, clamped_value(rules)
     )
 
@@ -148,12 +149,16 @@ def station_directory(hours: DataFrame) -> DataFrame:
 
 def hourly_readings(hours: DataFrame, stations: DataFrame) -> DataFrame:
     """The rows of `name_hours` with their station's agreed name."""
-    return hours.join(stations.select("location", *POSITION), list(POSITION)).select(
+    names = stations.select("location", *POSITION)
+    return join_lookup(hours, names, POSITION, spread_by="time").select(
         "own_name", "time", "location", "location_id", *POSITION, "value", "preferred"
     )
 
 
 def station_hours(hours: DataFrame, stations: DataFrame) -> DataFrame:
-    """One ``value`` per given station and hour, with all of the station's columns."""
+    """One ``value`` per given station and hour, with all of the station's columns.
+
+    The calendar bounds a station's rows here, so no key of this join is hot.
+    """
     preferred = hours.where("preferred").select(*POSITION, "time", "value")
     return preferred.join(stations, list(POSITION))

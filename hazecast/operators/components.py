@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hazecast.operators.cleaning import POSITION
+from hazecast.operators.joins import join_lookup
 from hazecast.sources.storage import materialize
 
 
@@ -46,13 +47,14 @@ def _lowest_neighbours(edges: DataFrame) -> tuple[DataFrame, bool]:
 
 def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Each node hands its higher neighbours over to its lowest one."""
-    moved = edges.join(lowest.withColumnRenamed("node", "low"), "low", "left")
+    below_low = lowest.withColumnRenamed("node", "low")
+    moved = join_lookup(edges, below_low, ["low"], "left", spread_by="high")
     return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Each node hands its lower neighbours over to its lowest one, and stays linked to that."""
-    moved = edges.join(lowest.withColumnRenamed("node", "high"), "high")
+    moved = join_lookup(edges, lowest.withColumnRenamed("node", "high"), ["high"], spread_by="low")
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return moved.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
 
@@ -65,13 +67,9 @@ def identity_groups(named: DataFrame, centroids: DataFrame) -> DataFrame:
     placed = F.col("aq_lat").isNotNull() & F.col("aq_lon").isNotNull()
     # A name has one position, so the position stands for all names that have it.
     site = F.struct(*POSITION, F.when(~placed, F.col("location")).alias("name"))
-    uses = materialize(
-        named.select("location_id", "location")
-        .distinct()
-        .join(centroids, "location")
-        .select("location_id", "location", site.alias("site")),
-        "name_uses",
-    )
+    pairs = named.select("location_id", "location").distinct()
+    names = join_lookup(pairs, centroids, ["location"], spread_by="location_id")
+    uses = materialize(names.select("location_id", "location", site.alias("site")), "name_uses")
     # Linking a site's ids to the lowest of them connects them without listing all pairs.
     sites = materialize(
         uses.groupBy("site").agg(
@@ -79,7 +77,8 @@ def identity_groups(named: DataFrame, centroids: DataFrame) -> DataFrame:
         ),
         "sites",
     )
-    roots = connected_components(uses.join(sites, "site").select("location_id", "first_id"))
+    links = join_lookup(uses, sites, ["site"], spread_by="location_id")
+    roots = connected_components(links.select("location_id", "first_id"))
 
     ids = (
         uses.select("location_id", F.lit(0).alias("names"))
@@ -96,6 +95,7 @@ def identity_groups(named: DataFrame, centroids: DataFrame) -> DataFrame:
     totals = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.sum("names").alias("group_names")
     )
-    return members.join(materialize(totals, "groups"), "group_id").select(
+    groups = materialize(totals, "groups")
+    return join_lookup(members, groups, ["group_id"], spread_by="location_id").select(
         "location_id", "group_id", "group_size", "group_names"
     )

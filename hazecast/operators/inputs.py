@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from hazecast.config import DEFAULT_RULES, Rules
 from hazecast.functions.aqi import aqi_columns
-from hazecast.functions.arrays import bind, count_nulls, fill_linear, index_of, transpose
+from hazecast.functions.arrays import (
+    bind,
+    count_nulls,
+    fill_linear,
+    has_missing,
+    index_of,
+    transpose,
+)
 from hazecast.functions.clock import add_hours, hours_between
 from hazecast.layout import HORIZON, INPUT_HOURS
 from hazecast.models.network import Forecaster
@@ -77,19 +84,15 @@ def model_inputs(features: DataFrame, keys: Sequence[str], scaler: Scaler) -> Da
             F.sort_array(F.collect_list(hour))["channels"].alias("scaled"),
         )
     )
-    scaled, holes = F.col("scaled"), F.col("holes")
-    filled = transpose(F.transform(transpose(scaled), fill_linear))
-    holes_left = F.when(holes == 0, 0).otherwise(count_nulls(F.flatten("x")))
-    return (
-        packed.withColumn("holes", count_nulls(F.flatten(scaled)))
-        .withColumn("x", F.when(holes == 0, scaled).otherwise(filled))
-        .select(
-            *keys,
-            "origin",
-            "x",
-            (holes - holes_left).alias("filled"),
-            (holes_left == 0).alias("complete"),
-        )
+    entries, filled_entries = F.flatten("scaled"), F.flatten("x")
+    filled = transpose(F.transform(transpose(F.col("scaled")), fill_linear))
+    x = F.when(has_missing(entries), filled).otherwise(F.col("scaled"))
+    return packed.withColumn("x", x).select(
+        *keys,
+        "origin",
+        "x",
+        (count_nulls(entries) - count_nulls(filled_entries)).alias("filled"),
+        (~has_missing(filled_entries)).alias("complete"),
     )
 
 

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.config import DEFAULT_RULES, Months, Rules
-from hazecast.functions.clock import month_no, parse_reading_time, to_hour_no
+from hazecast.functions.clock import in_months, month_no, parse_reading_time, to_hour_no
 from hazecast.functions.geodesy import with_distance
 from hazecast.functions.numbers import is_finite, nan_to_null
 from hazecast.functions.text import has_text
-from hazecast.operators.catalog import scope_readings
 from hazecast.operators.cleaning import (
     DUPLICATE_KEY,
     DUPLICATE_ORDER,
@@ -19,6 +18,7 @@ from hazecast.operators.cleaning import (
     station_hours,
     with_nearest_hour,
 )
+from hazecast.operators.joins import join_lookup
 from hazecast.operators.sequences import anchors_in_run
 from hazecast.operators.series import find_runs
 from hazecast.operators.weather import attach_weather, has_long_history, has_near_cell
@@ -30,7 +30,8 @@ def month_coverage(
     """Per station and training month, its readings and those that landed too late for a run."""
     months = Months.before(as_of, rules.training_months)
     counts = (
-        scope_readings(pollutant_readings(readings, rules), stations, months)
+        pollutant_readings(readings, rules)
+        .where(in_months(F.col("folder_year"), F.col("folder_month"), months))
         .withColumn("month_no", month_no(F.col("folder_year"), F.col("folder_month")))
         .groupBy("location_id", "month_no")
         .agg(
@@ -110,7 +111,8 @@ def position_spread(
         F.when(has_position, F.abs("lat") * rules.lat_sign).alias("lat"),
         F.when(has_position, F.abs("lon") * rules.lon_sign).alias("lon"),
     ).count()
-    placed = spots.join(centroids.select("location", *POSITION).dropna(), "location")
+    centres = centroids.select("location", *POSITION).dropna()
+    placed = join_lookup(spots, centres, ["location"], spread_by="lat")
     miles, weight = F.col("distance_mi"), F.when(F.col("lat").isNotNull(), F.col("count"))
     return (
         with_distance(placed, ("lat", "lon"), POSITION)

@@ -1,7 +1,9 @@
 """Choosing and numbering rows by an order, without sending a large group to one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,15 +36,8 @@ def number_distinct(rows: DataFrame, column: str, name: str) -> DataFrame:
         .withColumn("_range", F.spark_partition_id()),
         "ranges",
     )
-    offsets = (
-        ranges.groupBy("_range")
-        .count()
-        .select(
-            "_range",
-            (F.sum("count").over(Window.orderBy("_range")) - F.col("count")).alias("_offset"),
-        )
-    )
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    offset = F.lit(np.fromiter(accumulate(in_order, initial=0), np.int64))[F.col("_range")]
     within_range = F.row_number().over(Window.partitionBy("_range").orderBy(column))
-    return ranges.join(offsets, "_range").select(
-        column, (F.col("_offset") + within_range - 1).alias(name)
-    )
+    return ranges.select(column, (offset + within_range - 1).alias(name))

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.arrays import bind
+from hazecast.functions.arrays import bind, has_missing
 from hazecast.functions.clock import add_hours, from_hour_no, to_hour_no
 from hazecast.layout import CHANNELS, HORIZON, INPUT_HOURS, SAMPLE_HOURS
 
@@ -53,11 +53,11 @@ def _split_at_gaps(series: Column) -> Column:
             ),
         )
 
-    gaps = F.array_compact(
-        F.transform(series, lambda hour, at: F.when(hour["no"] > F.get(series, at - 1)["no"] + 1, at))
-    )
+    def if_after_gap(hour: Column, position: Column) -> Column:
+        return F.when(hour["no"] > F.get(series, position - 1)["no"] + 1, position)
+
     stretches = bind(
-        gaps,
+        F.array_compact(F.transform(series, if_after_gap)),
         lambda cuts: F.zip_with(
             F.array_prepend(cuts, 0), F.array_append(cuts, F.size(series)), stretch
         ),
@@ -102,9 +102,7 @@ def expand_samples(stretches: DataFrame) -> DataFrame:
 
 def completeness() -> Column:
     """An array that tells for each sample of a stretch whether its input is free of nulls."""
-    holes = F.transform(
-        "hours", lambda hour, at: F.when(F.exists(hour, lambda entry: entry.isNull()), at)
-    )
+    holes = F.transform("hours", lambda hour, at: F.when(has_missing(hour), at))
 
     def is_complete(number: Column, positions: Column) -> Column:
         return ~F.exists(positions, lambda at: (at - number).between(0, INPUT_HOURS - 1))

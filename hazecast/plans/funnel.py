@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hazecast.config import DEFAULT_RULES, Rules
 from hazecast.functions.clock import parse_reading_time
 from hazecast.operators import cleaning
+from hazecast.operators.joins import join_lookup
 from hazecast.operators.weather import attach_weather, has_long_history, has_near_cell
 from hazecast.plans.observations import position_readings, store_sites, store_weather
 from hazecast.session import concurrently, small_frame
@@ -63,7 +64,8 @@ def _last_stage_passed(readings: DataFrame, weather_payloads: DataFrame, rules:
     (positioned, located, hours), (weather, cells) = concurrently(
         spark, clean, lambda: store_weather(weather_payloads, scratch, rules)
     )
-    at_sites = hours.join(store_sites(hours, cells, scratch), list(cleaning.POSITION))
+    sites = store_sites(hours, cells, scratch)
+    at_sites = join_lookup(hours, sites, cleaning.POSITION, spread_by="time")
     local_time = parse_reading_time(F.col("datetime"), rules.utc_offsets).isNotNull()
     sightings = (
         _sighting(readings, "raw", cleaning.is_pollutant(rules))

@@ -50,7 +50,7 @@ def merge_archive_delivery(
 def archive_month_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Which training months each selected station has, lacks or delivered too late."""
     tables = Tables(spark, data_dir)
-    stations = ingest.stored_selection(tables["station_catalog"])
+    stations = catalog.select_stations(tables["station_catalog"])
     return quality.month_coverage(tables["readings"], stations, as_of)
 
 

@@ -14,10 +14,12 @@ from pyspark.sql.types import StructType
 _RUNTIME_DEFAULTS = {
     # Readings and payloads compress about twentyfold, so small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
-    # A shuffled kilobyte of hours is dozens of samples to score, so small shuffles are too.
+    # Few bytes can mean much scoring, so small shuffles should still use all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A stretch of hours is up to 41 kB, which keeps an Arrow batch below about 20 MB.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
+    # Split a skewed join even where that costs the next aggregate a shuffle of partial results.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -53,6 +55,16 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a written table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that launch Spark jobs at the same time and return their results in order.
 

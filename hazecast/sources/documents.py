@@ -30,4 +30,5 @@ def store_documents(documents: DataFrame, folder: Folder) -> DataFrame:
     without_closing_brace = F.regexp_replace(F.to_json(F.struct(*_REQUEST)), r"\}\z", "")
     line = F.concat(without_closing_brace, F.lit(',"document":'), "document", F.lit("}"))
     documents.select(line).write.mode("overwrite").text(path)
-    return folder.spark.read.schema(_SCHEMA).json(path, mode="FAILFAST").fillna({"document": "null"})
+    stored = folder.spark.read.schema(_SCHEMA).json(path, mode="FAILFAST")
+    return stored.fillna({"document": "null"})

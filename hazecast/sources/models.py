@@ -30,7 +30,8 @@ def read_forecaster(tables: Tables, name: str) -> Forecaster:
 
 def read_forecasters(tables: Tables, *names: str) -> dict[str, Forecaster]:
     """The named models, or all of them."""
-    weights, scalers = _fetch(tables["model_weights"], names), _fetch(tables["model_scalers"], names)
+    weights = _fetch(tables["model_weights"], names)
+    scalers = _fetch(tables["model_scalers"], names)
     return {
         name: Forecaster(
             Network.from_rows(row for row in weights if row.model_name == name),

@@ -3,7 +3,6 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +10,8 @@ from hazecast.sources.files import Folder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_roots: dict[tuple[str, str], str] = {}
+
 
 def store_table(
     rows: DataFrame,
@@ -66,12 +67,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _scratch_root(spark: SparkSession) -> Folder:
-    return _temporary_folder_in(Folder(spark, shared_folder(spark)))
-
-
-@cache
-def _temporary_folder_in(shared: Folder) -> Folder:
-    return shared.create_temporary("hazecast")
+    """This application's own subfolder of the shared folder."""
+    shared = Folder(spark, shared_folder(spark))
+    key = (spark.sparkContext.applicationId, shared.path)
+    if key not in _scratch_roots:
+        _scratch_roots[key] = shared.create_temporary("hazecast").path
+    return Folder(spark, _scratch_roots[key])
 
 
 def _unique(name: str) -> str:

@@ -88,7 +88,8 @@ def latest_input(site: tuple, hourly: pd.DataFrame, weather: pd.DataFrame) -> np
         "wind_direction_10m": hours.wind_direction_10m / 360,
     }
     for name, turn in turns.items():
-        hours[f"{name}_sin"], hours[f"{name}_cos"] = np.sin(math.tau * turn), np.cos(math.tau * turn)
+        hours[f"{name}_sin"] = np.sin(math.tau * turn)
+        hours[f"{name}_cos"] = np.cos(math.tau * turn)
     return hours[list(CHANNELS)].iloc[24:].interpolate(limit_direction="both").to_numpy()
 
 

@@ -102,7 +102,8 @@ def test_the_hourly_table_is_ordered_and_indifferent_to_the_order_of_input(
     spark, small_data, folder, tmp_path
 ):
     readings = Tables(spark, str(small_data))["readings"]
-    for arranged in (readings.limit(5), readings.repartition(5, "value").sortWithinPartitions("lon")):
+    shuffled = readings.repartition(5, "value").sortWithinPartitions("lon")
+    for arranged in (readings.limit(5), shuffled):
         hourly = clean_and_store(arranged, folder)
     assert_same_rows(hourly, stated_result("hourly_readings", small_data), tolerance=0)
     keys = pq.read_table(tmp_path / "hourly_readings", columns=["own_name", "time"])

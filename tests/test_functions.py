@@ -144,7 +144,8 @@ def test_aqi_never_falls(spark, v):
 @given(st.lists(st.lists(st.none() | st.floats(-100, 100), min_size=1, max_size=12), min_size=20))
 def test_holes_fill_as_in_pandas(spark, v, series):
     series += [[None, 2.0, None, None, 8.0, None], [None, None]]
-    for given_values, filled in zip(series, evaluate(spark, arrays.fill_linear(v), "array<double>", series)):
+    results = evaluate(spark, arrays.fill_linear(v), "array<double>", series)
+    for given_values, filled in zip(series, results, strict=True):
         expected = pd.Series(given_values, dtype=float).interpolate(limit_direction="both")
         np.testing.assert_allclose(np.array(filled, dtype=float), expected, atol=1e-9)
 
@@ -184,5 +185,6 @@ def test_distance_agrees_with_vincenty(spark, reach):
 
 
 def test_distance_of_degenerate_pairs(spark):
-    pairs = [(37.5, -122.0, 37.5, -122.0), (0.0, 0.0, 0.0, 180.0), (1.0, 1.0, None, 1.0), (1.0, 1.0, INF, 1.0)]
+    same, opposite = (37.5, -122.0, 37.5, -122.0), (0.0, 0.0, 0.0, 180.0)
+    pairs = [same, opposite, (1.0, 1.0, None, 1.0), (1.0, 1.0, INF, 1.0)]
     assert distances(spark, pairs) == [0, POLE_TO_POLE_MILES, None, None]

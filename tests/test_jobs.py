@@ -86,7 +86,13 @@ def test_preparation_cleans_and_scales_only_the_readings_in_scope(spark, prepare
     "settings",
     [
         TrainingSettings(),
-        TrainingSettings("lstm", 2, StoppingRule(8), 32, SearchSpace(1, (16,), (0, 0.1), (0.01,), 2, 1)),
+        TrainingSettings(
+            family="lstm",
+            trials=2,
+            stopping=StoppingRule(max_epochs=8),
+            batch_size=32,
+            space=SearchSpace(max_layers=1, units=(16,), learning_rates=(0.01,), epochs=1),
+        ),
     ],
     ids=lambda settings: settings.family,
 )
@@ -95,7 +101,8 @@ def test_training_tunes_saves_and_beats_the_mean_on_held_out_samples(
 ):
     models, samples = ModelStore(folder), sample_set(scoped)
     report = train_and_evaluate(prepared, models, settings)
-    assert (report.samples - report.left_out, report.left_out) == (len(samples.x), samples.incomplete)
+    assert report.left_out == samples.incomplete
+    assert report.samples == len(samples.x) + samples.incomplete
     actuals = pa.table(samples.keys[["location", "time"]].assign(actual=list(samples.y)))
     assert_same_rows(report.predictions.select(actuals.column_names), actuals)
 
@@ -144,15 +151,16 @@ def test_retraining_takes_each_reading_once_and_keeps_every_version(
     assert job.run(landed, first) == records[0]
 
     arrivals = pq.read_table(small_data / "readings.parquet")["landed_at"].to_pandas()
+    in_between = arrivals.between(first, second, "left")
     assert rows_of(job.history(), "run_at", "date_from", "date_to", "new_readings") == [
         (first, date(2024, 1, 1), date(2024, 12, 31), (arrivals < first).sum()),
-        (second, date(2024, 2, 1), date(2025, 1, 31), arrivals.between(first, second, "left").sum()),
+        (second, date(2024, 2, 1), date(2025, 1, 31), in_between.sum()),
     ]
     for record, run_at, month in zip(records, (first, second), (202401, 202402)):
         scoped = scoped_copy(small_data, tmp_path_factory.mktemp("scoped"), month, run_at)
         locations = stated_result("training_sequences", scoped)["location"]
         assert (record.samples, record.stations) == (len(locations), len(locations.unique()))
-    assert job.models.versions() == ["forecaster-2025-02-01-04-00-00", "forecaster-2025-03-01-04-00-00"]
+    assert job.models.versions() == [f"forecaster-2025-0{month}-01-04-00-00" for month in (2, 3)]
     assert spark.read.parquet((folder / "job/readings").path).count() == len(arrivals)
 
 

@@ -6,7 +6,6 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from hazecast.layout import CHANNELS
 from hazecast.models.descent import Architecture, Progress, loss_and_gradient
@@ -49,7 +48,7 @@ def test_saved_versions_come_back_exactly_and_a_failed_save_leaves_them_usable(s
     store.save(Forecaster(yesterday_model(), SCALER), "first")
     store.save(recurrent, "second")
     with pytest.raises(Exception, match="stopped"):
-        store.save(recurrent, "third", trials=spark.range(1).where(F.raise_error("stopped").isNull()))
+        store.save(recurrent, "third", trials=spark.sql("SELECT int(raise_error('stopped')) n"))
 
     assert store.versions() == ["first", "second"]
     assert list(store.load().network.to_rows()) == list(recurrent.network.to_rows())
@@ -90,7 +89,8 @@ def test_an_external_model_is_opened_in_the_task_and_sees_only_complete_inputs(s
         return lambda x: np.nan_to_num(x[:, :, 0]) + offset
 
     whole, holed = [[1.0] * 24] * 24, [[None] * 24] * 24
-    rows = spark.createDataFrame(enumerate([holed, None, whole[:3], whole]), "id int, x array<array<double>>")
+    inputs = enumerate([holed, None, whole[:3], whole])
+    rows = spark.createDataFrame(inputs, "id int, x array<array<double>>")
     assert rows_of(score_inputs(rows.coalesce(1), ExternalModel(load))) == [
         *((number, None) for number in range(3)),
         (3, [11.0] * 24),
@@ -119,7 +119,8 @@ def test_early_stopping_keeps_the_first_lowest_loss(rule, ends_after, keeps):
     run, losses = EarlyStopping(rule), iter([2.0, 1.0, NAN, 0.99, 0.99, 3.0, 1.0, 0.1])
     while not run.finished:
         run.record(Network(np.array([len(run.history) + 1])), 0.0, next(losses))
-    assert (len(run.history), run.best.number, run.best_network.head[0]) == (ends_after, keeps, keeps)
+    assert len(run.history) == ends_after
+    assert run.best.number == run.best_network.head[0] == keeps
 
 
 def test_the_search_turns_to_the_settings_that_have_done_well():

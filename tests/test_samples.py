@@ -53,7 +53,8 @@ def test_the_scaler_skips_nulls_and_leaves_constant_channels_at_zero(spark):
 @pytest.fixture(scope="module")
 def ragged_series():
     rng = random.Random(3)
-    hours = {"47": range(47), "48": range(48), "50": range(150, 200), "1969": range(-473400, -473300)}
+    hours = {"47": range(47), "48": range(48), "50": range(150, 200)}
+    hours["around 1970"] = range(-473_400, -473_300)
     hours["gaps"] = [number for number in range(900) if rng.random() > 0.01]
     return {
         location: {no: channels(float(no), None if rng.random() < 0.02 else 2.0) for no in numbers}
