@@ -69,7 +69,7 @@ def positioned_readings(
 ) -> DataFrame:
     """The readings at their name's position, clamped. Names without a position drop out."""
     placed = centroids.select("location", *POSITION).dropna()
-    return join_lookup(named, placed, ["location"], spread_by="ingest_seq").select(
+    return join_lookup(named, placed, ["location"]).select(
         "ingest_seq", "location_id", "location", "datetime", *POSITION, clamped_value(rules)
     )
 
@@ -150,7 +150,7 @@ def station_directory(hours: DataFrame) -> DataFrame:
 def hourly_readings(hours: DataFrame, stations: DataFrame) -> DataFrame:
     """The rows of `name_hours` with their station's agreed name."""
     names = stations.select("location", *POSITION)
-    return join_lookup(hours, names, POSITION, spread_by="time").select(
+    return join_lookup(hours, names, POSITION).select(
         "own_name", "time", "location", "location_id", *POSITION, "value", "preferred"
     )
 

@@ -48,13 +48,13 @@ def _lowest_neighbours(edges: DataFrame) -> tuple[DataFrame, bool]:
 def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Each node hands its higher neighbours over to its lowest one."""
     below_low = lowest.withColumnRenamed("node", "low")
-    moved = join_lookup(edges, below_low, ["low"], "left", spread_by="high")
+    moved = join_lookup(edges, below_low, ["low"], "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Each node hands its lower neighbours over to its lowest one, and stays linked to that."""
-    moved = join_lookup(edges, lowest.withColumnRenamed("node", "high"), ["high"], spread_by="low")
+    moved = join_lookup(edges, lowest.withColumnRenamed("node", "high"), ["high"])
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return moved.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
 
@@ -68,7 +68,7 @@ def identity_groups(named: DataFrame, centroids: DataFrame) -> DataFrame:
     # A name has one position, so the position stands for all names that have it.
     site = F.struct(*POSITION, F.when(~placed, F.col("location")).alias("name"))
     pairs = named.select("location_id", "location").distinct()
-    names = join_lookup(pairs, centroids, ["location"], spread_by="location_id")
+    names = join_lookup(pairs, centroids, ["location"])
     uses = materialize(names.select("location_id", "location", site.alias("site")), "name_uses")
     # Linking a site's ids to the lowest of them connects them without listing all pairs.
     sites = materialize(
@@ -77,7 +77,7 @@ def identity_groups(named: DataFrame, centroids: DataFrame) -> DataFrame:
         ),
         "sites",
     )
-    links = join_lookup(uses, sites, ["site"], spread_by="location_id")
+    links = join_lookup(uses, sites, ["site"])
     roots = connected_components(links.select("location_id", "first_id"))
 
     ids = (
@@ -96,6 +96,6 @@ def identity_groups(named: DataFrame, centroids: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"), F.sum("names").alias("group_names")
     )
     groups = materialize(totals, "groups")
-    return join_lookup(members, groups, ["group_id"], spread_by="location_id").select(
+    return join_lookup(members, groups, ["group_id"]).select(
         "location_id", "group_id", "group_size", "group_names"
     )

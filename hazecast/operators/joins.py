@@ -1,6 +1,5 @@
 """Joining many rows to a lookup table when one key may hold a large share of them."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,41 +7,38 @@ from pyspark.sql import functions as F
 
 from hazecast.session import fits_broadcast, shuffle_partitions
 
-# So many of the most frequent keys are salted. Each other key then has under 1% of the rows,
-# and adaptive execution splits what skew is left.
-_HOT_KEYS = 100
+# Any key beyond these has under 0.1% of the rows, and is left to adaptive execution to split.
+_MAX_HOT_KEYS = 1000
 _SAMPLED_SHARE = 0.01
-# Salts land on tasks at random, so an even load takes many of them per task.
-_SALTS_PER_TASK = 64
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left or semi join to a written table that has one row per key.
 
-    A lookup within the session's broadcast limit is broadcast. Otherwise the rows of the most
-    frequent keys are salted by the column ``spread_by``, and their lookup rows copied per salt.
+    A lookup within the session's broadcast limit is broadcast. Of a larger one only the rows of
+    the few hot keys are, so that their many partners stay where they are. The rest is shuffled.
     """
+    on = list(keys)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
+        return rows.join(F.broadcast(lookup), on, how)
 
-    salts = _salt_count(rows, F.xxhash64(*keys))
-    # The input partition tells even exact copies apart, and is the same when a task is retried.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by, F.spark_partition_id()), salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    key = F.xxhash64(*keys)
+    hot_keys = _hot_keys(rows, key)
+    if not hot_keys:
+        return rows.join(lookup, on, how)
+    is_hot = key.isin(hot_keys)
+    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
+    return rows.where(~is_hot).join(lookup, on, how).union(in_place)
 
 
-def _salt_count(rows: DataFrame, key: Column) -> Column:
-    """How many salts a key gets: in proportion to its rows if it is hot, otherwise one.
+def _hot_keys(rows: DataFrame, key: Column) -> list[int]:
+    """The keys that would each more than fill a task.
 
-    The sample decides only where rows go, never which rows come out.
+    They are found in a sample, which decides how rows are joined but never which come out.
     """
-    counts = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(key).count()
-    hot = dict(counts.orderBy(F.desc("count")).take(_HOT_KEYS))
-    if not hot:
-        return F.lit(1)
-    per_row = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession) / sum(hot.values())
-    entries = ", ".join(f"{hashed}L, {math.ceil(count * per_row)}" for hashed, count in hot.items())
-    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key), F.lit(1))
+    sampled = rows.sample(_SAMPLED_SHARE, seed=0).select(key.alias("key"))
+    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
+    task_share = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    return [hashed for hashed, count in counts.items() if count > task_share]

@@ -112,7 +112,7 @@ def position_spread(
         F.when(has_position, F.abs("lon") * rules.lon_sign).alias("lon"),
     ).count()
     centres = centroids.select("location", *POSITION).dropna()
-    placed = join_lookup(spots, centres, ["location"], spread_by="lat")
+    placed = join_lookup(spots, centres, ["location"])
     miles, weight = F.col("distance_mi"), F.when(F.col("lat").isNotNull(), F.col("count"))
     return (
         with_distance(placed, ("lat", "lon"), POSITION)

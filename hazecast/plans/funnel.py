@@ -65,7 +65,7 @@ def _last_stage_passed(readings: DataFrame, weather_payloads: DataFrame, rules:
         spark, clean, lambda: store_weather(weather_payloads, scratch, rules)
     )
     sites = store_sites(hours, cells, scratch)
-    at_sites = join_lookup(hours, sites, cleaning.POSITION, spread_by="time")
+    at_sites = join_lookup(hours, sites, cleaning.POSITION)
     local_time = parse_reading_time(F.col("datetime"), rules.utc_offsets).isNotNull()
     sightings = (
         _sighting(readings, "raw", cleaning.is_pollutant(rules))

@@ -1,5 +1,7 @@
 """What must hold for large inputs: the shape of the plans, and hot keys being spread."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,11 +30,13 @@ def test_hot_and_null_keys_are_spread_over_the_tasks_of_a_lookup(spark, how):
     key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 3000 END")
     rows = spark.range(60_000, numPartitions=8).withColumn("key", key)
     lookup = materialize(spark.range(2000).selectExpr("id AS key", "-id AS found"), "lookup")
-    joined = join_lookup(rows, lookup, ["key"], how, spread_by="id")
+    joined = join_lookup(rows, lookup, ["key"], how)
     assert "BroadcastHashJoin" in executed_plan(joined)
     with settings(spark, NO_BROADCAST):
-        joined = join_lookup(rows, lookup, ["key"], how, spread_by="id")
-        assert "Broadcast" not in executed_plan(joined)
+        joined = join_lookup(rows, lookup, ["key"], how)
+        shuffled, broadcast = executed_plan(joined).split("BroadcastExchange")
+        assert "SortMergeJoin" in shuffled
+        assert re.search(r"Filter .*xxhash64.* IN \(-?\d+,-?\d+\)", broadcast)
         assert_same_rows(joined, rows.join(lookup, "key", how))
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 1.3 * sum(sizes) / 8
