@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.geodesy import EQUATOR_RADIUS_MILES, cartesian, with_distance
-from hazecast.functions.numbers import finite_or_null
+from hazecast.functions.numbers import is_finite
 from hazecast.sources.storage import materialize
 
 _POINT = ("_px", "_py", "_pz")
@@ -31,11 +31,10 @@ class NearestIndex:
     def __init__(
         self, targets: DataFrame, position: tuple[str, str], miles: float, cube_capacity: int = 32
     ) -> None:
-        placed = _placed(targets, position, _TARGET).dropna(subset=_TARGET[0])
         self._columns = targets.columns
         self._position = position
         self._miles = miles
-        self._targets = materialize(placed, "targets")
+        self._targets = materialize(_placed(targets, position, _TARGET), "targets")
         self._edges = _cube_edges(self._targets, 2 * miles, cube_capacity)
 
     def match(self, points: DataFrame, position: tuple[str, str]) -> DataFrame:
@@ -69,9 +68,13 @@ class NearestIndex:
 
 
 def _placed(rows: DataFrame, position: tuple[str, str], axes: tuple[str, ...]) -> DataFrame:
-    """Add the position along each axis; at least the first is null if it is not finite."""
-    lat, lon = (finite_or_null(F.col(name)) for name in position)
-    return rows.withColumns(dict(zip(axes, cartesian(lat, lon))))
+    """The rows that have a finite position, with that position along each axis.
+
+    A generator drops the others. A filter would be pushed down with all of its trigonometry.
+    """
+    lat, lon = map(F.col, position)
+    place = F.when(is_finite(lat) & is_finite(lon), F.array(F.struct(*cartesian(lat, lon))))
+    return rows.select("*", F.inline(place).alias(*axes))
 
 
 def _cube(edge: float) -> Column:

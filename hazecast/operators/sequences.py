@@ -37,7 +37,8 @@ def cut_stretches(
         features.select("location", F.explode(blocks).alias("block"), hour.alias("hour"))
         # Lists cannot be combined before the shuffle, so nothing is lost by shuffling first.
         .repartition("location", "block")
-        .groupBy("location", "block")
+        # Leading with a hash sorts faster than names do, and mixes the stations for training.
+        .groupBy(F.xxhash64("block", "location"), "location", "block")
         .agg(F.sort_array(F.collect_list("hour")).alias("series"))
         .select("location", F.inline(_split_at_gaps(F.col("series"))))
     )

@@ -22,7 +22,7 @@ def select_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_file_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Why each archive file can or cannot be loaded. Bad records go to a quarantine."""
     folder = output_folder(spark, output)
-    parsed = archive.parse_delivery(Tables(spark, data_dir)["archive_files"])
+    parsed = ingest.parse_delivery(Tables(spark, data_dir)["archive_files"])
     audit = store_table(archive.audit_files(parsed), folder, "file_audit")
     bad_records = audit.select("file_id", F.explode("bad_lines").alias("raw_text"))
     store_table(bad_records, folder, "quarantined_records")
@@ -31,7 +31,7 @@ def archive_file_audit(spark: SparkSession, data_dir: str, output: str | None =
 
 def archive_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records of all sound archive files as one typed table, aligned by header name."""
-    parsed = archive.parse_delivery(Tables(spark, data_dir)["archive_files"])
+    parsed = ingest.parse_delivery(Tables(spark, data_dir)["archive_files"])
     records = archive.file_records(parsed, "file_id")
     return store_table(records, output_folder(spark, output), "archive_records")
 

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 _RUNTIME_DEFAULTS = {
     # Readings and payloads compress about twentyfold, so small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # A weather payload is up to 0.5 MB, and the usual 4,096 of them overflow a column vector.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Few bytes can mean much scoring, so small shuffles should still use all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A stretch of hours is up to 41 kB, which keeps an Arrow batch below about 20 MB.

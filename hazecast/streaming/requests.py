@@ -33,7 +33,7 @@ class ForecastRequests(StreamJob):
         return self._period(F.col("requested_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.extend(batch, self._answer_new)
+        self.table.extend(batch.distinct(), self._answer_new)
 
     def result(self) -> DataFrame:
         return self.table.read().select(*FORECAST_COLUMNS)

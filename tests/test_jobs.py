@@ -11,7 +11,7 @@ import pytest
 
 from hazecast.models.search import SearchSpace
 from hazecast.models.stopping import StoppingRule
-from hazecast.plans import end_to_end
+from hazecast.plans import end_to_end, prepare
 from hazecast.plans.prepare import TrainingSet, checked_inputs, prepare_training_set
 from hazecast.plans.train import TrainingSettings, train_and_evaluate
 from hazecast.queries import serving
@@ -82,6 +82,17 @@ def test_preparation_cleans_and_scales_only_the_readings_in_scope(spark, prepare
         assert_same_rows(spark.read.parquet((prepared / name).path).select(rows.column_names), rows)
 
 
+def test_samples_are_never_loaded_with_the_scaler_of_another_run(
+    tables, prepared, folder, monkeypatch
+):
+    shutil.copytree(prepared.path, folder.path, dirs_exist_ok=True)
+    monkeypatch.setattr(prepare, "store_scaler", stop)
+    with pytest.raises(InterruptedError):
+        prepare_training_set(*checked_inputs(tables), folder, date(2024, 6, 1))
+    with pytest.raises(FileNotFoundError, match="not finished"):
+        TrainingSet.load(folder)
+
+
 @pytest.mark.parametrize(
     "settings",
     [

@@ -99,9 +99,10 @@ def test_an_external_model_is_opened_in_the_task_and_sees_only_complete_inputs(s
 
 @pytest.mark.parametrize("partitions", [5, None])
 def test_vectors_add_up_across_tasks(spark, partitions):
-    def summarize(batch):
-        for number in batch["id"].to_pylist():
-            yield str(number % 2), number * np.arange(5000)
+    def summarize(batches):
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                yield str(number % 2), number * np.arange(5000)
 
     sums = sum_vectors(spark.range(10, numPartitions=5), summarize, partitions)
     np.testing.assert_equal(sums, {"0": 20 * np.arange(5000), "1": 25 * np.arange(5000)})
