@@ -15,4 +15,4 @@ WITH epochs AS (
 SELECT job_id, phase, trial, run, stopped, epoch AS stop_epoch, best_epoch, best_val_loss
 FROM tracked
 QUALIFY row_number() OVER (PARTITION BY job_id, phase, trial, run
-                           ORDER BY stopped DESC, if(stopped, epoch, -epoch)) = 1
+                           ORDER BY stopped DESC, if(stopped, epoch, -epoch::BIGINT)) = 1

@@ -54,13 +54,14 @@ def assert_same_rows(
 def _in_order(table: DataFrame | pa.Table) -> pa.Table:
     if isinstance(table, DataFrame):
         table = table.toArrow()
-    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
-    keys = {
-        field.name: pc.round(table[field.name], 6)
-        if pa.types.is_floating(field.type)
-        else table[field.name]
-        for field in sorted(flat, key=lambda field: pa.types.is_floating(field.type))
-    }
+    # Floats come last and rounded, so that differences within the tolerance do not reorder rows.
+    exact, rounded = {}, {}
+    for name, column in zip(table.column_names, table.columns):
+        if pa.types.is_floating(column.type):
+            rounded[name] = pc.round(pc.multiply(column, 1e6))
+        elif not pa.types.is_nested(column.type):
+            exact[name] = column
+    keys = exact | rounded
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 
 
