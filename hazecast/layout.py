@@ -1,8 +1,23 @@
 """The shape of a model's input and output, shared by training and serving."""
 
+from typing import NamedTuple
+
+
+class SampleShape(NamedTuple):
+    """How many hours a sample looks back, its anchor included, and how many ahead."""
+
+    input_hours: int
+    horizon: int
+
+    @property
+    def hours(self) -> int:
+        return self.input_hours + self.horizon
+
+
 INPUT_HOURS = 24
 HORIZON = 24
-SAMPLE_HOURS = INPUT_HOURS + HORIZON
+MODEL_SHAPE = SampleShape(INPUT_HOURS, HORIZON)
+SAMPLE_HOURS = MODEL_SHAPE.hours
 
 # The hourly variables of a weather payload.
 WEATHER_VARIABLES = (

@@ -1,9 +1,10 @@
 """Cutting hourly series into supervised samples.
 
-A sample is 48 unbroken hours: the channels of the 24 up to its *anchor*, and the target of the
-24 after it. Neighbouring samples share all but one hour, so written out they are 25 times the
-size of their series. Jobs therefore shuffle, store and hand over *stretches*: rows that hold
-consecutive ``hours`` from a ``start`` on, in which every window of 48 is one sample.
+A sample is a window of unbroken hours: the channels of those up to its *anchor*, and the target
+of those after it. Neighbouring samples share all but one hour, so written out at the models'
+shape they are 25 times the size of their series. Jobs therefore shuffle, store and hand over
+*stretches*: rows that hold consecutive ``hours`` from a ``start`` on, in which every window is
+one sample. Stretches must be read with the shape that they were cut for.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,16 +14,16 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.arrays import bind, has_missing
 from hazecast.functions.clock import add_hours, from_hour_no, to_hour_no
-from hazecast.layout import CHANNELS, HORIZON, INPUT_HOURS, SAMPLE_HOURS
+from hazecast.layout import CHANNELS, MODEL_SHAPE, SampleShape
 
 STRETCH_SCHEMA = "location string, start timestamp_ntz, hours array<array<double>>"
 
-# The hours that a stretch has beyond its number of samples.
-_MARGIN = SAMPLE_HOURS - 1
-
 
 def cut_stretches(
-    features: DataFrame, channels: Sequence[str] = CHANNELS, block_hours: int = 168
+    features: DataFrame,
+    channels: Sequence[str] = CHANNELS,
+    shape: SampleShape = MODEL_SHAPE,
+    block_hours: int = 168,
 ) -> DataFrame:
     """The stretches of each station's series. Every sample lies in exactly one.
 
@@ -30,89 +31,68 @@ def cut_stretches(
     tasks. A block also gets the hours that complete its last sample; no further sample fits
     into that margin. Gaps then cut each block into stretches.
     """
-    hour_no = to_hour_no(F.col("time"))
-    blocks = F.sequence(F.floor((hour_no - _MARGIN) / block_hours), F.floor(hour_no / block_hours))
+    hour_no, margin = to_hour_no(F.col("time")), shape.hours - 1
+    blocks = F.sequence(F.floor((hour_no - margin) / block_hours), F.floor(hour_no / block_hours))
     hour = F.struct(hour_no.alias("no"), F.expr(f"array({', '.join(channels)}) AS channels"))
     return (
         features.select("location", F.explode(blocks).alias("block"), hour.alias("hour"))
-        # Lists cannot be combined before the shuffle, so nothing is lost by shuffling first.
+        # Lists do not shrink when combined, so nothing is lost by shuffling first.
         .repartition("location", "block")
         # Leading with a hash sorts faster than names do, and mixes the stations for training.
         .groupBy(F.xxhash64("block", "location"), "location", "block")
         .agg(F.sort_array(F.collect_list("hour")).alias("series"))
-        .select("location", F.inline(_split_at_gaps(F.col("series"))))
-    )
-
-
-def _split_at_gaps(series: Column) -> Column:
-    def stretch(first: Column, end: Column) -> Column:
-        return F.when(
-            end - first >= SAMPLE_HOURS,
-            F.struct(
-                from_hour_no(series[first]["no"]).alias("start"),
-                F.slice(series, first + 1, end - first)["channels"].alias("hours"),
-            ),
-        )
-
-    def if_after_gap(hour: Column, position: Column) -> Column:
-        return F.when(hour["no"] > F.get(series, position - 1)["no"] + 1, position)
-
-    stretches = bind(
-        F.array_compact(F.transform(series, if_after_gap)),
-        lambda cuts: F.zip_with(
-            F.array_prepend(cuts, 0), F.array_append(cuts, F.size(series)), stretch
-        ),
+        .select("location", F.inline(_split_at_gaps(F.col("series"), shape.hours)))
     )
-    return F.array_compact(stretches)
-
-
-def per_sample(of_anchor: Callable[[Column], Column]) -> Column:
-    """An array with one entry per sample of a stretch, computed from its anchor time."""
-    return F.transform(_sample_numbers(), lambda number: of_anchor(_anchor_time(number)))
 
 
-def sample_keys(stretches: DataFrame) -> DataFrame:
+def sample_keys(stretches: DataFrame, shape: SampleShape = MODEL_SHAPE) -> DataFrame:
     """The ``location`` and anchor ``time`` of every sample."""
-    numbered = stretches.select("location", "start", F.explode(_sample_numbers()).alias("number"))
-    return numbered.select("location", _anchor_time(F.col("number")).alias("time"))
+    anchors = stretches.select("location", "start", F.explode(_anchors(shape)).alias("anchor"))
+    return anchors.select("location", _time_at(F.col("anchor")).alias("time"))
 
 
-def expand_samples(stretches: DataFrame) -> DataFrame:
+def expand_samples(stretches: DataFrame, shape: SampleShape = MODEL_SHAPE) -> DataFrame:
     """One row per sample, without a shuffle.
 
-    ``x`` holds the channels up to the anchor ``time``, oldest hour first, and ``y`` the target
-    for the hours after it. ``complete`` tells that ``x`` has no null.
+    ``x`` holds the channels up to the anchor ``time``, oldest hour first, and ``y`` the first
+    channel for the hours after it. ``complete`` tells that ``x`` has no null.
     """
 
-    def sample(number: Column, complete: Column, targets: Column) -> Column:
+    def sample(anchor: Column, complete: Column, targets: Column) -> Column:
+        # Slices count from 1.
+        first_target = anchor + 2
         return F.struct(
-            _anchor_time(number).alias("time"),
-            F.slice("hours", number + 1, INPUT_HOURS).alias("x"),
-            F.slice(targets, number + 1 + INPUT_HOURS, HORIZON).alias("y"),
+            _time_at(anchor).alias("time"),
+            F.slice("hours", first_target - shape.input_hours, shape.input_hours).alias("x"),
+            F.slice(targets, first_target, shape.horizon).alias("y"),
             complete.alias("complete"),
         )
 
     samples = bind(
         F.transform("hours", lambda hour: hour[0]),
-        lambda targets: F.transform(
-            completeness(), lambda complete, number: sample(number, complete, targets)
+        lambda targets: F.zip_with(
+            _anchors(shape),
+            completeness(shape),
+            lambda anchor, complete: sample(anchor, complete, targets),
         ),
     )
     return stretches.select("location", F.inline(samples))
 
 
-def completeness() -> Column:
+def per_sample(of_anchor: Callable[[Column], Column]) -> Column:
+    """An array with one entry per sample of a stretch, computed from its anchor time."""
+    return F.transform(_anchors(MODEL_SHAPE), lambda anchor: of_anchor(_time_at(anchor)))
+
+
+def completeness(shape: SampleShape = MODEL_SHAPE) -> Column:
     """An array that tells for each sample of a stretch whether its input is free of nulls."""
-    holes = F.transform("hours", lambda hour, at: F.when(has_missing(hour), at))
 
-    def is_complete(number: Column, positions: Column) -> Column:
-        return ~F.exists(positions, lambda at: (at - number).between(0, INPUT_HOURS - 1))
+    def is_complete(anchor: Column, holes: Column) -> Column:
+        return ~F.exists(holes, lambda hole: (anchor - hole).between(0, shape.input_hours - 1))
 
     return bind(
-        F.array_compact(holes),
-        lambda positions: F.transform(
-            _sample_numbers(), lambda number: is_complete(number, positions)
-        ),
+        F.array_compact(F.transform("hours", lambda hour, at: F.when(has_missing(hour), at))),
+        lambda holes: F.transform(_anchors(shape), lambda anchor: is_complete(anchor, holes)),
     )
 
 
@@ -122,14 +102,39 @@ def count_samples(stretches: DataFrame) -> tuple[int, int]:
     return tuple(samples.agg(F.count("*"), F.count_if(~F.col("complete"))).first())
 
 
-def anchors_in_run(hours: Column) -> Column:
+def anchors_in_run(hours: Column, shape: SampleShape = MODEL_SHAPE) -> Column:
     """How many samples an unbroken run of so many hours yields."""
-    return F.greatest(hours - _MARGIN, F.lit(0))
+    return F.greatest(hours - (shape.hours - 1), F.lit(0))
+
+
+def _split_at_gaps(series: Column, min_hours: int) -> Column:
+    """The parts of an ordered array of hours that are unbroken and long enough."""
+
+    def if_after_gap(hour: Column, position: Column) -> Column:
+        return F.when(hour["no"] > F.get(series, position - 1)["no"] + 1, position)
+
+    def stretch(first: Column, end: Column) -> Column:
+        return F.when(
+            end - first >= min_hours,
+            F.struct(
+                from_hour_no(series[first]["no"]).alias("start"),
+                F.slice(series, first + 1, end - first)["channels"].alias("hours"),
+            ),
+        )
+
+    stretches = bind(
+        F.array_compact(F.transform(series, if_after_gap)),
+        lambda cuts: F.zip_with(
+            F.array_prepend(cuts, 0), F.array_append(cuts, F.size(series)), stretch
+        ),
+    )
+    return F.array_compact(stretches)
 
 
-def _sample_numbers() -> Column:
-    return F.sequence(F.lit(0), F.size("hours") - SAMPLE_HOURS)
+def _anchors(shape: SampleShape) -> Column:
+    """The positions of a stretch's anchors among its hours, from 0."""
+    return F.sequence(F.lit(shape.input_hours - 1), F.size("hours") - (shape.horizon + 1))
 
 
-def _anchor_time(sample_number: Column) -> Column:
-    return add_hours(F.col("start"), sample_number + (INPUT_HOURS - 1))
+def _time_at(position: Column) -> Column:
+    return add_hours(F.col("start"), position)

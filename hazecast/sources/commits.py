@@ -1,6 +1,7 @@
 """A numbered log of small JSON entries, which makes a group of written files visible at once."""
 
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,9 +23,18 @@ class CommitLog:
         return f"data/{uuid.uuid4().hex}"
 
     def latest_number(self) -> int:
-        """The number of the newest entry; 0 if there is none."""
-        names = self._entries.names()
-        return int(names[-1].removesuffix(".json")) if names else 0
+        """The number of the newest entry; 0 if there is none.
+
+        Numbers have no gaps, so it is found by probing, without listing a long log.
+        """
+
+        def is_absent(number: int) -> bool:
+            return not self._entries.has(_file_name(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_absent)
 
     def read(self, number: int) -> Any:
         return self._entries.read_json(_file_name(number))

@@ -23,6 +23,7 @@ class SnapshotTable:
     folder: Folder
     schema: str
     part: Column
+    max_folders: int = 32
 
     @property
     def columns(self) -> list[str]:
@@ -46,10 +47,15 @@ class SnapshotTable:
     def extend(
         self, arrivals: DataFrame, new_rows: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Add ``new_rows(stored rows, arrivals)``, reading only the parts of the arrivals."""
+        """Add ``new_rows(stored rows, arrivals)``, reading only the parts of the arrivals.
+
+        A part that has gathered more than ``max_folders`` additions is rewritten as one.
+        """
         with self._updating(arrivals) as (parts, touched):
             written = self._write(new_rows(self._read_parts(parts, touched), arrivals))
             parts.update({part: parts.get(part, []) + written[part] for part in written})
+            if scattered := [part for part in written if len(parts[part]) > self.max_folders]:
+                parts.update(self._write(self._read_parts(parts, scattered)))
 
     def create(self, rows: DataFrame) -> None:
         """Write the first version of the table."""

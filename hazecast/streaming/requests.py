@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.config import DEFAULT_RULES, Rules
 from hazecast.models.network import Forecaster
+from hazecast.operators.requests import address_index
 from hazecast.plans.serve import FORECAST_COLUMNS, Feeds, answer
 from hazecast.sources.files import Folder
-from hazecast.streaming.job import StreamJob
+from hazecast.sources.tables import Tables
+from hazecast.streaming.job import PART_DAYS, StreamJob
 
 # How long the service waits for a feed.
 RESPONSE_LIMIT_SECONDS = 300
@@ -24,9 +27,17 @@ class ForecastRequests(StreamJob):
         request_id bigint, horizon int, status string, time timestamp_ntz, pm25 double,
         aqi int, label string, requested_at timestamp_ntz"""
 
-    def __init__(self, folder: Folder, feeds: Feeds, model: Forecaster, **sizes: int) -> None:
-        super().__init__(folder, feeds.rules, **sizes)
-        self._feeds = feeds
+    def __init__(
+        self,
+        folder: Folder,
+        tables: Tables,
+        model: Forecaster,
+        rules: Rules = DEFAULT_RULES,
+        part_days: int = PART_DAYS,
+    ) -> None:
+        super().__init__(folder, rules, part_days)
+        self._tables = tables
+        self._addresses = address_index(tables["gazetteer"])
         self._model = model
 
     def part(self) -> Column:
@@ -40,7 +51,10 @@ class ForecastRequests(StreamJob):
 
     def _answer_new(self, answered: DataFrame, arrivals: DataFrame) -> DataFrame:
         new = arrivals.join(answered.where("horizon <= 1"), "request_id", "left_anti")
-        looked_up = self._feeds.restricted_to(arrivals).look_up(new)
+        # The feeds are listed anew, to find the answers that have landed since the job began.
+        responses = self._tables["history_responses"], self._tables["weather_responses"]
+        feeds = Feeds(self._addresses, *responses, self.rules)
+        looked_up = feeds.restricted_to(arrivals).look_up(new)
         return answer(looked_up, self._model, "requested_at", rules=self.rules)
 
 

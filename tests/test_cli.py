@@ -53,6 +53,24 @@ def test_stream(small_data, folder, tmp_path):
     assert StationRuns(folder / "runs").result().toPandas().hours.sum() == hours
 
 
+def test_answer(spark, small_data, tmp_path):
+    (tmp_path / "forecast_requests").mkdir()
+    shutil.copy(small_data / "forecast_requests.parquet", tmp_path / "forecast_requests")
+    run(f"answer --data {small_data} --landing {tmp_path} --output {tmp_path}/out --model linear")
+    answers = spark.read.parquet(f"{tmp_path}/out/table/data/*").where("horizon <= 1")
+    assert answers.count() == len(stated_result("distinct_requests", small_data))
+
+
+def test_retrain(small_data, tmp_path, capsys):
+    (tmp_path / "readings").mkdir()
+    shutil.copy(small_data / "readings.parquet", tmp_path / "readings")
+    run(
+        f"retrain --data {small_data} --landing {tmp_path} --output {tmp_path}/out"
+        " --run-at 2025-01-31T20:00-08:00"
+    )
+    assert "forecaster-2025-02-01-04-00-00" in capsys.readouterr().out
+
+
 def test_query(small_data, tmp_path, capsys):
     run(f"query weather_payload_audit --data {small_data} --save-to {tmp_path}")
     assert "missing_values" in capsys.readouterr().out

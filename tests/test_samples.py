@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hazecast.layout import CHANNELS
+from hazecast.layout import CHANNELS, SampleShape
 from hazecast.models.scoring import score_samples
 from hazecast.operators import splits
 from hazecast.operators.correlation import lead_correlations
@@ -79,6 +79,16 @@ def test_every_unbroken_window_is_one_sample(spark, ragged_series, block_hours):
     assert count_samples(stretches) == (len(expected), sum(not row[-1] for row in expected))
 
 
+def test_samples_can_be_cut_to_another_shape(spark):
+    series = {number: channels(float(number)) for number in (0, 1, 2, 3, 4, 5, 7, 8, 9, 10)}
+    shape = SampleShape(input_hours=2, horizon=3)
+    stretches = cut_stretches(feature_rows(spark, {"a": series}), ["value", "rain"], shape, 2)
+    assert rows_of(expand_samples(stretches, shape), "time", "x", "y") == [
+        (hour(1), [[0, 1], [1, 1]], [2, 3, 4]),
+        (hour(2), [[1, 1], [2, 1]], [3, 4, 5]),
+    ]
+
+
 def test_tasks_see_the_same_samples_as_the_table(spark, ragged_series):
     stretches = cut_stretches(feature_rows(spark, ragged_series))
     scored = score_samples(stretches, predicted=lambda x: x[:, :, 0])

@@ -1,11 +1,13 @@
 """Scratch tables, control files and tables that are updated in place."""
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from hazecast.session import apply_defaults
+from hazecast.sources.commits import CommitLog
 from hazecast.sources.snapshots import SnapshotTable
 from hazecast.sources.storage import materialize, shared_folder
 from tests.comparing import rows_of, settings
@@ -39,6 +41,20 @@ def test_extending_rewrites_nothing(spark, numbers):
     assert before < set(numbers.read().inputFiles())
 
 
+def test_a_part_with_many_additions_is_rewritten_as_one(spark, numbers):
+    for number in (1, 2):
+        replace(numbers, max_folders=2).extend(spark.range(number, number + 1), lambda _, new: new)
+    assert ids(numbers) == [0, 1, 2, 5, 10, 15, 20, 25]
+    assert len(numbers.read().inputFiles()) == 3
+
+
+def test_the_newest_entry_is_found_in_a_log_of_any_length(folder):
+    log = CommitLog(folder)
+    for length in range(20):
+        assert log.latest_number() == length
+        log.commit({}, after=length)
+
+
 def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, numbers):
     with pytest.raises(Exception, match="stopped"):
         numbers.merge(spark.range(30), lambda _, new: new.where(F.raise_error("stopped").isNull()))
