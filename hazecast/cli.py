@@ -23,7 +23,7 @@ from hazecast.sources.staging import read_staged
 from hazecast.sources.storage import store_table
 from hazecast.sources.tables import Tables
 from hazecast.streaming.deliveries import ArchiveIngest, WeatherUpsert
-from hazecast.streaming.job import PART_DAYS, StreamJob, read_landed
+from hazecast.streaming.job import StreamJob, read_landed
 from hazecast.streaming.readings import HourlyUpsert, StationRuns, StationState
 from hazecast.streaming.requests import ForecastRequests, ResponseMatching
 from hazecast.streaming.retrain import Retraining
@@ -58,7 +58,7 @@ _OPTIONS = {
     "--batch-size": {"type": int, "default": train.TrainingSettings.batch_size},
     "--interval": {"help": "poll this often, such as '1 minute'; by default stop when caught up"},
     "--files-per-batch": {"type": int, "help": "take in at most this many files per batch"},
-    "--part-days": {"type": int, "default": PART_DAYS, "help": "days per part of the table"},
+    "--part-days": {"type": int, "help": "days per part of the table; fixed by the first run"},
 }
 
 _Handler = Callable[[SparkSession, argparse.Namespace], None]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hazecast.layout import CHANNELS, HORIZON, INPUT_HOURS
 from hazecast.models.scaler import IncompatibleModelError
 from hazecast.operators.sequences import expand_samples
-from hazecast.session import concurrently
+from hazecast.session import cached, concurrently
 from hazecast.sources.files import Folder
 
 
@@ -93,21 +93,25 @@ def fit_boosted(
 ) -> BoostedForecaster:
     """Fit under squared loss on every row of `tree_inputs`. The ensembles grow side by side."""
     targets = [f"y[{position}]" for position in range(HORIZON)]
-
-    def fit(number: int, wave: np.ndarray) -> GBTRegressionModel:
-        regressor = GBTRegressor(
+    sizes = (
+        f"{_weighted_sum(targets, wave)} AS size_{number}"
+        for number, wave in enumerate(cosine_waves(waves))
+    )
+
+    def fit(rows: DataFrame, number: int) -> GBTRegressionModel:
+        return GBTRegressor(
+            labelCol=f"size_{number}",
             predictionCol=f"wave_{number}",
             lossType="squared",
             maxIter=trees,
             maxDepth=depth,
             stepSize=step_size,
             seed=seed,
-        )
-        label = f"{_weighted_sum(targets, wave)} AS label"
-        return regressor.fit(_with_features(inputs).selectExpr("features", label))
+        ).fit(rows)
 
-    fits = (partial(fit, *numbered) for numbered in enumerate(cosine_waves(waves)))
-    return BoostedForecaster(concurrently(inputs.sparkSession, *fits))
+    with cached(_with_features(inputs).selectExpr("features", *sizes)) as labelled:
+        fits = (partial(fit, labelled, number) for number in range(waves))
+        return BoostedForecaster(concurrently(inputs.sparkSession, *fits))
 
 
 def _with_features(inputs: DataFrame) -> DataFrame:

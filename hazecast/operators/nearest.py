@@ -5,6 +5,7 @@ sides get denser. Here space is cut into cubes, and those into smaller ones unti
 more than a few targets. A point descends through the levels by equi-joins and keeps only the
 cubes that could hold something nearer than the best target it has seen, as in Fukunaga and
 Narendra's branch-and-bound search (1975). Its work grows with the logarithm of the density.
+Each join is between two plain shuffles, so adaptive execution can split a cube with many points.
 """
 
 from itertools import pairwise

@@ -26,12 +26,20 @@ HOUR_COLUMNS = (
 
 def weather_hours(payloads: DataFrame) -> DataFrame:
     """One row per grid cell and hour. Where payloads overlap, the latest supplies the row."""
-    entries = payload.weather_entries(
-        payload.parse_payloads(payloads, ["payload_id", "fetched_at"])
-    )
-    return first_per_group(entries, WEATHER_KEY, payload.entry_precedence()).select(
-        *WEATHER_COLUMNS
-    )
+    entries = contending_entries(payload.parse_payloads(payloads, ["payload_id", "fetched_at"]))
+    latest = first_per_group(entries, WEATHER_KEY, payload.entry_precedence())
+    return latest.select(*WEATHER_COLUMNS)
+
+
+def contending_entries(parsed: DataFrame) -> DataFrame:
+    """The entries of parsed payloads, without most of those that a later fetch supersedes.
+
+    The more stations there are, the more often a cell's days are fetched. Days that list the
+    same times are therefore settled whole, and only the winners are taken apart into hours.
+    """
+    days = payload.split_into_days(parsed)
+    latest = first_per_group(days, [*CELL, "hourly.time"], payload.entry_precedence())
+    return payload.weather_entries(latest)
 
 
 def cell_index(weather: DataFrame, rules: Rules = DEFAULT_RULES) -> NearestIndex:

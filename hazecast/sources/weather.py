@@ -14,6 +14,10 @@ CELL = ("w_lat", "w_lon")
 WEATHER_KEY = (*CELL, "time")
 WEATHER_COLUMNS = (*WEATHER_KEY, "w_elevation", *WEATHER_VARIABLES)
 
+_ARRAYS = ("time", *WEATHER_VARIABLES)
+_PER_PAYLOAD = ("payload_id", "fetched_at", *CELL, "w_elevation")
+_ENTRIES_PER_DAY = 24
+
 # Elevation is read as a variant because a wrong type there does not spoil the payload.
 _BODY_FIELDS = f"""
     latitude double, longitude double, elevation variant,
@@ -40,7 +44,7 @@ def parse_payloads(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
         """complete AND fits AND document.hourly.time IS NOT NULL
            AND document.latitude IS NOT NULL AND document.longitude IS NOT NULL"""
     )
-    lengths = [F.array_size(hourly[name]) for name in ("time", *WEATHER_VARIABLES)]
+    lengths = [F.array_size(hourly[name]) for name in _ARRAYS]
     status = (
         F.when(~F.col("answered"), "refused")
         .when(~well_formed, "malformed")
@@ -81,16 +85,27 @@ def audit_payloads(payloads: DataFrame) -> DataFrame:
 
 def zip_entries(hourly: Column) -> Column:
     """The parallel arrays as one array of entries. An absent variable is null in each."""
-    return zip_padded({name: hourly[name] for name in ("time", *WEATHER_VARIABLES)})
+    return zip_padded({name: hourly[name] for name in _ARRAYS})
+
+
+def split_into_days(parsed: DataFrame) -> DataFrame:
+    """One row per 24 entries of each ok payload. ``entry_no`` is the position of the first."""
+    entries, first = F.array_size("hourly.time"), F.col("entry_no")
+    firsts = F.when(entries > 0, F.sequence(F.lit(0), entries - 1, F.lit(_ENTRIES_PER_DAY)))
+    arrays = (
+        F.slice(f"hourly.{name}", first + 1, _ENTRIES_PER_DAY).alias(name) for name in _ARRAYS
+    )
+    return parsed.withColumn("entry_no", F.explode(firsts)).select(
+        *_PER_PAYLOAD, first, F.struct(*arrays).alias("hourly")
+    )
 
 
-def weather_entries(parsed: DataFrame) -> DataFrame:
-    """One row per entry with a readable time, with what `entry_precedence` needs."""
-    entries = F.posexplode(zip_entries(F.col("hourly"))).alias("entry_no", "entry")
-    per_payload = ["payload_id", "fetched_at", *CELL, "w_elevation"]
+def weather_entries(days: DataFrame) -> DataFrame:
+    """One row per entry of `split_into_days` that has a readable time."""
+    entries = F.posexplode(zip_entries(F.col("hourly"))).alias("position", "entry")
     return (
-        parsed.select(*per_payload, entries)
-        .select(*per_payload, "entry_no", "entry.*")
+        days.select("*", entries)
+        .select(*_PER_PAYLOAD, (F.col("entry_no") + F.col("position")).alias("entry_no"), "entry.*")
         .withColumn("time", parse_weather_time(F.col("time")))
         .where(F.col("time").isNotNull())
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.clock import month_no
 from hazecast.layout import WEATHER_VARIABLES
+from hazecast.operators.weather import contending_entries
 from hazecast.session import cached
 from hazecast.sources import archive, weather
 from hazecast.streaming.job import StreamJob
@@ -58,7 +59,7 @@ class WeatherUpsert(StreamJob):
         parsed = weather.parse_payloads(batch, batch.columns)
         with cached(parsed.withColumn("body", F.when(rejected, F.col("body")))) as payloads:
             self._quarantine(payloads.where(rejected).select(*batch.columns, "status"), batch_id)
-            entries = weather.weather_entries(payloads)
+            entries = contending_entries(payloads)
             self._upsert(entries, weather.WEATHER_KEY, weather.entry_precedence())
 
     def result(self) -> DataFrame:

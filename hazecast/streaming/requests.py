@@ -9,11 +9,14 @@ from hazecast.operators.requests import address_index
 from hazecast.plans.serve import FORECAST_COLUMNS, Feeds, answer
 from hazecast.sources.files import Folder
 from hazecast.sources.tables import Tables
-from hazecast.streaming.job import PART_DAYS, StreamJob
+from hazecast.streaming.job import StreamJob
 
 # How long the service waits for a feed.
 RESPONSE_LIMIT_SECONDS = 300
 
+# Requests are far fewer than readings, so a part of their tables covers more days.
+_REQUEST_PART_DAYS = 28
+
 
 class ForecastRequests(StreamJob):
     """Answers each request exactly once, with a model that is loaded once.
@@ -26,6 +29,7 @@ class ForecastRequests(StreamJob):
     schema = """
         request_id bigint, horizon int, status string, time timestamp_ntz, pm25 double,
         aqi int, label string, requested_at timestamp_ntz"""
+    default_part_days = _REQUEST_PART_DAYS
 
     def __init__(
         self,
@@ -33,7 +37,7 @@ class ForecastRequests(StreamJob):
         tables: Tables,
         model: Forecaster,
         rules: Rules = DEFAULT_RULES,
-        part_days: int = PART_DAYS,
+        part_days: int | None = None,
     ) -> None:
         super().__init__(folder, rules, part_days)
         self._tables = tables
@@ -70,6 +74,7 @@ class ResponseMatching(StreamJob):
     schema = """
         period bigint, request_id bigint, requested_at timestamp_ntz,
         history_at timestamp_ntz, weather_at timestamp_ntz"""
+    default_part_days = _REQUEST_PART_DAYS
 
     _KEY = ("period", "request_id")
     _ANSWERS = ("history_at", "weather_at")

@@ -1,5 +1,6 @@
 """Weather payloads and the join of readings to them. The damaged bodies are made up."""
 
+import random
 from dataclasses import replace
 
 import pytest
@@ -72,6 +73,20 @@ def test_the_latest_fetch_supplies_the_whole_row(spark):
     ]
 
 
+def test_payloads_may_overlap_by_whole_days_or_by_any_other_amount(spark):
+    rng = random.Random(2)
+    payloads, expected = [], {}
+    for number in range(40):
+        first = rng.choice([0, 24, 48, rng.randrange(60)])
+        times = [hour(first + step) for step in range(rng.choice([0, 5, 24, 48, 55]))]
+        times *= rng.choice([1, 2])
+        rain = [1000 * number + position for position in range(len(times))]
+        payloads.append({"body": weather_body(times, rain=rain)})
+        expected.update(reversed(list(zip(times, rain))))
+    weather = weather_hours(table(spark, "weather_archive", payloads))
+    assert rows_of(weather, "time", "rain") == sorted(expected.items())
+
+
 def test_history_is_counted_before_hours_without_weather_are_dropped(spark):
     # On a sphere the first station would be 3.0035 miles from the cell, and so be dropped.
     stations = {"near": (37.54347, 4), "far": (37.5436, 4), "brief": (37.5, 3), "remote": (38.0, 4)}
