@@ -7,14 +7,32 @@ can be compared between runs.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.llm.crawl import archive_pages, load_pages
+from hazecast.llm.decontamination import measure_contamination
+from hazecast.llm.embeddings import near_duplicate_vectors
 from hazecast.llm.frames import read_table
+from hazecast.llm.jaccard import near_duplicate_classes
 from hazecast.llm.packing import pack_documents
+from hazecast.llm.pii import personal_spans, starter_tagger
+from hazecast.llm.pii_patterns import PATTERN_KINDS
 from hazecast.llm.substrings import remove_repeated_passages
 from hazecast.llm.suffixes import remove_repeated_bytes
 from hazecast.llm.tokenizing import tokenizer_file
+from hazecast.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity, toxicity_score
+from hazecast.llm.urls import ALLOW, BLOCK, judge_urls
+from hazecast.session import small_frame
+from hazecast.sources.storage import scratch_folder
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+# The crawl's rules as verdict, host and path.
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
 
 
 def packed_pieces(
@@ -34,6 +52,82 @@ def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC files, and describe each page's record and payload as read back."""
+    archive = scratch_folder(spark, "warc").path
+    archive_pages(read_table(spark, data_dir, "pages"), archive)
+    payload = F.struct(
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+    )
+    pages = load_pages(spark, archive, payload)
+    return pages.select("page_id", "content.*", "record_type", "refers_to")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is benchmark text, and from which items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return measure_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by `URL_RULES` or through an alias."""
+    rules = small_frame(spark, URL_RULES, "verdict string, host string, path string")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a five-word Jaccard similarity of 0.8."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's component and number of links, at a cosine of 0.93 within its label."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts of the fixed forms."""
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", personal_spans(docs, starter_tagger()).alias("found"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    score = toxicity_score(docs, corpus_toxicity_model(spark, data_dir))
+    scored = docs.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the corpus's labels. A third of them is held out, so that it can be measured."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word passages of earlier ones, and what remains."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
@@ -57,6 +151,10 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
 def _covered(spans: str) -> Column:
     """The total length of disjoint spans."""
     zero = F.lit(0).cast("long")

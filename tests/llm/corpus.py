@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,3 +56,14 @@ def odd_rows() -> list[Row]:
 def unordered(rows: Iterable[tuple]) -> list[tuple]:
     """Rows in a fixed order, whatever nulls they hold."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def classes_of(ids: list[int | None], is_linked: np.ndarray) -> list[tuple]:
+    """From a matrix of links: each row's id, the smallest id that it reaches, and its links."""
+    is_linked = is_linked & ~np.eye(len(ids), dtype=bool)
+    reaches = is_linked | np.eye(len(ids), dtype=bool)
+    for _ in range(len(ids).bit_length()):
+        reaches = reaches.astype(np.float32) @ reaches.astype(np.float32) > 0
+    reached = ({ids[other] for other in np.flatnonzero(row)} - {None} for row in reaches)
+    smallest = [min(others, default=None) for others in reached]
+    return list(zip(ids, smallest, is_linked.sum(axis=1).tolist()))
