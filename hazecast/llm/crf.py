@@ -13,7 +13,6 @@ import numpy as np
 from hazecast.models.adam import Adam
 
 _SWEEPS = 6
-_DAMPING = 0.25
 # Smaller weights would be subnormal numbers, which are slow and change nothing.
 _LEAST_LOG = -40
 
@@ -51,8 +50,7 @@ class Beliefs:
             for kind, factor in enumerate(self._factors):
                 first, second = self._cavities(kind)
                 for end, sent in enumerate((factor @ second, factor.T @ first)):
-                    message = (1 - _DAMPING) * np.log(sent) + _DAMPING * self._messages[kind][end]
-                    self._messages[kind][end] = message
+                    self._messages[kind][end] = message = np.log(sent)
                     for row, part in zip(logs, message):
                         np.add.at(row, self._edges[kind][end], part)
             self._logs = logs
@@ -80,8 +78,8 @@ def fit_potentials(
     truth: np.ndarray,
     features: int,
     steps: int = 60,
-    learning_rate: float = 0.15,
-    penalty: float = 0.1,
+    learning_rate: float = 0.3,
+    penalty: float = 0.03,
 ) -> Potentials:
     """Maximize the penalized likelihood of one-hot ``truth``, with beliefs for the marginals.
 

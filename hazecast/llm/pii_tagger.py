@@ -2,9 +2,9 @@
 
 A token can be personal data if it has a capital or a digit, or is the value of an assignment. All
 other tokens are fixed as ordinary and enter only as context, so a graph has few nodes. Chain edges
-join neighbouring tokens. Skip edges join a token to its previous and to its first mention anywhere
-in the document, ignoring case and a final "s". That carries a label across a document in two steps,
-with a number of edges in proportion to its length.
+join neighbouring tokens. Skip edges join a token to its previous mention anywhere in the document,
+ignoring case and a final "s", and every few mentions also to the first. That carries a label across
+a document in a few steps, with a number of edges in proportion to its length.
 """
 
 from collections.abc import Sequence
@@ -24,7 +24,8 @@ LEARNED_KINDS = ("name", "address", "secret")
 _FOREIGN_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
 _LENGTH_CLASSES = (2, 3, 6, 16)
 _CAPITAL, _SEVERAL_CAPITALS, _SOME_DIGITS, _ALL_DIGITS, _LENGTH = (1 << bit for bit in range(5))
-_LEAST_TEXTS_PER_FEATURE = 3
+_LEAST_TEXTS_PER_FEATURE = 8
+_MENTIONS_PER_SHORTCUT = 4
 
 
 class Tokens:
@@ -54,12 +55,18 @@ class Tokens:
         lead = self._texts.hash_ranges(np.maximum(ends, self._texts.starts[self.rows]), self.starts)
         trail = self._texts.hash_ranges(self.ends, np.minimum(starts, self._texts.ends[self.rows]))
         case = shape % _LENGTH
+        # A word such as "Dear" at or before the start of a chain speaks for all of its tokens.
+        run_starts = np.arange(len(word))
+        run_starts[self._chained + 1] = 0
+        run_starts = np.maximum.accumulate(run_starts)
         templates = [
             word,
             shape,
             hash_pairs(before, case),
             hash_pairs(before, lead),
             hash_pairs(earlier, before),
+            hash_pairs(before[run_starts], case),
+            word[run_starts] * (run_starts < np.arange(len(word))),
             hash_pairs(after, case),
             hash_pairs(lead, case),
             hash_pairs(trail, case),
@@ -79,7 +86,7 @@ class Tokens:
         is_first = changes(stems[nodes], self.rows[nodes])
         firsts = np.flatnonzero(is_first)[np.cumsum(is_first) - 1]
         later = np.flatnonzero(~is_first)
-        distant = later[firsts[later] < later - 1]
+        distant = later[(later - firsts[later]) % _MENTIONS_PER_SHORTCUT == 0]
         skips = np.stack([np.append(later - 1, firsts[distant]), np.append(later, distant)])
         return [np.stack([self._chained, self._chained + 1]), nodes[skips]]
 
