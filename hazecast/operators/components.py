@@ -1,11 +1,13 @@
 """Connected components, and the groups of station ids that they reveal."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hazecast.operators.cleaning import POSITION
 from hazecast.operators.joins import join_lookup
-from hazecast.sources.storage import materialize
+from hazecast.sources.storage import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,12 +23,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     )
     edges = materialize(edges.where("high != low").distinct(), "edges")
-    while True:
+    for step in cycle([_large_star, _small_star]):
         lowest, is_settled = _lowest_neighbours(edges)
         if is_settled:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
-        edges = materialize(_large_star(edges, lowest), "edges")
-        edges = materialize(_small_star(edges, _lowest_neighbours(edges)[0]), "edges")
+            break
+        superseded, edges = edges, materialize(step(edges, lowest), "edges")
+        release(superseded, lowest)
+    release(lowest)
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
 def _lowest_neighbours(edges: DataFrame) -> tuple[DataFrame, bool]:

@@ -1,13 +1,20 @@
 """Folders and small control files on whatever file system the session is set up for."""
 
 import json
+import os
 import uuid
 from dataclasses import dataclass
 from typing import Any
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def open_store(path: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system for a local path or a URI, and the path within it. Works in tasks."""
+    return FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
+
+
 @dataclass(frozen=True)
 class Folder:
     """A location in local, HDFS or object storage. ``folder / name`` descends into it."""
@@ -18,6 +25,12 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme, so that it means the same on every machine."""
+        file_system, path = self._locate()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         file_system, path = self._locate()
         return file_system.exists(path)
@@ -45,6 +58,10 @@ class Folder:
         file_system.deleteOnExit(path)
         return child
 
+    def remove(self) -> None:
+        file_system, path = self._locate()
+        file_system.delete(path, True)
+
     def publish_json(self, name: str, content: Any) -> None:
         """Create a file that appears whole or not at all. An existing one is never replaced."""
         file_system, target = (self / name)._locate()

@@ -3,14 +3,18 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.sources.files import Folder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# No other job waits for a scratch table, so it needs no marker file.
+_SCRATCH_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _scratch_roots: dict[tuple[str, str], str] = {}
+_scratch_tables: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def store_table(
@@ -38,7 +42,16 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     Unlike a cache, the table outlives any executor. It also gives the optimizer a true size
     to check before it broadcasts, and a plain scan on which it can split a skewed join.
     """
-    return store_table(rows, _scratch_root(rows.sparkSession), _unique(name))
+    root, name = _scratch_root(rows.sparkSession), _unique(name)
+    table = store_table(rows, root, name, **_SCRATCH_OPTIONS)
+    _scratch_tables[table] = root / name
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        _scratch_tables.pop(table).remove()
 
 
 def scratch_folder(spark: SparkSession, name: str) -> Folder:
