@@ -11,6 +11,8 @@ from hazecast.session import cached
 from hazecast.sources.commits import CommitLog
 from hazecast.sources.files import Folder
 
+Compaction = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class SnapshotTable:
@@ -52,10 +54,18 @@ class SnapshotTable:
         A part that has gathered more than ``max_folders`` additions is rewritten as one.
         """
         with self._updating(arrivals) as (parts, touched):
-            written = self._write(new_rows(self._read_parts(parts, touched), arrivals))
-            parts.update({part: parts.get(part, []) + written[part] for part in written})
-            if scattered := [part for part in written if len(parts[part]) > self.max_folders]:
-                parts.update(self._write(self._read_parts(parts, scattered)))
+            added = new_rows(self._read_parts(parts, touched), arrivals)
+            self._add(parts, added, compact=lambda rows: rows)
+
+    def append(self, rows: DataFrame, compact: Compaction) -> None:
+        """Add rows without reading any. Readers settle between older and newer rows.
+
+        A part that has gathered more than ``max_folders`` additions becomes ``compact(its rows)``.
+        """
+        version = self._log.latest_number()
+        parts = self._parts(version)
+        self._add(parts, rows, compact)
+        self._log.commit(parts, after=version)
 
     def create(self, rows: DataFrame) -> None:
         """Write the first version of the table."""
@@ -85,6 +95,12 @@ class SnapshotTable:
             yield parts, [str(part) for (part,) in rows.select(self.part).distinct().collect()]
         self._log.commit(parts, after=version)
 
+    def _add(self, parts: dict[str, list[str]], rows: DataFrame, compact: Compaction) -> None:
+        written = self._write(rows)
+        parts.update({part: parts.get(part, []) + written[part] for part in written})
+        if scattered := [part for part in written if len(parts[part]) > self.max_folders]:
+            parts.update(self._write(compact(self._read_parts(parts, scattered))))
+
     def _read_parts(self, parts: dict[str, list[str]], wanted: Iterable[str]) -> DataFrame:
         paths = [(self.folder / path).path for part in wanted for path in parts.get(part, [])]
         return self.folder.spark.read.schema(self.schema).parquet(*paths)

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.aqi import aqi_columns
-from hazecast.functions.clock import hours_between, reading_instant
+from hazecast.functions.clock import add_hours, hours_between, reading_instant
 from hazecast.operators import cleaning
+from hazecast.operators.ranking import first_per_group
 from hazecast.operators.sequences import anchors_in_run
 from hazecast.operators.series import find_runs, merge_runs
 from hazecast.streaming.job import StreamJob
@@ -35,7 +36,7 @@ class StationState(StreamJob):
     """Keeps each name's mean position and its latest reading with the AQI.
 
     Spark's state store holds the running sums, one fixed-size entry per name. The names that
-    a batch changed are published to the table.
+    a batch changed are appended to the table, and readers take the newest row of each.
     """
 
     inputs = ("readings",)
@@ -67,30 +68,45 @@ class StationState(StreamJob):
             "latest.value",
             *aqi_columns(F.col("latest.value")),
         )
-        # A name's count only ever grows, so it tells the newer state from the older.
-        self._upsert(changed, ["location"], [F.desc("readings")])
+        self.table.append(changed.select(*self.table.columns), self._newest)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self._newest(self.table.read())
+
+    @staticmethod
+    def _newest(states: DataFrame) -> DataFrame:
+        """A name's count only ever grows, so it tells the newer state from the older."""
+        return first_per_group(states, ["location"], [F.desc("readings")])
 
 
 class StationRuns(StreamJob):
     """Keeps each name's unbroken runs of hours. A late reading joins the runs around it.
 
-    The runs are the only state: a batch's own runs are merged with the stored ones.
+    The runs are the only state. They are stored cut at the edges of periods and joined on reading,
+    so a batch touches only the periods of its own hours, however long a run has become.
     """
 
     inputs = ("readings",)
     schema = "location string, run_start timestamp_ntz, run_end timestamp_ntz"
 
     def part(self) -> Column:
-        return self._name_bucket()
+        return self._period(F.col("run_start"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         timed = cleaning.with_nearest_hour(cleaning.named_readings(batch, self.rules), self.rules)
-        runs = find_runs(timed.select("location", "time").distinct()).drop("hours")
-        self.table.merge(runs, lambda stored, new: merge_runs(stored.unionByName(new)))
+        runs = self._cut(find_runs(timed.select("location", "time").distinct()))
+        self.table.merge(runs, lambda stored, new: self._cut(merge_runs(stored.unionByName(new))))
 
     def result(self) -> DataFrame:
         hours = hours_between(F.col("run_start"), F.col("run_end")) + 1
-        return self.table.read().withColumns({"hours": hours, "anchors": anchors_in_run(hours)})
+        runs = merge_runs(self.table.read())
+        return runs.withColumns({"hours": hours, "anchors": anchors_in_run(hours)})
+
+    def _cut(self, runs: DataFrame) -> DataFrame:
+        start, end, period = F.col("run_start"), F.col("run_end"), F.col("period")
+        periods = F.explode(F.sequence(self._period(start), self._period(end)))
+        return runs.withColumn("period", periods).select(
+            "location",
+            F.greatest(start, self._period_start(period)).alias("run_start"),
+            F.least(end, add_hours(self._period_start(period + 1), -1)).alias("run_end"),
+        )

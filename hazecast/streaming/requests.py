@@ -41,7 +41,7 @@ class ForecastRequests(StreamJob):
     ) -> None:
         super().__init__(folder, rules, part_days)
         self._tables = tables
-        self._addresses = address_index(tables["gazetteer"])
+        self._addresses = address_index(tables.checked("gazetteer"))
         self._model = model
 
     def part(self) -> Column:
@@ -68,6 +68,7 @@ class ResponseMatching(StreamJob):
     A stream-stream join would need a watermark, and would then drop late requests and hold
     back the last ones. Here a response that is ahead of its request waits in the table, as
     a row without ``requested_at``, in the part where a request that it is in time for belongs.
+    A batch only appends its own rows. They are matched on reading and when a part is compacted.
     """
 
     inputs = ("forecast_requests", "history_responses", "weather_responses")
@@ -97,11 +98,11 @@ class ResponseMatching(StreamJob):
         return events
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch, lambda stored, new: self._match(stored.unionByName(new.distinct())))
+        self.table.append(batch.distinct(), self._match)
 
     def result(self) -> DataFrame:
         answered = F.col("history_at").isNotNull() & F.col("weather_at").isNotNull()
-        requests = self.table.read().where("requested_at IS NOT NULL")
+        requests = self._match(self.table.read()).where("requested_at IS NOT NULL")
         return requests.select("request_id", *self._ANSWERS, answered.alias("answered"))
 
     def _match(self, events: DataFrame) -> DataFrame:

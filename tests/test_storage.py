@@ -4,12 +4,14 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.session import apply_defaults
 from hazecast.sources.commits import CommitLog
+from hazecast.sources.files import Folder
 from hazecast.sources.snapshots import SnapshotTable
-from hazecast.sources.storage import materialize, shared_folder
+from hazecast.sources.storage import materialize, release, shared_folder, store_table
 from tests.comparing import rows_of, settings
 
 
@@ -33,6 +35,23 @@ def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, numbers):
     assert [path[-6:] for path in numbers.unused_folders()] == ["part=0", "part=1"]
 
 
+def test_appended_rows_are_compacted_only_in_a_scattered_part(spark, numbers):
+    table = replace(numbers, max_folders=2)
+    table.append(spark.range(0, 20, 10), DataFrame.distinct)
+    assert ids(table) == [0, 0, 5, 10, 10, 15, 20, 25]
+    table.append(spark.range(1), DataFrame.distinct)
+    assert ids(table) == [0, 5, 10, 10, 15, 20, 25]
+
+
+def test_only_scratch_tables_can_be_released(spark, folder):
+    scratch, kept = materialize(spark.range(3), "scratch"), store_table(spark.range(3), folder, "a")
+    [file, *_] = scratch.inputFiles()
+    release(scratch)
+    assert not Folder(spark, file).exists()
+    with pytest.raises(KeyError):
+        release(kept)
+
+
 def test_extending_rewrites_nothing(spark, numbers):
     before = set(numbers.read().inputFiles())
     for _ in range(2):
