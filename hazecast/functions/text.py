@@ -1,5 +1,7 @@
 """Normalizing station names and addresses, and reading JSON strictly."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,17 +51,20 @@ def parse_document(text: Column, fields: str) -> Column:
     field had its declared type. One that had not is null.
 
     ``from_json`` stops after the first value and never sees what follows it. Wrapping the
-    text in an envelope that has a last member of its own makes it read on.
+    text in an array with a last item of its own makes it read on. The array and that item get a
+    random name, so no text can close the array and forge them.
     """
+    name = f"end_{uuid.uuid4().hex}"
 
     def unwrap(envelope: Column) -> Column:
-        complete = envelope["closed"] & (F.array_size(envelope["values"]) == 1)
+        values = envelope[name]
+        complete = F.get(values, 1)[name] & (F.array_size(values) == 2)
         return F.struct(
-            F.get(envelope["values"], 0).alias("document"),
+            F.get(values, 0).dropFields(name).alias("document"),
             complete.eqNullSafe(True).alias("complete"),
             envelope["misfit"].isNull().alias("fits"),
         )
 
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    schema = f"values array<struct<{fields}>>, closed boolean, misfit string"
+    wrapped = F.concat(F.lit(f'{{"{name}":['), text, F.lit(f',{{"{name}":true}}]}}'))
+    schema = f"{name} array<struct<{fields}, {name} boolean>>, misfit string"
     return bind(parse_json(wrapped, schema, columnNameOfCorruptRecord="misfit"), unwrap)

@@ -26,6 +26,9 @@ def test_each_payload_gets_the_first_status_that_applies(spark, tmp_path):
         sound + "}",
         sound + " trailing",
         sound + ',"extra":1',
+        sound + '],"x":[1',
+        sound + ",{}]}",
+        f'{sound}],"values":[{sound}',
         sound + sound,
         f"{sound},{sound}",
         f"[{sound}]",
