@@ -162,3 +162,13 @@ def sample_set(data_dir: Path) -> SampleSet:
     x, y = tensor(samples["x"], 24, 24), tensor(samples["y"], 24)
     zx, zy = (x - mean) / scale, (y - mean[0]) / scale[0]
     return SampleSet(keys, x, y, zx, zy, scale[0], len(every) - len(samples))
+
+
+def standardized_samples(data_dir: Path) -> pa.Table:
+    """A data set's samples, scaled by its own scaler."""
+    raw = stated_result("training_sequences", data_dir)
+    scaler = stated_result("fit_scaler", data_dir).sort_by("channel_no")
+    mean, scale = scaler["mean"].to_numpy(), scaler["scale"].to_numpy()
+    x, y = (tensor(raw["x"], 24, 24) - mean) / scale, (tensor(raw["y"], 24) - mean[0]) / scale[0]
+    expected = raw.set_column(2, "x", pa.array(x.tolist(), from_pandas=True))
+    return expected.set_column(3, "y", pa.array(y.tolist()))
