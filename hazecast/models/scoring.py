@@ -54,16 +54,19 @@ def score_inputs(inputs: DataFrame, model: Predict) -> DataFrame:
     return inputs.mapInArrow(score, schema)
 
 
-def score_samples(stretches: DataFrame, **models: Predict) -> DataFrame:
+def score_samples(
+    stretches: DataFrame, actuals: Sequence[str] = ("y",), **models: Predict
+) -> DataFrame:
     """One row per sample, with one column of predictions per model, named after its keyword.
 
-    A row also has its stretch's other columns, ``time``, ``complete``, ``y`` and ``yesterday``.
+    A row also has its stretch's other columns, ``time``, ``complete`` and the chosen ``actuals``
+    among ``y`` and ``yesterday``. Spark cannot prune those, so choose only what is needed.
     """
 
     def predict(_: pa.RecordBatch, samples: Samples) -> list[np.ndarray]:
         return [_predict(model, samples) for model in models.values()]
 
-    return _map_samples(stretches, list(models), predict)
+    return _map_samples(stretches, actuals, list(models), predict)
 
 
 def score_by_group(stretches: DataFrame, group: str, models: Mapping[int, Predict]) -> DataFrame:
@@ -76,23 +79,25 @@ def score_by_group(stretches: DataFrame, group: str, models: Mapping[int, Predic
             predicted[members] = _predict(model, samples[members])
         return [predicted]
 
-    return _map_samples(stretches, ["predicted"], predict)
+    return _map_samples(stretches, ["y"], ["predicted"], predict)
 
 
 def _map_samples(
     stretches: DataFrame,
+    actuals: Sequence[str],
     names: Sequence[str],
     predict: Callable[[pa.RecordBatch, Samples], list[np.ndarray]],
 ) -> DataFrame:
     kept = stretches.drop("start", "hours").schema
     added = StructType.fromDDL("time timestamp_ntz, complete boolean")
-    schema = StructType([*kept, *added, *_array_fields("y", "yesterday", *names)])
+    schema = StructType([*kept, *added, *_array_fields(*actuals, *names)])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             samples, rows = Samples.unpack(batch["hours"])
             keys = batch.select(kept.names).take(rows)
-            arrays = map(_to_lists, (samples.y, samples.yesterday, *predict(keys, samples)))
+            known = (getattr(samples, name) for name in actuals)
+            arrays = map(_to_lists, (*known, *predict(keys, samples)))
             columns = [*keys.columns, batch["times"].flatten(), samples.complete, *arrays]
             yield pa.record_batch(columns, names=schema.names)
 

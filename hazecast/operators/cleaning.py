@@ -60,6 +60,12 @@ def station_centroids(named: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return named.groupBy("location").agg(*centroid_aggregates(rules))
 
 
+def name_sites(centroids: DataFrame) -> DataFrame:
+    """The names that have a position, and whether that position ``is_shared`` with another name."""
+    placed = centroids.select("location", *POSITION).dropna()
+    return placed.withColumn("is_shared", F.count("*").over(Window.partitionBy(*POSITION)) > 1)
+
+
 def clamped_value(rules: Rules = DEFAULT_RULES) -> Column:
     return clamp(F.col("value"), rules.min_value, rules.max_value).alias("value")
 
@@ -98,17 +104,28 @@ def with_nearest_hour(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     )
 
 
-def name_hours(located: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def name_hours(named: DataFrame, sites: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per name (``own_name``) and hour: the reading nearest the hour, never a mean.
 
-    ``preferred`` marks the smallest name of each position and hour, so the preferred rows
-    give a station one value per hour. A single sort makes both choices. Its groups are
-    small, as an hour has only so many distinct timestamps.
+    ``sites`` is a written table of `name_sites`. ``preferred`` marks the smallest name of each
+    position and hour, so the preferred rows give a station one value per hour.
+
+    Where names share a position, a duplicate under one name displaces a reading of another, so
+    duplicates must go first. Elsewhere the readings shrink to hours before their first shuffle.
+    The groups of the second are small, as an hour has only so many distinct timestamps.
     """
+    timed = with_nearest_hour(join_lookup(named, sites, ["location"]), rules).select(
+        "location",
+        "time",
+        *POSITION,
+        *HOUR_ORDER,
+        clamped_value(rules),
+        F.when(F.col("is_shared"), F.col("datetime")).alias("_stamp"),
+    )
     in_hour = Window.partitionBy("time", *POSITION).orderBy("location", *HOUR_ORDER)
     previous_name = F.col("_previous_name")
     return (
-        with_nearest_hour(located, rules)
+        first_per_group(timed, ["time", *POSITION, "_stamp"], HOUR_ORDER)
         .withColumn("_previous_name", F.lag("location").over(in_hour))
         .where(~previous_name.eqNullSafe(F.col("location")))
         .select(

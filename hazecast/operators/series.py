@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from hazecast.functions.aqi import MODERATE_LIMIT, aqi_columns, aqi_label
 from hazecast.functions.clock import add_hours, hours_between, to_hour_no
 from hazecast.operators.sequences import anchors_in_run
+from hazecast.session import shuffle_partitions
 
-# A hole is filled in pieces of this many hours, so that a long one needs no long array.
+# A hole is filled in pieces of this many hours, so that many tasks share a long one.
 _FILL_PIECE_HOURS = 4096
 
 
@@ -73,6 +74,7 @@ def fill_series(hours: DataFrame) -> DataFrame:
             F.coalesce(to_next, F.lit(1)).alias("span"),
         )
         .withColumn("piece", F.explode(F.sequence(F.lit(0), span - 1, F.lit(_FILL_PIECE_HOURS))))
+        .repartition(shuffle_partitions(hours.sparkSession), "location", "piece")
         .withColumn(
             "step", F.explode(F.sequence(piece, F.least(piece + _FILL_PIECE_HOURS, span) - 1))
         )

@@ -8,10 +8,10 @@ from hazecast.functions.clock import parse_reading_time
 from hazecast.operators import cleaning
 from hazecast.operators.joins import join_lookup
 from hazecast.operators.weather import attach_weather, has_long_history, has_near_cell
-from hazecast.plans.observations import position_readings, store_sites, store_weather
+from hazecast.plans.observations import clean_hours, position_readings, store_sites, store_weather
 from hazecast.session import concurrently, small_frame
 from hazecast.sources.files import Folder
-from hazecast.sources.storage import materialize, scratch_folder, store_table
+from hazecast.sources.storage import scratch_folder, store_table
 
 STAGES = (
     "raw",
@@ -56,14 +56,13 @@ def _last_stage_passed(readings: DataFrame, weather_payloads: DataFrame, rules:
     spark = readings.sparkSession
     scratch = scratch_folder(spark, "funnel")
 
-    def clean() -> tuple[DataFrame, DataFrame, DataFrame]:
-        positioned = position_readings(readings, rules)
-        located = materialize(cleaning.located_readings(positioned), "located")
-        return positioned, located, materialize(cleaning.name_hours(located, rules), "name_hours")
-
-    (positioned, located, hours), (weather, cells) = concurrently(
-        spark, clean, lambda: store_weather(weather_payloads, scratch, rules)
+    positioned, hours, (weather, cells) = concurrently(
+        spark,
+        lambda: position_readings(readings, rules),
+        lambda: clean_hours(readings, rules),
+        lambda: store_weather(weather_payloads, scratch, rules),
     )
+    located = cleaning.located_readings(positioned)
     sites = store_sites(hours, cells, scratch)
     at_sites = join_lookup(hours, sites, cleaning.POSITION)
     local_time = parse_reading_time(F.col("datetime"), rules.utc_offsets).isNotNull()

@@ -51,8 +51,9 @@ def position_readings(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
 def clean_hours(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Raw readings reduced to a written table of one row per name and hour."""
-    located = cleaning.located_readings(position_readings(readings, rules))
-    return materialize(cleaning.name_hours(located, rules), "name_hours")
+    named = cleaning.named_readings(readings, rules)
+    sites = materialize(cleaning.name_sites(cleaning.station_centroids(named, rules)), "name_sites")
+    return materialize(cleaning.name_hours(named, sites, rules), "name_hours")
 
 
 def stored_stations(hours: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Scoring the samples with stored models, and what their errors look like."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from hazecast.sources.tables import Tables
 
 def score_lstm_model(spark: SparkSession, data_dir: str, model: str = SERVING_MODEL) -> DataFrame:
     """Each complete sample's 24 predictions by a stored model that was trained elsewhere."""
-    return _scored(spark, data_dir, model).select("location", "time", "predicted")
+    return _scored(spark, data_dir, model, actuals=()).select("location", "time", "predicted")
 
 
 def score_linear_model(spark: SparkSession, data_dir: str, model: str = "linear") -> DataFrame:
@@ -35,7 +37,7 @@ def stored_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_horizon(spark: SparkSession, data_dir: str, model: str = SERVING_MODEL) -> DataFrame:
     """How the model's error grows with lead time, beside two naive forecasts."""
-    return evaluation.errors_against_baselines(_scored(spark, data_dir, model))
+    return evaluation.errors_against_baselines(_scored(spark, data_dir, model, ("y", "yesterday")))
 
 
 def error_by_station_month(
@@ -62,7 +64,9 @@ def error_bands_approx(spark: SparkSession, data_dir: str, model: str = SERVING_
     )
 
 
-def _scored(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+def _scored(
+    spark: SparkSession, data_dir: str, model: str, actuals: Sequence[str] = ("y",)
+) -> DataFrame:
     forecaster = read_forecaster(Tables(spark, data_dir), model)
     stretches = cut_stretches(feature_table(spark, data_dir))
-    return score_samples(stretches, predicted=forecaster.predict).where("complete")
+    return score_samples(stretches, actuals, predicted=forecaster.predict).where("complete")

@@ -91,7 +91,7 @@ def test_samples_can_be_cut_to_another_shape(spark):
 
 def test_tasks_see_the_same_samples_as_the_table(spark, ragged_series):
     stretches = cut_stretches(feature_rows(spark, ragged_series))
-    scored = score_samples(stretches, predicted=lambda x: x[:, :, 0])
+    scored = score_samples(stretches, ("y", "yesterday"), predicted=lambda x: x[:, :, 0])
     past = F.transform("x", lambda entries: entries[0])
     expected = expand_samples(stretches).withColumns(
         {"yesterday": past, "predicted": F.when(F.col("complete"), past)}

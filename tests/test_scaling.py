@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast.config import Months
+from hazecast.operators import cleaning
 from hazecast.operators.catalog import scope_readings
 from hazecast.operators.joins import join_lookup
 from hazecast.queries import AS_OF
@@ -59,6 +60,19 @@ def test_duplicates_are_dropped_before_the_shuffle_from_a_pruned_scan(plan_of):
     assert "landed_at" not in plan
 
 
+def test_readings_shrink_to_hours_before_their_first_shuffle(spark, small_data):
+    named = cleaning.named_readings(Tables(spark, str(small_data))["readings"])
+    sites = materialize(cleaning.name_sites(cleaning.station_centroids(named)), "sites")
+    stages = executed_plan(cleaning.name_hours(named, sites)).split("Exchange hashpartitioning")
+    assert len(stages) == 3
+    assert re.search(r"WindowGroupLimit \[time.*_stamp.*Partial", stages[-1])
+
+
+def test_scoring_returns_only_what_the_query_needs(plan_of):
+    [scoring] = re.findall(r"MapInArrow.*", plan_of("score_lstm_model"))
+    assert "predicted" in scoring and " y#" not in scoring and "yesterday" not in scoring
+
+
 def test_the_training_months_reach_the_scan(spark, small_data):
     readings = Tables(spark, str(small_data))["readings"]
     stations = spark.range(1).toDF("location_id")
