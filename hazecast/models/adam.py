@@ -7,17 +7,23 @@ _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
 
 class Adam:
-    """Moves an array of weights, in place, against the gradients that it is given."""
+    """Moves an array of weights, in place, against the gradients that it is given.
 
-    def __init__(self, weights: np.ndarray, learning_rate: float) -> None:
+    ``memory`` is the number of steps so far and the two moments, as one vector that is updated in
+    place. Without it the optimizer starts afresh.
+    """
+
+    def __init__(
+        self, weights: np.ndarray, learning_rate: float, memory: np.ndarray | None = None
+    ) -> None:
         self._weights, self._learning_rate = weights, learning_rate
-        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
-        self._steps = 0
+        self._memory = np.zeros(1 + 2 * weights.size, weights.dtype) if memory is None else memory
 
     def step(self, gradient: np.ndarray) -> None:
-        self._steps += 1
-        self._mean += (1 - _MEAN_DECAY) * (gradient - self._mean)
-        self._square += (1 - _SQUARE_DECAY) * (gradient * gradient - self._square)
-        unbiasing = (1 - _SQUARE_DECAY**self._steps) ** 0.5 / (1 - _MEAN_DECAY**self._steps)
-        direction = self._mean / (np.sqrt(self._square) + _EPSILON)
-        self._weights -= self._learning_rate * unbiasing * direction
+        self._memory[0] += 1
+        steps = float(self._memory[0])
+        mean, square = self._memory[1:].reshape(2, *self._weights.shape)
+        mean += (1 - _MEAN_DECAY) * (gradient - mean)
+        square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
+        unbiasing = (1 - _SQUARE_DECAY**steps) ** 0.5 / (1 - _MEAN_DECAY**steps)
+        self._weights -= self._learning_rate * unbiasing * mean / (np.sqrt(square) + _EPSILON)

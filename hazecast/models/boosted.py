@@ -1,16 +1,13 @@
 """Gradient-boosted trees, trained by MLlib.
 
-MLlib's trees have one output, and a row per horizon would make 24 rows of every sample. The
-next day's curve is instead written as a sum of cosine waves, and one ensemble predicts the size
-of each of the slowest few. The waves are orthonormal, so their squared errors add up to the
-squared error over all horizons.
+MLlib's trees have one output, so every horizon gets an ensemble of its own. All of them are fitted
+on one cached copy of the samples.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -23,41 +20,24 @@ from hazecast.operators.sequences import expand_samples
 from hazecast.session import cached, concurrently
 from hazecast.sources.files import Folder
 
-
-def cosine_waves(count: int, hours: int = HORIZON) -> np.ndarray:
-    """The slowest waves of the discrete cosine transform, as (wave, hour)."""
-    waves = np.cos(np.pi * np.outer(np.arange(count), np.arange(hours) + 0.5) / hours)
-    return waves / np.linalg.norm(waves, axis=1, keepdims=True)
-
-
-def _weighted_sum(terms: Sequence[str], weights: np.ndarray) -> str:
-    return " + ".join(f"{term} * {weight!r}D" for term, weight in zip(terms, weights.tolist()))
-
-
-_PAST_VALUES = [f"x[{hour}][0]" for hour in range(INPUT_HOURS)]
-
-# What the trees read of a sample: the anchor hour, and the shape of the day before it.
+# What the trees read of a sample: the anchor hour, and the target in all hours before it.
 _INPUTS = {
     **{name: f"x[{INPUT_HOURS - 1}][{number}]" for number, name in enumerate(CHANNELS)},
-    **{
-        f"past_wave_{number}": _weighted_sum(_PAST_VALUES, wave)
-        for number, wave in enumerate(cosine_waves(4, INPUT_HOURS))
-    },
+    **{f"value_{INPUT_HOURS - 1 - hour}h_ago": f"x[{hour}][0]" for hour in range(INPUT_HOURS - 1)},
 }
 
 
 @dataclass(frozen=True)
 class BoostedForecaster:
-    """One tree ensemble per wave."""
+    """One tree ensemble per horizon."""
 
     ensembles: Sequence[GBTRegressionModel]
 
     def score(self, inputs: DataFrame) -> DataFrame:
         """Add ``predicted`` to rows of `tree_inputs`."""
-        sizes = [ensemble.getPredictionCol() for ensemble in self.ensembles]
-        curve = (_weighted_sum(sizes, at_hour) for at_hour in cosine_waves(len(sizes)).T)
+        predicted = F.array(*(ensemble.getPredictionCol() for ensemble in self.ensembles))
         scored = PipelineModel(list(self.ensembles)).transform(_with_features(inputs))
-        return scored.select(*inputs.columns, F.expr(f"array({', '.join(curve)}) AS predicted"))
+        return scored.select(*inputs.columns, predicted.alias("predicted"))
 
     def save(self, folder: Folder) -> None:
         """Write the trees and the list of their inputs into a new folder."""
@@ -84,24 +64,15 @@ def tree_inputs(stretches: DataFrame) -> DataFrame:
 
 
 def fit_boosted(
-    inputs: DataFrame,
-    waves: int = 4,
-    trees: int = 5,
-    depth: int = 5,
-    step_size: float = 0.4,
-    seed: int = 0,
+    inputs: DataFrame, trees: int = 5, depth: int = 5, step_size: float = 0.4, seed: int = 0
 ) -> BoostedForecaster:
     """Fit under squared loss on every row of `tree_inputs`. The ensembles grow side by side."""
-    targets = [f"y[{position}]" for position in range(HORIZON)]
-    sizes = (
-        f"{_weighted_sum(targets, wave)} AS size_{number}"
-        for number, wave in enumerate(cosine_waves(waves))
-    )
+    targets = (f"y[{position}] AS actual_{position + 1}" for position in range(HORIZON))
 
-    def fit(rows: DataFrame, number: int) -> GBTRegressionModel:
+    def fit(rows: DataFrame, horizon: int) -> GBTRegressionModel:
         return GBTRegressor(
-            labelCol=f"size_{number}",
-            predictionCol=f"wave_{number}",
+            labelCol=f"actual_{horizon}",
+            predictionCol=f"horizon_{horizon}",
             lossType="squared",
             maxIter=trees,
             maxDepth=depth,
@@ -109,8 +80,8 @@ def fit_boosted(
             seed=seed,
         ).fit(rows)
 
-    with cached(_with_features(inputs).selectExpr("features", *sizes)) as labelled:
-        fits = (partial(fit, labelled, number) for number in range(waves))
+    with cached(_with_features(inputs).selectExpr("features", *targets)) as labelled:
+        fits = (partial(fit, labelled, horizon) for horizon in range(1, HORIZON + 1))
         return BoostedForecaster(concurrently(inputs.sparkSession, *fits))
 
 

@@ -1,9 +1,12 @@
 """Stored models: a table of weights and a table of scalers, keyed by ``model_name``."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import chain, count
+from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from hazecast.sources.storage import store_table
 from hazecast.sources.tables import SCHEMAS, Tables
 
 # Models are sent to every task. The largest supported one has under a thousand matrix rows.
-_MAX_ROWS = 20_000
+_MAX_ROWS_PER_MODEL = 20_000
 
 
 def read_forecaster(tables: Tables, name: str) -> Forecaster:
@@ -30,8 +33,14 @@ def read_forecaster(tables: Tables, name: str) -> Forecaster:
 
 def read_forecasters(tables: Tables, *names: str) -> dict[str, Forecaster]:
     """The named models, or all of them."""
-    weights = _fetch(tables["model_weights"], names)
-    scalers = _fetch(tables["model_scalers"], names)
+    if not names:
+        stored = tables["model_weights"].select("model_name").distinct()
+        names = [name for (name,) in stored.collect()]
+    weights, scalers = concurrently(
+        tables.spark,
+        lambda: _fetch(tables["model_weights"], names),
+        lambda: _fetch(tables["model_scalers"], names),
+    )
     return {
         name: Forecaster(
             Network.from_rows(row for row in weights if row.model_name == name),
@@ -47,10 +56,11 @@ def read_scaler(tables: Tables, name: str) -> Scaler:
 
 
 def _fetch(table: DataFrame, names: Sequence[str]) -> list[Row]:
-    chosen = table.where(F.col("model_name").isin(*names)) if names else table
-    rows = chosen.coalesce(1).take(_MAX_ROWS + 1)
-    if len(rows) > _MAX_ROWS:
-        raise IncompatibleModelError(f"the models have more than {_MAX_ROWS} rows")
+    chosen = table.where(F.col("model_name").isin(list(names)))
+    rows = chosen.coalesce(1).take(len(names) * _MAX_ROWS_PER_MODEL + 1)
+    for name, size in Counter(row.model_name for row in rows).items():
+        if size > _MAX_ROWS_PER_MODEL:
+            raise IncompatibleModelError(f"{name} has more than {_MAX_ROWS_PER_MODEL} rows")
     return rows
 
 
@@ -74,21 +84,30 @@ def version_name(trained_at: datetime | None = None) -> str:
 
 @dataclass(frozen=True)
 class ModelStore:
-    """A folder of model versions. Each appears whole or not at all, and none is replaced."""
+    """A folder of model versions. Each appears whole or not at all, and none is replaced.
+
+    The newest version is in service, until a first decision names one. From then on only a
+    decision changes it.
+    """
 
     folder: Folder
 
     @contextmanager
-    def new_version(self, version: str) -> Iterator[Folder]:
-        """Yield an empty folder, which becomes the newest version if the block succeeds."""
+    def new_version(self, version: str | None = None) -> Iterator[tuple[str, Folder]]:
+        """Yield a name and an empty folder, which become the newest version if the block succeeds.
+
+        A name that is taken gets a number appended.
+        """
+        latest, taken, wanted = self._log.latest_number(), self._paths(), version or version_name()
+        names = chain([wanted], (f"{wanted}-{number}" for number in count(2)))
+        version = next(name for name in names if name not in taken)
         path = self._log.new_data_folder()
-        yield self.folder / path
-        self._log.commit({"version": version, "path": path}, after=self._log.latest_number())
+        yield version, self.folder / path
+        self._log.commit({"version": version, "path": path}, after=latest)
 
     def save(self, model: Forecaster, version: str | None = None, **records: DataFrame) -> str:
         """Add a version, with any tables that record how it came about. Returns its name."""
-        version = version or version_name()
-        with self.new_version(version) as folder:
+        with self.new_version(version) as (version, folder):
             write_forecaster(model, folder, version)
             for name, table in records.items():
                 store_table(table, folder, f"{name}.parquet")
@@ -98,10 +117,21 @@ class ModelStore:
         """The names of all versions, oldest first."""
         return list(self._paths())
 
+    def decisions(self) -> list[dict[str, Any]]:
+        """Every decision on which version is ``in_service``, oldest first."""
+        return [self._service.read(number + 1) for number in range(self._service.latest_number())]
+
+    def decide(self, in_service: str, **grounds: Any) -> None:
+        """Record which version serves from now on, and why, in one atomic step."""
+        self.locate(in_service)
+        self._service.commit({"in_service": in_service, **grounds}, self._service.latest_number())
+
     def locate(self, version: str | None = None) -> tuple[str, Folder]:
-        """The name and folder of a version, by default the newest."""
+        """The name and folder of a version, by default the one in service."""
         paths = self._paths()
-        version = version or next(reversed(paths), None)
+        if version is None:
+            decided = [decision["in_service"] for decision in self.decisions()]
+            version = next(reversed(decided or paths), None)
         if version not in paths:
             raise FileNotFoundError(f"{self.folder.path} holds no model {version or 'at all'}")
         return version, self.folder / paths[version]
@@ -114,6 +144,10 @@ class ModelStore:
     def _log(self) -> CommitLog:
         return CommitLog(self.folder)
 
+    @property
+    def _service(self) -> CommitLog:
+        return CommitLog(self.folder / "service")
+
     def _paths(self) -> dict[str, str]:
         entries = map(self._log.read, range(1, self._log.latest_number() + 1))
         return {entry["version"]: entry["path"] for entry in entries}

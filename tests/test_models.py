@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from hazecast.layout import CHANNELS
 from hazecast.models.descent import Architecture, Progress, loss_and_gradient
@@ -17,7 +18,8 @@ from hazecast.models.search import SearchSpace, propose
 from hazecast.models.stopping import EarlyStopping, StoppingRule
 from hazecast.models.sums import sum_vectors
 from hazecast.operators.training_logs import best_trials, stopping_points
-from hazecast.sources.models import ModelStore, read_forecaster
+from hazecast.sources.models import ModelStore, read_forecaster, read_forecasters
+from hazecast.sources.storage import store_table
 from hazecast.sources.tables import Tables
 from tests.building import INF, NAN, table
 from tests.comparing import rows_of
@@ -56,6 +58,26 @@ def test_saved_versions_come_back_exactly_and_a_failed_save_leaves_them_usable(s
     assert not store.load("first").network.layers
 
 
+def test_a_name_that_is_taken_hides_no_version(folder):
+    store, linear = ModelStore(folder), Forecaster(yesterday_model(), SCALER)
+    recurrent = Forecaster(Progress.start(SMALL, seed=0).network(), SCALER)
+    assert [store.save(model, "noon") for model in (linear, recurrent)] == ["noon", "noon-2"]
+    assert [len(store.load(version).network.layers) for version in store.versions()] == [0, 2]
+
+
+def test_the_size_limit_holds_for_each_model_and_not_for_all(spark, small_data, folder):
+    def store(name):
+        for part in ("model_weights", "model_scalers"):
+            linear = Tables(spark, str(small_data))[part].where("model_name = 'linear'")
+            copies = linear.selectExpr("*", "explode(sequence(1, 40)) AS copy")
+            store_table(copies.withColumn("model_name", F.expr(name)), folder, f"{part}.parquet")
+        return Tables(spark, folder.path)
+
+    assert len(read_forecasters(store("string(copy)"))) == 40
+    with pytest.raises(IncompatibleModelError, match="huge has more than"):
+        read_forecasters(store("'huge'"))
+
+
 @pytest.mark.parametrize(
     "damage",
     [
@@ -97,14 +119,14 @@ def test_an_external_model_is_opened_in_the_task_and_sees_only_complete_inputs(s
     ]
 
 
-@pytest.mark.parametrize("partitions", [5, None])
+@pytest.mark.parametrize("partitions", [1, 40])
 def test_vectors_add_up_across_tasks(spark, partitions):
     def summarize(batches):
         for batch in batches:
             for number in batch["id"].to_pylist():
                 yield str(number % 2), number * np.arange(5000)
 
-    sums = sum_vectors(spark.range(10, numPartitions=5), summarize, partitions)
+    sums = sum_vectors(spark.range(10, numPartitions=partitions), summarize)
     np.testing.assert_equal(sums, {"0": 20 * np.arange(5000), "1": 25 * np.arange(5000)})
 
 
@@ -113,7 +135,7 @@ def test_vectors_add_up_across_tasks(spark, partitions):
     [
         (StoppingRule(patience=3), 7, 4),
         (StoppingRule(max_epochs=2), 2, 2),
-        (StoppingRule(patience=3, min_gain=0.1), 5, 4),
+        (StoppingRule(patience=1), 3, 2),
     ],
 )
 def test_early_stopping_keeps_the_first_lowest_loss(rule, ends_after, keeps):
@@ -139,6 +161,16 @@ def test_the_search_turns_to_the_settings_that_have_done_well():
         assert picks[0].learning_rate == best_rate
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_the_search_reaches_the_largest_layers_when_they_score_better(seed):
+    rng, losses = np.random.default_rng(seed), {}
+    for _ in range(3):
+        wave = propose([SearchSpace().draw(rng) for _ in range(1000)], losses, 5)
+        losses |= {architecture: 1 / architecture.size for architecture in wave}
+    assert {96, 128} <= {units for architecture in losses for units in architecture.units}
+    assert sum(max(architecture.units) >= 96 for architecture in losses) >= 8
+
+
 def test_logged_runs_stop_by_epoch_number_and_ignore_what_follows(spark):
     runs = {
         1: {1: 0.5, 2: 0.4, 3: 0.4, 11: NAN, 12: -INF, 13: 0.1},
