@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 from hazecast.config import DEFAULT_RULES, Box, Rules
 from hazecast.models.network import Forecaster
 from hazecast.models.stopping import StoppingRule
-from hazecast.plans import end_to_end, ingest, prepare, serve, train
+from hazecast.plans import end_to_end, ingest, prepare, promote, serve, train
+from hazecast.plans.observations import Observations
 from hazecast.queries import SERVING_MODEL
 from hazecast.queries.registry import QUERIES
 from hazecast.session import build_session
@@ -45,10 +46,13 @@ _OPTIONS = {
     "--archive": {"required": True, "help": "folder of locationid=/year=/month= folders"},
     "--staging": {"required": True, "help": "folder of staged station files"},
     "--from-staging": {"help": "take the readings from this staging folder, not from --data"},
+    "--from-archive": {"help": "take the readings from this archive folder, not from --data"},
+    "--json": {"action": "store_true", "help": "write JSON documents; needs --models"},
+    "--month": {"required": True, "type": date.fromisoformat, "help": "any day of the test month"},
     "--samples": {"required": True, "help": "output folder of the prepare command"},
     "--landing": {"required": True, "help": "folder with one subfolder of new files per table"},
     "--models": {"help": "folder of trained versions; by default the model tables in --data"},
-    "--model": {"help": f"version or model name; by default the newest, or {SERVING_MODEL}"},
+    "--model": {"help": f"version or model name; by default that in service, or {SERVING_MODEL}"},
     "--save-to": {"help": "keep the result and the query's other tables in this folder"},
     "--box": {"nargs": 4, "type": float, "metavar": ("WEST", "SOUTH", "EAST", "NORTH")},
     "--as-of": {"type": date.fromisoformat, "help": "train on the months before this day"},
@@ -103,17 +107,21 @@ def _combine(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest.combine_staged(Folder(spark, args.staging), Folder(spark, args.output))
 
 
-@_command("prepare", "--data", "--output", "--from-staging", "--box", "--as-of")
+@_command("prepare", "--data", "--output", "--from-archive", "--from-staging", "--box", "--as-of")
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean readings, join them to weather and store scaled training samples."""
     tables, output = Tables(spark, args.data), Folder(spark, args.output)
+    scope = _as_of(args), _rules(args)
     if args.from_staging:
+        if args.from_archive or args.box or args.as_of:
+            raise SystemExit("--from-staging takes all staged readings; choose them with ingest")
         readings = read_staged(Folder(spark, args.from_staging))
-        weather = tables.checked("weather_archive")
-        prepare.build_training_set(readings, weather, output, _rules(args))
+        prepare.build_training_set(readings, tables.checked("weather_archive"), output)
+    elif args.from_archive:
+        catalog, weather = tables.checked("station_catalog"), tables.checked("weather_archive")
+        prepare.archive_to_training_set(catalog, args.from_archive, weather, output, *scope)
     else:
-        inputs = prepare.checked_inputs(tables)
-        prepare.prepare_training_set(*inputs, output, _as_of(args), _rules(args))
+        prepare.prepare_training_set(*prepare.checked_inputs(tables), output, *scope)
 
 
 @_command("train", "--samples", "--output", *_TRAINING)
@@ -123,19 +131,36 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     train.train_and_evaluate(Folder(spark, args.samples), models, _training(args))
 
 
-@_command("forecast", "--data", "--output", "--models", "--model")
+@_command("promote", "--data", "--models", "--model", "--month")
+def _promote(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put a version in service if it beats the one there on a month that neither has seen."""
+    if not (args.models and args.model):
+        raise SystemExit("promote needs --models and --model")
+    models = ModelStore(Folder(spark, args.models))
+    features = Observations.from_tables(Tables(spark, args.data)).features()
+    promote.check_challenger(features, models, args.model, args.month)
+    print(f"in service: {models.locate()[0]}")
+
+
+@_command("forecast", "--data", "--output", "--models", "--model", "--json")
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a table of address requests with 24 hourly AQI values each."""
-    tables = Tables(spark, args.data)
-    feeds, model = serve.Feeds.from_tables(tables), _model(tables, args)
-    serve.forecast_addresses(tables["forecast_requests"], feeds, model, Folder(spark, args.output))
+    if args.json and not args.models:
+        raise SystemExit("--json needs --models")
+    tables, output = Tables(spark, args.data), Folder(spark, args.output)
+    inputs = serve.checked_requests(tables)
+    if args.json:
+        serve.serve_version(*inputs, ModelStore(Folder(spark, args.models)), args.model, output)
+    else:
+        serve.forecast_addresses(*inputs, _model(tables, args), output)
 
 
-@_command("run", "--data", "--output", "--box", "--as-of", *_TRAINING)
+@_command("run", "--data", "--output", "--from-archive", "--box", "--as-of", *_TRAINING)
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Prepare, train and forecast in turn, going on from the last finished stage."""
     tables, output = Tables(spark, args.data), Folder(spark, args.output)
-    end_to_end.readings_to_forecast(tables, output, _as_of(args), _rules(args), _training(args))
+    choices = _as_of(args), _rules(args), _training(args), args.from_archive
+    end_to_end.readings_to_forecast(tables, output, *choices)
 
 
 @_command("retrain", "--data", "--landing", "--output", "--run-at", "--box", *_TRAINING)

@@ -5,13 +5,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazecast.config import DEFAULT_RULES, Rules
 from hazecast.functions.aqi import aqi_label
 from hazecast.functions.arrays import zip_padded
+from hazecast.functions.numbers import clamp
 from hazecast.layout import HORIZON
 from hazecast.models.network import Forecaster
 from hazecast.models.scaler import Scaler
 from hazecast.models.scoring import score_samples
+from hazecast.operators.cleaning import POSITION
 from hazecast.operators.features import channel_values
+from hazecast.operators.nearest import NearestIndex
 from hazecast.operators.ranking import first_per_group
 
 
@@ -154,6 +158,46 @@ def input_drift(features: DataFrame, scaler: Scaler, outlier_scales: float = 3.0
     )
 
 
+def feed_values(requests: DataFrame) -> DataFrame:
+    """What the history feed last reported per place and ``time``, with the place's position."""
+    request = ("place_id", *POSITION, "requested_at", "request_id")
+    reports = requests.select(*request, F.inline("history"))
+    latest_first = [F.desc(name) for name in ("requested_at", "request_id", "dt", "item_no")]
+    latest = first_per_group(reports.where("pm25 IS NOT NULL"), ["place_id", "time"], latest_first)
+    return latest.select("place_id", *POSITION, "time", "pm25")
+
+
+def feed_against_stations(
+    reports: DataFrame, measured: DataFrame, miles: float = 3.0, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Per month, `feed_values` compared with the nearest station that measured at that hour."""
+    reports = reports.select(
+        "place_id",
+        F.col("aq_lat").alias("lat"),
+        F.col("aq_lon").alias("lon"),
+        F.col("time").alias("feed_time"),
+        clamp(F.col("pm25"), rules.min_value, rules.max_value).alias("feed"),
+    )
+    hours = measured.select("location", *POSITION, "time", "value")
+    hours = hours.join(reports.select(F.col("feed_time").alias("time")).distinct(), "time", "semi")
+    index = NearestIndex(hours, POSITION, miles, group="time")
+    paired = index.match(reports, ("lat", "lon"), group="feed_time")
+
+    station = F.col("value")
+    feed = F.when(station.isNotNull(), F.col("feed"))
+    both_vary = (F.min(feed) < F.max(feed)) & (F.min(station) < F.max(station))
+    pearson = F.try_divide(F.covar_pop(feed, station), F.stddev_pop(feed) * F.stddev_pop(station))
+    month_start = F.trunc(F.col("feed_time").cast("date"), "month").alias("month_start")
+    return paired.groupBy(month_start).agg(
+        F.count("*").alias("feed_values"),
+        F.count(station).alias("pairs"),
+        F.count_distinct("location").alias("stations"),
+        F.avg(feed - station).alias("bias"),
+        rmse(feed - station).alias("rmse"),
+        F.when(both_vary, pearson).alias("correlation"),
+    )
+
+
 def verify_against_history(forecasts: DataFrame, looked_up: DataFrame) -> DataFrame:
     """Each horizon's errors against what the history feed reported for the place and hour.
 
@@ -161,9 +205,7 @@ def verify_against_history(forecasts: DataFrame, looked_up: DataFrame) -> DataFr
     first reduced to the latest per place and hour, so a popular address never pairs its
     requests with each other.
     """
-    reports = looked_up.select("place_id", "requested_at", "request_id", F.inline("history"))
-    latest_first = [F.desc(name) for name in ("requested_at", "request_id", "dt", "item_no")]
-    actuals = first_per_group(reports.where("pm25 IS NOT NULL"), ["place_id", "time"], latest_first)
+    actuals = feed_values(looked_up)
     error = F.col("pm25") - F.col("actual")
     return (
         forecasts.where("pm25 IS NOT NULL")

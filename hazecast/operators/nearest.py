@@ -27,18 +27,29 @@ _SMALLEST_EDGE_MILES = 1e-7
 
 
 class NearestIndex:
-    """Targets, prepared for finding the nearest one within ``miles`` of any point."""
+    """Targets, prepared for finding the nearest one within ``miles`` of any point.
+
+    With a ``group`` column, such as the hour, a point sees only the targets of its own group.
+    """
 
     def __init__(
-        self, targets: DataFrame, position: tuple[str, str], miles: float, cube_capacity: int = 32
+        self,
+        targets: DataFrame,
+        position: tuple[str, str],
+        miles: float,
+        cube_capacity: int = 32,
+        group: str | None = None,
     ) -> None:
         self._columns = targets.columns
         self._position = position
         self._miles = miles
-        self._targets = materialize(_placed(targets, position, _TARGET), "targets")
+        placed = _placed(targets, position, _TARGET).withColumn("_group", _group(group))
+        self._targets = materialize(placed, "targets")
         self._edges = _cube_edges(self._targets, 2 * miles, cube_capacity)
 
-    def match(self, points: DataFrame, position: tuple[str, str]) -> DataFrame:
+    def match(
+        self, points: DataFrame, position: tuple[str, str], group: str | None = None
+    ) -> DataFrame:
         """Give each point the columns of its nearest target, and ``distance_mi``.
 
         They are null if no target is in range or the point has no finite position. Ties go
@@ -47,7 +58,7 @@ class NearestIndex:
         """
         match = F.struct("distance_mi", *self._columns)
         return (
-            with_distance(self.candidates(points, position), position, self._position)
+            with_distance(self.candidates(points, position, group), position, self._position)
             .select(*points.columns, F.when(F.col("distance_mi") < self._miles, match).alias("_to"))
             .unionByName(points, allowMissingColumns=True)
             .groupBy(*points.columns)
@@ -55,17 +66,24 @@ class NearestIndex:
             .select(*points.columns, *(f"_to.{name}" for name in (*self._columns, "distance_mi")))
         )
 
-    def candidates(self, points: DataFrame, position: tuple[str, str]) -> DataFrame:
+    def candidates(
+        self, points: DataFrame, position: tuple[str, str], group: str | None = None
+    ) -> DataFrame:
         """Each point paired with the few targets among which its nearest must be."""
         # Cubes are pruned by straight-line distance, which the way over the surface exceeds
         # by less than this factor.
         slack = 1 + (self._miles / EQUATOR_RADIUS_MILES) ** 2
-        search = _cubes_in_reach(_placed(points, position, _POINT), self._miles)
+        search = _cubes_in_reach(_placed(points, position, _POINT), self._miles, _group(group))
         for edge, finer_edge in pairwise(self._edges):
             search = _descend(search, _subcubes(self._targets, edge, finer_edge), points, slack)
         to_target = _length(*(F.col(p) - F.col(t) for p, t in zip(_POINT, _TARGET)))
         in_cubes = self._targets.withColumn("_cube", _cube(self._edges[-1]))
-        return search.join(in_cubes, "_cube").where(to_target <= F.col("_reach"))
+        in_reach = (to_target <= F.col("_reach")) & (F.col("_group") == _group(group))
+        return search.join(in_cubes, "_cube").where(in_reach)
+
+
+def _group(name: str | None) -> Column:
+    return F.col(name) if name else F.lit(0)
 
 
 def _placed(rows: DataFrame, position: tuple[str, str], axes: tuple[str, ...]) -> DataFrame:
@@ -80,7 +98,7 @@ def _placed(rows: DataFrame, position: tuple[str, str], axes: tuple[str, ...]) -
 
 def _cube(edge: float) -> Column:
     """The id of a target's cube. Two cubes with one id would only add candidates."""
-    return F.xxhash64(*(F.floor(F.col(axis) / edge) for axis in _TARGET))
+    return F.xxhash64("_group", *(F.floor(F.col(axis) / edge) for axis in _TARGET))
 
 
 def _cube_edges(targets: DataFrame, coarsest: float, capacity: int) -> list[float]:
@@ -94,13 +112,13 @@ def _cube_edges(targets: DataFrame, coarsest: float, capacity: int) -> list[floa
     return edges
 
 
-def _cubes_in_reach(points: DataFrame, miles: float) -> DataFrame:
+def _cubes_in_reach(points: DataFrame, miles: float, group: Column) -> DataFrame:
     """One row per point and coarsest cube within ``miles`` of it: two along each axis."""
     search = points
     for axis in _POINT:
         low, high = (F.floor((F.col(axis) + shift) / (2 * miles)) for shift in (-miles, miles))
         search = search.withColumn(f"{axis}_cube", F.explode(F.sequence(low, high)))
-    cube = F.xxhash64(*(f"{axis}_cube" for axis in _POINT))
+    cube = F.xxhash64(group, *(f"{axis}_cube" for axis in _POINT))
     return search.select(*points.columns, cube.alias("_cube"), F.lit(float(miles)).alias("_reach"))
 
 

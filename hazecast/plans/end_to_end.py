@@ -1,5 +1,6 @@
 """Preparation, training and serving in one go."""
 
+import hashlib
 from collections.abc import Callable
 from datetime import date
 from typing import Any
@@ -7,9 +8,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from hazecast.config import DEFAULT_RULES, Rules
-from hazecast.plans.prepare import checked_inputs, prepare_training_set
-from hazecast.plans.serve import Feeds, forecast_addresses
-from hazecast.plans.train import TrainingSettings, train_and_evaluate
+from hazecast.plans.prepare import archive_to_training_set, checked_inputs, prepare_training_set
+from hazecast.plans.serve import checked_requests, forecast_addresses
+from hazecast.plans.train import TrainingReport, TrainingSettings, train_and_evaluate
 from hazecast.sources.files import Folder
 from hazecast.sources.models import ModelStore
 from hazecast.sources.tables import Tables
@@ -25,32 +26,42 @@ def readings_to_forecast(
     as_of: date,
     rules: Rules = DEFAULT_RULES,
     settings: TrainingSettings = TrainingSettings(),
+    archive_root: str | None = None,
 ) -> DataFrame:
     """Prepare samples, train a model on them and answer every request with it.
 
-    The stages share only what they store in ``output``. Each leaves a note when it has
-    finished, and a restart for the same ``as_of`` goes on from there.
+    The readings come from the archive if one is given, and otherwise from ``tables``. Each choice
+    of date, rules, settings and archive has its own folder under ``runs``, and the stages share
+    only what they store. Each leaves a note when it has finished, and a restart goes on from there.
     """
-    prepared, models = output / "prepared", ModelStore(output / "models")
-    notes = output / "finished" / as_of.isoformat()
+    choice = hashlib.sha256(repr((rules, settings, archive_root)).encode()).hexdigest()[:12]
+    run, models = output / "runs" / f"{as_of}-{choice}", ModelStore(output / "models")
+    prepared, notes = run / "prepared", run / "finished"
 
     def prepare() -> None:
-        prepare_training_set(*checked_inputs(tables), prepared, as_of, rules)
+        if archive_root:
+            catalog, weather = tables.checked("station_catalog"), tables.checked("weather_archive")
+            archive_to_training_set(catalog, archive_root, weather, prepared, as_of, rules)
+        else:
+            prepare_training_set(*checked_inputs(tables), prepared, as_of, rules)
 
     def train() -> str:
-        report = train_and_evaluate(prepared, models, settings)
-        if report.version is None:
-            raise NothingToTrainError(f"{report.samples} samples, {report.left_out} with nulls")
-        return report.version
+        return trained_version(train_and_evaluate(prepared, models, settings))
 
     def serve() -> None:
-        feeds = Feeds.from_tables(tables, rules)
-        forecast_addresses(tables["forecast_requests"], feeds, models.load(version), output)
+        forecast_addresses(*checked_requests(tables, rules), models.load(version), run)
 
     _once(notes, prepare)
     version = _once(notes, train)
     _once(notes, serve)
-    return output.spark.read.parquet((output / "forecasts").path)
+    return output.spark.read.parquet((run / "forecasts").path)
+
+
+def trained_version(report: TrainingReport) -> str:
+    """The version that a training job saved, for a stage that cannot go on without one."""
+    if report.version is None:
+        raise NothingToTrainError(f"{report.samples} samples, {report.left_out} with nulls")
+    return report.version
 
 
 def _once(notes: Folder, stage: Callable[[], Any]) -> Any:

@@ -1,17 +1,19 @@
 """Training, tuning and studying models, and reading the logs of past training jobs."""
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.operators import training_logs
 from hazecast.operators.sequences import cut_stretches
-from hazecast.plans import end_to_end, experiments, prepare, train
+from hazecast.plans import end_to_end, experiments, prepare, promote, serve, train
 from hazecast.plans.experiments import FeatureSet
-from hazecast.queries import AS_OF
+from hazecast.queries import AS_OF, SERVING_MODEL
 from hazecast.queries.features import feature_table
-from hazecast.sources.models import ModelStore
+from hazecast.session import small_frame
+from hazecast.sources.files import Folder
+from hazecast.sources.models import ModelStore, read_forecaster, version_name
 from hazecast.sources.storage import output_folder
 from hazecast.sources.tables import Tables
 
@@ -20,13 +22,37 @@ def train_and_evaluate(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Prepare samples and run the whole training job. Returns its predictions and test RMSE."""
-    folder = output_folder(spark, output)
-    inputs = prepare.checked_inputs(Tables(spark, data_dir))
-    prepare.prepare_training_set(*inputs, folder / "prepared", as_of)
-    report = train.train_and_evaluate(folder / "prepared", ModelStore(folder / "models"))
+    report = _train_version(Tables(spark, data_dir), output_folder(spark, output), as_of)
     return report.predictions.withColumn("test_rmse", F.lit(report.test_rmse).cast("double"))
 
 
+def serve_model_version(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Train a version, load it from the model folder, and answer every request with its JSON."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    version = end_to_end.trained_version(_train_version(tables, folder, as_of))
+    models = ModelStore(folder / "models")
+    answers = serve.serve_version(*serve.checked_requests(tables), models, version, folder)
+    return answers.drop("version")
+
+
+def retrain_champion_check(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Train on the months before ``as_of``, and contest the model in service on the next."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    models = ModelStore(folder / "models")
+    if not models.decisions():
+        models.decide(models.save(read_forecaster(tables, SERVING_MODEL), SERVING_MODEL))
+    challenger = version_name(datetime.combine(as_of, time()))
+    if challenger not in models.versions():
+        _train_version(tables, folder, as_of, challenger)
+    if challenger not in models.versions():
+        return small_frame(spark, [], promote.COMPARISON_SCHEMA)
+    return promote.check_challenger(feature_table(spark, data_dir), models, challenger, as_of)
+
+
 def readings_to_forecast(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
@@ -75,9 +101,12 @@ def train_lstm_forecaster(
 def search_lstm_architecture(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Fifteen adaptively chosen LSTM settings, each scored by two runs of ten epochs."""
+    """Fifteen adaptively chosen LSTM settings, each scored by two runs of ten epochs.
+
+    The winner is trained anew until its loss stalls, and saved.
+    """
     data = _feature_set(spark, data_dir)
-    return experiments.search_lstm_architecture(data, output_folder(spark, output))
+    return experiments.search_lstm_architecture(data, _models(spark, output))
 
 
 def rolling_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +134,14 @@ def early_stopping_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_logs.stopping_points(Tables(spark, data_dir)["training_logs"])
 
 
+def _train_version(
+    tables: Tables, folder: Folder, as_of: date, version: str | None = None
+) -> train.TrainingReport:
+    prepared, models = folder / "prepared", ModelStore(folder / "models")
+    prepare.prepare_training_set(*prepare.checked_inputs(tables), prepared, as_of)
+    return train.train_and_evaluate(prepared, models, version=version)
+
+
 def _feature_set(spark: SparkSession, data_dir: str) -> FeatureSet:
     return FeatureSet.of(feature_table(spark, data_dir))
 

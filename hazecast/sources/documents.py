@@ -1,18 +1,18 @@
 """Forecasts as the JSON documents that a service answers with."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.sources.files import Folder
 
 _REQUEST = ("request_id", "address", "status")
-_SCHEMA = "request_id bigint, address string, status string, document string"
 
 
-def forecast_documents(forecasts: DataFrame) -> DataFrame:
+def forecast_documents(forecasts: DataFrame, *aggregates: Column) -> DataFrame:
     """One ``document`` per request, such as ``{"2024-01-01 06:00:00":[56,"Moderate"],...}``.
 
     An hour without an index is ``null``, and so is the whole document of a failed request.
+    Any further ``aggregates`` are taken over each request's rows.
     """
     # An array of mixed types has no Spark type, so the text is put together by hand.
     pair = F.concat(F.lit("["), "aqi", F.lit(',"'), "label", F.lit('"]'))
@@ -21,14 +21,16 @@ def forecast_documents(forecasts: DataFrame) -> DataFrame:
     )
     members = F.array_join(F.sort_array(F.collect_list(member)), ",")
     document = F.when(F.col("status") == "ok", F.concat(F.lit("{"), members, F.lit("}")))
-    return forecasts.groupBy(*_REQUEST).agg(document.otherwise("null").alias("document"))
+    document = document.otherwise("null").alias("document")
+    return forecasts.groupBy(*_REQUEST).agg(*aggregates, document)
 
 
 def store_documents(documents: DataFrame, folder: Folder) -> DataFrame:
     """Write one line of JSON per request, replacing the last run's; return them as read back."""
     path = (folder / "documents").path
-    without_closing_brace = F.regexp_replace(F.to_json(F.struct(*_REQUEST)), r"\}\z", "")
+    others = F.to_json(F.struct(*documents.drop("document").columns))
+    without_closing_brace = F.regexp_replace(others, r"\}\z", "")
     line = F.concat(without_closing_brace, F.lit(',"document":'), "document", F.lit("}"))
     documents.select(line).write.mode("overwrite").text(path)
-    stored = folder.spark.read.schema(_SCHEMA).json(path, mode="FAILFAST")
+    stored = folder.spark.read.schema(documents.schema).json(path, mode="FAILFAST")
     return stored.fillna({"document": "null"})

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hazecast.cli import main
+from hazecast.sources.models import ModelStore
 from hazecast.streaming.readings import StationRuns
 from tests.building import HEADER
 from tests.comparing import stated_result
@@ -34,8 +35,15 @@ def test_ingest_combine_and_prepare_from_staging(small_data, tmp_path):
     for name in ("combined_readings", "hourly_readings"):
         assert pq.read_table(tmp_path / "out" / name)["value"].to_pylist() == [3]
 
+    prepare = f"prepare --data {small_data} --output {tmp_path}/direct --as-of"
+    for as_of, values in {"2024-06-01": [3], "2024-05-31": []}.items():
+        run(f"{prepare} {as_of} --from-archive {tmp_path}/archive")
+        assert pq.read_table(tmp_path / "direct/hourly_readings")["value"].to_pylist() == values
+    with pytest.raises(SystemExit, match="takes all staged"):
+        run(f"{prepare} 2024-06-01 --from-staging {tmp_path}/staging")
 
-def test_prepare_train_and_forecast(small_data, tmp_path):
+
+def test_prepare_train_promote_and_forecast(small_data, folder, tmp_path):
     run(f"prepare --data {small_data} --output {tmp_path}/prepared --as-of 2025-01-15")
     run(f"train --samples {tmp_path}/prepared --output {tmp_path}/models --epochs 20")
     run(f"forecast --data {small_data} --models {tmp_path}/models --output {tmp_path}")
@@ -43,6 +51,14 @@ def test_prepare_train_and_forecast(small_data, tmp_path):
     assert forecasts.request_id.nunique() == len(stated_result("distinct_requests", small_data))
     assert forecasts.aqi.notna().any()
 
+    run(f"train --samples {tmp_path}/prepared --output {tmp_path}/models --epochs 1")
+    good, hasty = ModelStore(folder / "models").versions()
+    sources = f"--data {small_data} --models {tmp_path}/models"
+    run(f"promote {sources} --model {hasty} --month 2024-12-01")
+    run(f"forecast {sources} --output {tmp_path} --json")
+    lines = folder.spark.read.schema("version string").json(str(tmp_path / "documents"))
+    assert lines.distinct().collect() == [(good,)]
+
 
 def test_stream(small_data, folder, tmp_path):
     (tmp_path / "readings").mkdir()

@@ -9,19 +9,24 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from hazecast.models.linear import yesterday_model
+from hazecast.models.network import Forecaster
+from hazecast.models.scaler import Scaler
 from hazecast.models.search import SearchSpace
 from hazecast.models.stopping import StoppingRule
 from hazecast.plans import end_to_end, prepare
 from hazecast.plans.prepare import TrainingSet, checked_inputs, prepare_training_set
+from hazecast.plans.promote import check_challenger
+from hazecast.plans.serve import checked_requests, serve_version
 from hazecast.plans.train import TrainingSettings, train_and_evaluate
-from hazecast.queries import serving
+from hazecast.queries import accuracy, serving, training
 from hazecast.sources.files import Folder
-from hazecast.sources.models import ModelStore
-from hazecast.sources.tables import Tables
+from hazecast.sources.models import ModelStore, read_forecaster
+from hazecast.sources.tables import MissingColumnsError, Tables
 from hazecast.streaming import retrain
 from hazecast.streaming.job import read_landed
-from tests.brute_force import root_mean_square, sample_set, tensor
-from tests.building import table
+from tests.brute_force import root_mean_square, sample_set, standardized_samples, tensor
+from tests.building import planted_features, table
 from tests.comparing import assert_same_rows, rows_of, stated_result
 
 AS_OF = date(2025, 1, 15)
@@ -31,6 +36,13 @@ def stop(*_):
     raise InterruptedError
 
 
+def repeating_model(bias):
+    """Predicts the day before, plus a constant."""
+    network = yesterday_model()
+    network.head[-1] = bias
+    return Forecaster(network, Scaler((0.0,) * 24, (1.0,) * 24))
+
+
 def scoped_copy(data_dir, target, first_month, landed_before=datetime.max):
     """A data set with only the readings that a run takes: twelve months of selected stations."""
     readings = pq.read_table(data_dir / "readings.parquet")
@@ -63,13 +75,7 @@ def prepared(spark, tables, tmp_path_factory):
 
 
 def test_preparation_cleans_and_scales_only_the_readings_in_scope(spark, prepared, scoped):
-    raw = stated_result("training_sequences", scoped)
-    scaler = stated_result("fit_scaler", scoped).sort_by("channel_no")
-    mean, scale = scaler["mean"].to_numpy(), scaler["scale"].to_numpy()
-    x, y = (tensor(raw["x"], 24, 24) - mean) / scale, (tensor(raw["y"], 24) - mean[0]) / scale[0]
-    expected = raw.set_column(2, "x", pa.array(x.tolist(), from_pandas=True))
-    expected = expected.set_column(3, "y", pa.array(y.tolist()))
-    assert_same_rows(TrainingSet.load(prepared).samples(), expected)
+    assert_same_rows(TrainingSet.load(prepared).samples(), standardized_samples(scoped))
 
     stored = {
         "scaler": "fit_scaler",
@@ -145,6 +151,77 @@ def test_a_restart_goes_on_from_the_last_finished_stage(
     assert np.corrcoef(pairs[["pm25", "value"]].dropna().rank().T)[0, 1] > 0.7
 
 
+def test_runs_with_other_dates_or_settings_never_share_results(tables, folder):
+    def total(as_of, **settings):
+        run = end_to_end.readings_to_forecast(
+            tables, folder, as_of, settings=TrainingSettings(**settings)
+        )
+        return sorted(run.dropna().toArrow()["pm25"].to_pylist())
+
+    first, other_date = total(AS_OF), total(date(2024, 10, 1))
+    assert total(AS_OF) == first != other_date
+    assert total(AS_OF, seed=1) != first
+    assert len(ModelStore(folder / "models").versions()) == 3
+
+
+def test_only_a_better_version_enters_service_and_a_repeated_check_changes_nothing(spark, folder):
+    features, models = planted_features(spark, stations=2, hours=900), ModelStore(folder)
+    for name, bias in {"old": 3, "good": 0, "bad": 9, "equal": 0}.items():
+        models.save(repeating_model(bias), name)
+    models.decide("old")
+
+    def check(version, month=date(2024, 2, 1)):
+        compared = check_challenger(features, models, version, month)
+        return rows_of(compared.groupBy("promoted").count()), models.locate()[0]
+
+    # February starts at hour 744, and the last 24 hours anchor no sample.
+    samples = 2 * (900 - 744 - 24)
+    assert check("bad") == ([(False, samples)], "old")
+    assert check("good", date(2024, 3, 1)) == ([], "old")
+    assert check("good") == check("good") == ([(True, samples)], "good")
+    assert check("equal", date(2024, 1, 9)) == ([(False, 2 * (744 - 23))], "good")
+    _, _, promotion, _ = models.decisions()
+    assert (promotion["champion"], promotion["samples"]) == ("old", samples)
+    assert promotion["challenger_rmse"] < promotion["champion_rmse"]
+
+
+def test_a_new_version_contests_the_stored_lstm_on_the_next_month(spark, small_data, tmp_path):
+    compared = training.retrain_champion_check(spark, str(small_data), str(tmp_path))
+    january = accuracy.score_lstm_model(spark, str(small_data)).where("year(time) = 2025")
+    assert_same_rows(compared.selectExpr("location", "time", "champion AS predicted"), january)
+    rows = compared.toArrow()
+    for name in ("champion", "challenger"):
+        error = root_mean_square(tensor(rows[name], 24) - tensor(rows["actual"], 24))
+        assert rows[f"{name}_rmse"].unique().to_pylist() == [pytest.approx(error)]
+
+
+def test_a_version_is_served_as_json_whatever_was_saved_since(spark, tables, small_data, folder):
+    models = ModelStore(folder / "models")
+    models.save(read_forecaster(tables, "lstm_current"), "wanted")
+    models.save(repeating_model(0), "later")
+    answers = serve_version(*checked_requests(tables), models, "wanted", folder)
+    with pytest.raises(FileNotFoundError):
+        serve_version(*checked_requests(tables), models, "absent", folder)
+
+    documents = serving.forecast_documents(spark, str(small_data))
+    assert_same_rows(answers.select(*documents.columns), documents)
+    assert rows_of(answers.select("version").distinct()) == [("wanted",)]
+    values = serving.forecast_addresses(spark, str(small_data)).dropna(subset="pm25")
+    assert_same_rows(
+        answers.selectExpr("request_id", "posexplode(pm25) AS (position, pm25)"),
+        values.selectExpr("request_id", "horizon - 1 AS position", "pm25"),
+    )
+
+
+def test_requests_without_an_address_column_are_refused(spark, small_data, tmp_path):
+    for name in ("gazetteer", "history_responses", "weather_responses"):
+        shutil.copy(small_data / f"{name}.parquet", tmp_path)
+    asked = pq.read_table(small_data / "forecast_requests.parquet").drop_columns("address")
+    pq.write_table(asked, tmp_path / "forecast_requests.parquet")
+    with pytest.raises(MissingColumnsError, match="address"):
+        checked_requests(Tables(spark, str(tmp_path)))
+
+
 def test_retraining_takes_each_reading_once_and_keeps_every_version(
     spark, tables, small_data, folder, tmp_path_factory, monkeypatch
 ):
