@@ -7,7 +7,6 @@ Paths are opened by PyArrow, which reaches local, HDFS, S3 and GCS storage.
 
 import io
 import operator
-import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -22,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazecast.llm.warc_records import BLANK_LINE, encode_record, read_records
+from hazecast.sources.files import open_store
 
 RECORDS = """
     warc_type string, warc_record_id string, warc_date string, warc_target_uri string,
@@ -108,7 +108,7 @@ class WarcReader(datasource.DataSourceReader):
 
     def partitions(self) -> list[Files]:
         """Small files share a task. No file is split, as a payload can look like a record start."""
-        store, root = _open_store(self._options["path"])
+        store, root = open_store(self._options["path"])
         files = [store.get_file_info(root)]
         if not files[0].is_file:
             found = store.get_file_info(fs.FileSelector(root, recursive=True))
@@ -125,7 +125,7 @@ class WarcReader(datasource.DataSourceReader):
         return groups
 
     def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
-        store, _ = _open_store(self._options["path"])
+        store, _ = open_store(self._options["path"])
         rows, size = [], 0
         for path in partition.paths:
             for row in self._rows(store, path):
@@ -165,7 +165,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         self._level = int(options.get("compressionLevel", 1))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Files:
-        store, folder = _open_store(self._path)
+        store, folder = open_store(self._path)
         store.create_dir(folder)
         members = (member for batch in iterator for member in self._encode(batch))
         drafts = Files([])
@@ -180,13 +180,13 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return drafts
 
     def commit(self, messages: list[Files | None]) -> None:
-        store, folder = _open_store(self._path)
+        store, folder = open_store(self._path)
         store.create_dir(folder)
         for draft in _paths(messages):
             store.move(draft, draft.removesuffix(".open"))
 
     def abort(self, messages: list[Files | None]) -> None:
-        store, _ = _open_store(self._path)
+        store, _ = open_store(self._path)
         for draft in _paths(messages):
             store.delete_file(draft)
 
@@ -239,9 +239,5 @@ def _is_archive(path: str) -> bool:
     return path.endswith((".warc", ".warc.gz"))
 
 
-def _open_store(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
-
-
 def _paths(messages: list[Files | None]) -> Iterator[str]:
     return (path for message in messages if message for path in message.paths)
