@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from hazecast.session import apply_defaults
 from hazecast.sources.files import Folder
 
+FINGERPRINT = "struct<high long, low long>"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a corpus folder."""
@@ -18,9 +20,9 @@ def fingerprint(*columns: Column | str) -> Column:
 
     It is never null. Rows that agree in these columns share it, and so share their result.
     """
-    return F.struct(
-        F.xxhash64(F.lit(1), *columns).alias("high"), F.xxhash64(F.lit(2), *columns).alias("low")
-    )
+    halves = F.struct(F.xxhash64(F.lit(1), *columns), F.xxhash64(F.lit(2), *columns))
+    # A key read back from Parquet has this type. Joining it to another would cost a shuffle.
+    return halves.cast(FINGERPRINT)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

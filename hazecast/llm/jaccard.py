@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.arrays import changes, owners_of
 from hazecast.llm.forest import Forest
-from hazecast.llm.frames import fingerprint, unused_name
+from hazecast.llm.frames import FINGERPRINT, fingerprint, unused_name
 from hazecast.llm.linking import Tile, distinct_items, link_classes
 from hazecast.llm.texts import shingles, text_slices
 from hazecast.operators.joins import join_lookup
@@ -80,7 +80,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
         F.make_valid_utf8("text").alias("text"),
     )
     prefixes = similarity.forest.prefixes(similarity.threshold, similarity.recall)
-    schema = "id long, key struct<high long, low long>, weight long, buckets array<long>"
+    schema = f"id long, key {FINGERPRINT}, weight long, buckets array<long>"
     signed = keyed.mapInArrow(partial(_sign, similarity=similarity, prefix=prefixes[-1]), schema)
     signed = materialize(signed, "signed_documents")
     items = materialize(distinct_items(signed, "weight", "buckets"), "distinct_texts")
