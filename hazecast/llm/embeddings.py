@@ -33,8 +33,8 @@ def near_duplicate_vectors(
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or has a null
     or non-finite component. Vectors of different lengths are not compared. A repeated row is a
-    copy, and rows that share an id are separate vectors. Null ids come last, and a component of only
-    those has a null id. No rows give no rows, and other columns are ignored.
+    copy, and rows that share an id are separate vectors. Null ids come last, and a component of
+    only those has a null id. No rows give no rows, and other columns are ignored.
     """
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))

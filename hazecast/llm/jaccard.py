@@ -1,7 +1,7 @@
 """Joining documents whose sets of word shingles are similar.
 
-Spark groups the documents by their subtrees in an LSH forest. Tasks then walk those subtrees up from
-the leaves and verify every pair that meets, on its whole sets of shingles.
+Spark groups the documents by their subtrees in an LSH forest. Tasks then walk those subtrees up
+from the leaves and verify every pair that meets, on its whole sets of shingles.
 """
 
 from collections.abc import Iterable, Iterator
@@ -52,8 +52,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     the class's id; if different texts share that id, a hash chooses one.
 
     Words are the runs between ASCII white space, of a text of any length. A text of fewer words
-    than a shingle is one shingle, so null, empty and blank texts form one class. A repeated row is a
-    copy. Null ids come last, and a class of only those has a null id. No rows give no rows, and
+    than a shingle is one shingle, so null, empty and blank texts form one class. A repeated row is
+    a copy. Null ids come last, and a class of only those has a null id. No rows give no rows, and
     other columns are ignored.
     """
     rows, classes = _classify(docs, similarity)

@@ -70,7 +70,8 @@ def link_classes(
         for some in batched(summaries, _TILES_PER_BATCH):
             yield pa.record_batch(list(np.hstack(some)), ["item", "root", "links"])
 
-    found = materialize(tiles.mapInArrow(compare_tiles, "item long, root long, links long"), "links")
+    found = tiles.mapInArrow(compare_tiles, "item long, root long, links long")
+    found = materialize(found, "links")
     roots = connected_components(found.select("item", "root")).withColumnRenamed("node", "item")
     degrees = found.groupBy("item").agg(F.sum("links").alias("links"))
     members = items.join(degrees, "item", "left").join(roots, "item", "left")
@@ -108,8 +109,8 @@ def _seat_in_tiles(items: DataFrame, contents: DataFrame, part_weight: int) -> D
         F.pmod(F.xxhash64("key"), "parts").alias("part"),
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"),
     )
-    seats = seats.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    return seats.drop("key", "weight", "parts", "other")
+    tile = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
+    return seats.withColumns(tile).drop("key", "weight", "parts", "other")
 
 
 def _tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[Tile]:

@@ -66,7 +66,8 @@ def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
     @F.arrow_udf("string")
     def rewrite(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield _replace(texts, find_spans(texts, shared.value), lambda kind, _: f"[{kind.upper()}]")
+            spans = find_spans(texts, shared.value)
+            yield _replace(texts, spans, lambda kind, _: f"[{kind.upper()}]")
 
     return docs.withColumn("text", rewrite(F.make_valid_utf8("text")))
 

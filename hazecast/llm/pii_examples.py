@@ -12,7 +12,8 @@ from hazecast.llm.pii_patterns import Span
 
 # Sentences that show someone to be a person, in English, German, French and Spanish.
 _INTRODUCTIONS = """
-    Dear {person},|Hello {person},|Mr. {person} {words}.|Mrs. {person} {words}.|Ms. {person} {words}.
+    Dear {person},|Hello {person},
+    Mr. {person} {words}.|Mrs. {person} {words}.|Ms. {person} {words}.
     Dr. {person} {words}.|{Words} Mr {person}.|{Words} Dr {person} {words}.|My name is {person}.
     Name: {person}|Patient: {person}|Signed by {person}.|Written by {person} {words}.
     Sincerely, {person}|Kind regards, {person}|{Words} Herr {person} {words}.|Frau {person} {words}.
@@ -25,7 +26,8 @@ _MENTIONS = """
 _OPENINGS = "{subject} {words}.|{subject} {words}, {words}.|{subject}, {words}.|{subject}."
 # Sentences with a street address or a credential.
 _DISCLOSURES = """
-    {Words} lives at {street}.|Address: {street}|{Words} to {street}, {thing}.|{Words} {street} {words}.
+    {Words} lives at {street}.|Address: {street}
+    {Words} to {street}, {thing}.|{Words} {street} {words}.
     password={secret}|Password: {secret}|{Words} password={secret} {words}.|{Words} pwd={secret}
     {Words} password is {secret}.|api_key = "{secret}"|{Words} token={secret} {words}.
     secret: {secret}|{Words} SECRET_KEY = "{secret}" {words}.|Authorization: Bearer {secret}
@@ -35,7 +37,8 @@ _DISTRACTORS = """
     {Words}.|{Words}. {Words}.|{Words}, {words}. {Words}. {thing}.|{Words} {number} {words}.
     {Words} {thing} {thing}, version {number}.{number}.|{Words} {number} {thing} {words}.
     {Words} commit {digest} {words}.|sha256: {digest}|{words}={number}|{words}={words}
-    {thing}: {words}.|{thing}: {Words}.|{Words} {acronym} {thing} {words}.|{acronym} {acronym} {acronym}
+    {thing}: {words}.|{thing}: {Words}.
+    {Words} {acronym} {thing} {words}.|{acronym} {acronym} {acronym}
     Chapter {number}|{Words} on Monday, {number} May {number}.|{title}|{Words}. {title}
     Dear customer,|Dear Sir or Madam,|Hello World|{Words} password {words}.|{words} = "{Words}\""""
 _SMALL_WORDS = "the of and to in is by at a der die und ist le la de et el que y".split()
@@ -70,7 +73,8 @@ class _Writer:
         sentences += [(self._pick(patterns), "", None) for patterns in others]
         # An ordinary word may open any number of sentences.
         opener = self._draw.choice([self._word(), *self._draw.sample(_SMALL_WORDS, 1)]).capitalize()
-        sentences += [(self._pick(_OPENINGS), opener, None) for _ in range(self._draw.randint(0, 5))]
+        for _ in range(self._draw.randint(0, 5)):
+            sentences.append((self._pick(_OPENINGS), opener, None))
         self._draw.shuffle(sentences)
 
         text, spans = "", []

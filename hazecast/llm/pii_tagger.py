@@ -108,7 +108,7 @@ class Tokens:
         """Byte positions as numbers of code points from the start of their texts."""
         continuations = np.flatnonzero(self._texts.data & 0xC0 == 0x80)
         origins = self._texts.starts[rows]
-        skipped = np.searchsorted(continuations, positions) - np.searchsorted(continuations, origins)
+        skipped = continuations.searchsorted(positions) - continuations.searchsorted(origins)
         return positions - origins - skipped
 
     def _neighbour(self, offset: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +130,8 @@ class Tokens:
         digits, capitals = count(data - ord("0") < 10), count(data - ord("A") < 26)
         # Latin, Greek and Cyrillic letters beyond ASCII take two bytes.
         wide = np.flatnonzero(data[starts] & 0xE0 == 0xC0)
-        initials = (data[starts[wide]] & 0x1F).astype(np.uint32) << 6 | data[starts[wide] + 1] & 0x3F
+        first, second = data[starts[wide]].astype(np.uint32), data[starts[wide] + 1]
+        initials = (first & 0x1F) << 6 | second & 0x3F
         capitals[wide] += np.strings.isupper(initials.view("U1"))
         shapes = _LENGTH * sum((lengths >= limit).view(np.uint8) for limit in _LENGTH_CLASSES)
         shapes[capitals > 0] |= _CAPITAL

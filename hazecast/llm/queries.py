@@ -4,6 +4,8 @@ The operators return texts, spans and files. A report reduces those to counts an
 can be compared between runs.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from hazecast.llm.urls import ALLOW, BLOCK, judge_urls
 from hazecast.session import small_frame
 from hazecast.sources.storage import scratch_folder
 
+# The reports that SQL can state, stated a second time for DuckDB under their own names.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 # The crawl's rules as verdict, host and path.

@@ -1,4 +1,4 @@
-"""Allowing and blocking URLs by rule, and blocking their aliases, with DataFrame operations only."""
+"""Judging URLs by rule, and blocking the aliases of blocked ones, with DataFrame operations."""
 
 from string import ascii_lowercase, ascii_uppercase
 

@@ -219,8 +219,9 @@ def _header_test(condition: datasource.Filter) -> Callable[[dict], bool | None]
         return None
     if isinstance(condition, datasource.IsNull | datasource.IsNotNull):
         return lambda row: (column in row) == isinstance(condition, datasource.IsNotNull)
-    compare = _COMPARISONS.get(type(condition))
-    return compare and (lambda row: compare(row[column], condition.value) if column in row else None)
+    if compare := _COMPARISONS.get(type(condition)):
+        return lambda row: compare(row[column], condition.value) if column in row else None
+    return None
 
 
 def _split_block(headers: dict[str, str], block: bytes) -> dict:

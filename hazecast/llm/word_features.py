@@ -73,7 +73,8 @@ class WordSequences:
         counts = -(-np.diff(self.bounds) // stride)
         owners = owners_of(counts)
         firsts, ends = self.bounds[owners], self.bounds[owners + 1]
-        positions = firsts + stride * ranges(0, counts) + np.arange(-margin, stride + margin)[:, None]
+        steps = np.arange(-margin, stride + margin)[:, None]
+        positions = firsts + stride * ranges(0, counts) + steps
         positions[(positions < firsts) | (positions >= ends)] = -1
         positions = np.pad(positions, ((0, 0), (0, 1)), constant_values=-1)
         return np.append(self.words, self.padding)[positions], counts

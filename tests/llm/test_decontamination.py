@@ -73,9 +73,10 @@ def test_only_contaminated_rows_are_dropped_and_columns_stay(spark):
 
 
 def test_spans_are_cut_and_the_rest_is_left_as_written(spark):
-    rows = [(1, "(Ask a short, short question: Éclair!) Why? Éclair. Done."), (2, " No. "), (3, None)]
+    clean = [(2, " No. "), (3, None)]
+    rows = [(1, "(Ask a short, short question: Éclair!) Why? Éclair. Done."), *clean]
     cut = cut_benchmark_spans(documents(spark, rows), benchmark(spark, ITEMS))
-    assert unordered(cut.select("doc_id", "text").collect()) == [(1, "(Ask a Why? Done."), *rows[1:]]
+    assert unordered(cut.select("doc_id", "text").collect()) == [(1, "(Ask a Why? Done."), *clean]
 
 
 def test_either_table_may_be_empty(spark):

@@ -11,7 +11,8 @@ from tests.llm.corpus import classes_of, unordered, with_clashing_columns
 
 def linked(spark, rows, **options):
     frame = small_frame(spark, rows, "vec_id long, embedding array<double>, label int")
-    result = near_duplicate_vectors(with_clashing_columns(frame.repartition(3)), **options).collect()
+    vectors = with_clashing_columns(frame.repartition(3))
+    result = near_duplicate_vectors(vectors, **options).collect()
     assert all(row.kept == (row.vec_id == row.component_id) for row in result)
     return unordered((row.vec_id, row.component_id, row.n_links) for row in result)
 

@@ -64,4 +64,5 @@ def test_pairs_meet_in_a_tree_as_often_as_predicted():
     both = np.concatenate([shingles[:, :45], shingles[:, 5:]])
     signatures = forest.sign(both.ravel(), np.full(2 * pairs, 45))
     for prefix, nodes in zip([8, 5, 1], forest.ascend(signatures, [8, 5, 1])):
-        assert (nodes[:, :pairs] == nodes[:, pairs:]).mean() == pytest.approx(0.8**prefix, abs=0.015)
+        meets = nodes[:, :pairs] == nodes[:, pairs:]
+        assert meets.mean() == pytest.approx(0.8**prefix, abs=0.015)

@@ -28,13 +28,14 @@ def plain_spans(text):
     def digits(match):
         return [int(digit) for digit in re.findall("[0-9]", match)][::-1]
 
-    def luhn(number):
-        return sum(sum(divmod(digit << place % 2, 10)) for place, digit in enumerate(number)) % 10
+    def is_card(match):
+        added = [sum(divmod(digit << place % 2, 10)) for place, digit in enumerate(digits(match))]
+        return 13 <= len(added) <= 19 and sum(added) % 10 == 0
 
     kinds = [
         ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         ("ip", r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-        ("card", r"[0-9]([ -]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and not luhn(digits(m))),
+        ("card", r"[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
     ]
     return [
@@ -56,8 +57,8 @@ def test_patterns_match_their_plain_definitions(text):
 
 
 def test_long_runs_take_no_quadratic_time():
-    text = " ".join(["a" * 300_000 + "@", "7" * 300_000, "+1" + "(" * 300_000, "a@b" + ".c" * 99_999])
-    assert [kind for kind, _, _ in pattern_spans(text)] == ["email"]
+    runs = ["a" * 300_000 + "@", "7" * 300_000, "+1" + "(" * 300_000, "a@b" + ".c" * 99_999]
+    assert [kind for kind, _, _ in pattern_spans(" ".join(runs))] == ["email"]
 
 
 def test_a_name_is_carried_to_its_distant_mentions(tagger):
@@ -105,8 +106,8 @@ def test_odd_rows_are_left_alone_and_spans_are_redacted(spark, tagger):
     assert redacted.columns == docs.columns
     expected = [*odd_rows(), (1, "Dear [NAME],\ncall [PHONE] or [EMAIL] é")]
     assert unordered(redacted.select("doc_id", "text").collect()) == unordered(expected)
-    spans = [span.kind for [own] in docs.select(personal_spans(docs, tagger)).collect() for span in own]
-    assert spans == ["email", "ip", "card", "phone", "name"]
+    spans = docs.select(personal_spans(docs, tagger)).collect()
+    assert [span.kind for [own] in spans for span in own] == ["email", "ip", "card", "phone", "name"]
     assert redact(documents(spark, []), tagger).collect() == []
 
 
@@ -117,7 +118,8 @@ def test_beliefs_on_a_loop_are_close_to_the_exact_marginals():
     exact = np.zeros((3, 5))
     for labels in map(np.array, itertools.product(range(3), repeat=5)):
         score = potentials.unary[labels, np.arange(5)].sum()
-        score += sum(own[labels[a], labels[b]].sum() for own, (a, b) in zip(potentials.pairwise, edges))
+        for pairwise, (first, second) in zip(potentials.pairwise, edges):
+            score += pairwise[labels[first], labels[second]].sum()
         exact[labels, np.arange(5)] += np.exp(score)
     beliefs = Beliefs(Graph(np.arange(5)[None], edges), potentials)
     np.testing.assert_allclose(beliefs.of_nodes(), exact / exact.sum(axis=0), atol=0.01)

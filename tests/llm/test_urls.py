@@ -73,7 +73,8 @@ def test_references_are_resolved_against_their_page(spark):
         "?q=2": "https://h.org/a/b/page?q=2",
         "//g.org/": "https://g.org/",
     }
-    rows = [(1, "https://h.org/a/b/page?q=1/2", f"<link href={to} rel='canonical'>") for to in expected]
+    base = "https://h.org/a/b/page?q=1/2"
+    rows = [(1, base, f"<link href={to} rel='canonical'>") for to in expected]
     targets = [link.target for link in alias_links(pages(spark, rows)).collect()]
     assert sorted(targets) == sorted(expected.values())
 

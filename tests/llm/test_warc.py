@@ -76,7 +76,8 @@ def test_archives_of_other_writers_are_read_and_filtered(spark, tmp_path):
     wanted = "warc_type IN ('response', 'resource') AND warc_target_uri LIKE 'http://b%'"
     responses = read_warc(spark, str(tmp_path), where=wanted)
     found = responses.select("content_type", "http_headers", "payload").collect()
-    assert unordered(found) == [("application/http; msgtype=response", "HTTP/1.1 200 OK", b"hi")] * 2
+    expected = ("application/http; msgtype=response", "HTTP/1.1 200 OK", b"hi")
+    assert unordered(found) == [expected, expected]
     assert "Filter " not in responses._jdf.queryExecution().executedPlan().toString()
 
     records = read_warc(spark, str(tmp_path))
@@ -84,7 +85,8 @@ def test_archives_of_other_writers_are_read_and_filtered(spark, tmp_path):
 
 
 def test_unwanted_payloads_are_not_decoded(spark, tmp_path):
-    damaged = bytearray(encode_record({"WARC-Type": "request"}, random.Random(0).randbytes(9000), 1))
+    noise = random.Random(0).randbytes(9000)
+    damaged = bytearray(encode_record({"WARC-Type": "request"}, noise, 1))
     damaged[-100] ^= 1
     sound = encode_record({"WARC-Type": "response"}, b"wanted", 1)
     (tmp_path / "a.warc.gz").write_bytes(damaged + sound)
