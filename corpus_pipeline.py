@@ -1,13 +1,13 @@
 """From raw documents to packed training sequences.
 
 Toxic documents go, one document of each group of near copies stays, documents that hold benchmark
-text go, personal data is redacted, and the rest is tokenized and packed. ``sf_dir`` is a folder with
-the tables ``documents``, ``labels`` and ``benchmark``.
+text go, personal data is redacted, and the rest is tokenized and packed. ``sf_dir`` is a folder
+with the tables ``documents``, ``labels`` and ``benchmark``.
 
 Every stage but the last returns the columns that it was given, whatever their names. Null and empty
-texts are copies of each other, so one of them stays and is packed as an end-of-document id. Texts of
-any length are read whole, repeated rows become one, ids may be null or shared, and an empty table
-stays empty.
+texts are copies of each other, so one of them stays and is packed as an end-of-document id. Texts
+of any length are read whole, repeated rows become one, ids may be null or shared, and an empty
+table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
