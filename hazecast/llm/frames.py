@@ -1,5 +1,8 @@
 """DataFrame helpers that the corpus operators share."""
 
+import pickle
+
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +34,18 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def broadcast_model[Model](spark: SparkSession, model: Model) -> Broadcast[Model]:
+    """Broadcast an object of fixed size with its code, so executors need no copy of it."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
+class _WithCode:
+    """Broadcasts use the plain pickler, which would only name the object's class."""
+
+    def __init__(self, model: object) -> None:
+        self._pickled = cloudpickle.dumps(model)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)

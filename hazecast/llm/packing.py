@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.arrays import bounds_of, owners_of, ranges
 from hazecast.llm.blocks import Blocks
+from hazecast.llm.frames import broadcast_model
 from hazecast.llm.tokenizing import Encoder
 
 _ID = np.dtype("<u4")
@@ -42,7 +43,7 @@ def pack_documents(
     or one with a null ``doc_id``. Pieces of equal length are placed in the order of ``doc_id``.
     No rows give no pieces, and other columns are ignored.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
+    encoder = broadcast_model(docs.sparkSession, Encoder(tokenizer_path))
 
     def pack_pool(pool: int, block: pa.Table) -> pa.Table:
         # A task has one core, but the tokenizer would start a thread for each of the machine's.

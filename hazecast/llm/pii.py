@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.llm.frames import broadcast_model
 from hazecast.llm.pii_examples import annotated_examples
 from hazecast.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from hazecast.llm.pii_tagger import LEARNED_KINDS, Tagger
@@ -47,7 +48,7 @@ def personal_spans(docs: DataFrame, tagger: Tagger) -> Column:
     as one graph. The result depends on the text alone, so ids, repeated rows and other columns do
     not matter. The tagger's size is bounded by its training sample.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    shared = broadcast_model(docs.sparkSession, tagger)
 
     @F.arrow_udf("array<struct<kind string, start long, end long>>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -61,7 +62,7 @@ def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     Overlapping spans become one tag, that of the first. A null text stays null.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    shared = broadcast_model(docs.sparkSession, tagger)
 
     @F.arrow_udf("string")
     def rewrite(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

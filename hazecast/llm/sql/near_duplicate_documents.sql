@@ -1,9 +1,11 @@
-WITH RECURSIVE shingles AS (
-    SELECT doc_id, len(distinct_shingles) AS size, unnest(distinct_shingles) AS shingle
-    FROM (SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[^\x20\x09-\x0D]+') AS words,
-                 list_distinct([words[i + 1:i + 5] FOR i IN range(greatest(len(words) - 4, 1))])
-                     AS distinct_shingles
-          FROM documents)
+WITH RECURSIVE docs AS (
+    SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[^\x20\x09-\x0D]+') AS words FROM documents
+), shingles AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size
+    FROM (SELECT DISTINCT doc_id,
+                 unnest([array_to_string(words[i + 1:i + 5], ' ') FOR i IN range(greatest(len(words) - 4, 1))])
+                     AS shingle
+          FROM docs)
 ), links AS (
     SELECT a.doc_id, b.doc_id AS other
     FROM shingles a JOIN shingles b USING (shingle)

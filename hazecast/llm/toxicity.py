@@ -21,6 +21,7 @@ from hazecast.llm.arrays import (
     owners_of,
     slices_by_weight,
 )
+from hazecast.llm.frames import broadcast_model
 from hazecast.llm.gru import Reading, Weights, sigmoid
 from hazecast.llm.texts import TextColumn, text_slices
 from hazecast.llm.word_features import WORD_BIT, Features, Vocabulary, WordSequences
@@ -117,7 +118,7 @@ def toxicity_score(docs: DataFrame, model: ToxicityModel) -> Column:
     alone, so ids, repeated rows and other columns do not matter. The model's size is fixed by the
     training settings.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs.sparkSession, model)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
