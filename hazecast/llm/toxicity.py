@@ -42,17 +42,17 @@ class Training:
 
     The vocabulary is up to ``features`` words and n-grams whose lean to toxic texts has a
     log-likelihood ratio of ``least_evidence``. With any others the network memorizes its sample.
+    Training has one round for each of the ``learning_rates``.
     """
 
     examples_per_label: int = 1500
     longest_example: int = 16_000
     features: int = 16_384
     least_evidence: float = 5.0
-    rounds: int = 3
-    steps_per_round: int = 60
+    learning_rates: tuple[float, ...] = (0.02, 0.02, 0.01, 0.005, 0.002)
+    steps_per_round: int = 50
     batch: int = 64
-    learning_rate: float = 0.02
-    dropout: float = 0.3
+    dropout: float = 0.2
     penalty: float = 0.003
     seed: int = 0
 
@@ -153,10 +153,10 @@ def train(texts: TextColumn, is_toxic: np.ndarray, training: Training) -> Toxici
     windows, counts = sequences.windows(_STRIDE, _MARGIN)
     by_label = [used[~is_toxic[used]], used[is_toxic[used]]]
     arrays = (model.embeddings, *model.weights)
-    optimizers = [Adam(array, training.learning_rate) for array in arrays]
     # Until the network has an opinion, the windows with the most known features are the worst.
     known = np.diff(padded.bounds)[windows].sum(axis=0)
-    for done in range(training.rounds):
+    for done, learning_rate in enumerate(training.learning_rates):
+        optimizers = [Adam(array, learning_rate) for array in arrays]
         worst = _worst_windows(model.read(features, windows) if done else known, counts)
         for _ in range(training.steps_per_round):
             chosen = np.concatenate([random.choice(rows, training.batch // 2) for rows in by_label])
