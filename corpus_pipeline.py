@@ -10,6 +10,8 @@ of any length are read whole, repeated rows become one, ids may be null or share
 table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from hazecast.llm.jaccard import drop_near_duplicates
 from hazecast.llm.pii import redact, starter_tagger
 from hazecast.llm.queries import checksummed_pieces, corpus_toxicity_model
 from hazecast.llm.toxicity import drop_toxic
-from hazecast.sources.storage import materialize
+from hazecast.session import build_session
+from hazecast.sources.storage import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +65,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to shared storage and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    for number, (name, stage) in enumerate(STAGES):
+        previous, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        if number:
+            release(previous)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
