@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.operators import series
 from hazecast.operators.cleaning import POSITION, station_directory, station_hours
+from hazecast.operators.joins import join_lookup
 from hazecast.operators.nearest import NearestIndex
 from hazecast.plans.observations import clean_hours, stored_stations
+from hazecast.sources.storage import materialize
 from hazecast.sources.tables import Tables
 
 
@@ -18,8 +20,10 @@ def address_nearest_station(spark: SparkSession, data_dir: str, miles: float = 3
     """The closest station to each known address; null where none is nearer than ``miles``."""
     stations = station_names(spark, data_dir).select("location", *POSITION)
     places = Tables(spark, data_dir)["gazetteer"].select("place_id", "lat", "lon")
-    matched = NearestIndex(stations, POSITION, miles).match(places, ("lat", "lon"))
-    return matched.select("place_id", "location", "distance_mi")
+    positions = places.select("lat", "lon").distinct()
+    matched = NearestIndex(stations, POSITION, miles).match(positions, ("lat", "lon"))
+    nearest = materialize(matched.select("lat", "lon", "location", "distance_mi"), "nearest")
+    return join_lookup(places, nearest, ["lat", "lon"], "left").drop("lat", "lon")
 
 
 def fill_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
