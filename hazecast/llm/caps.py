@@ -2,7 +2,7 @@
 Directions in Nearest Neighbor Searching with Applications to Lattice Sieving" (2016).
 
 A filter is a direction, and a vector passes it if their inner product exceeds a threshold. A code's
-directions are all concatenations of one codeword per block of coordinates. There are billions, but
+directions are all concatenations of one codeword per block of coordinates. There are millions, but
 those that a vector passes can be listed from its few hundred inner products with the codewords.
 """
 
@@ -13,10 +13,10 @@ import numpy as np
 
 from hazecast.llm.arrays import bounds_of, owners_of, ranges
 
-_BLOCKS = 4
+# Fewer blocks give more independent filters, but need more codewords for as many of them.
+_LEAST_BLOCKS, _MOST_CODEWORDS = 3, 512
 _LEAST_DIMENSIONS = 64
-_PASSED_PER_CODE = 4
-_FILTERS_PER_VECTOR = 1 << 13
+_FILTERS_PER_VECTOR = 512
 _TRIAL_PAIRS = 4000
 
 
@@ -30,12 +30,12 @@ class CapFilters:
 
     def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every filter that each unit vector passes, as row numbers and filter numbers."""
-        block_size, size = self.codewords.shape[2:]
+        blocks, block_size, size = self.codewords.shape[1:]
         rotated = (vectors @ self.rotation).astype(np.float32)
-        blocks = rotated.reshape(len(vectors), _BLOCKS, block_size).transpose(1, 0, 2)
-        decoded = [list_decode(blocks @ code, self.threshold) for code in self.codewords]
+        split = rotated.reshape(len(vectors), blocks, block_size).transpose(1, 0, 2)
+        decoded = [list_decode(split @ code, self.threshold) for code in self.codewords]
         rows, filters = (np.concatenate(parts) for parts in zip(*decoded))
-        return rows, filters + size**_BLOCKS * owners_of([len(part) for part, _ in decoded])
+        return rows, filters + size**blocks * owners_of([len(part) for part, _ in decoded])
 
 
 def design_filters(
@@ -43,18 +43,20 @@ def design_filters(
 ) -> CapFilters:
     """Filters of which a pair at ``cosine`` shares one with probability ``recall``.
 
-    The codes grow with the ``population``, so that unrelated vectors rarely meet at any size. The
-    number of codes follows from how often one code catches random pairs at that cosine.
+    The codes grow with the ``population``, so that unrelated vectors rarely meet at any size, and a
+    vector passes one filter of each code on average. The number of codes follows from how often one
+    code catches random pairs at that cosine.
     """
     random = np.random.default_rng([seed, dimensions])
-    block_size = math.ceil(max(dimensions, _LEAST_DIMENSIONS) / _BLOCKS)
-    space = block_size * _BLOCKS
-    size = math.ceil((max(population, 1) * _FILTERS_PER_VECTOR) ** (1 / _BLOCKS))
-    threshold = _cap_threshold(space, _PASSED_PER_CODE / size**_BLOCKS)
+    directions = max(population, 1) * _FILTERS_PER_VECTOR
+    blocks = max(_LEAST_BLOCKS, math.ceil(math.log(directions, _MOST_CODEWORDS)))
+    block_size = math.ceil(max(dimensions, _LEAST_DIMENSIONS) / blocks)
+    space, size = block_size * blocks, math.ceil(directions ** (1 / blocks))
+    threshold = _cap_threshold(space, 1 / size**blocks)
 
     def draw_codes(count: int) -> np.ndarray:
-        words = random.standard_normal((count, _BLOCKS, block_size, size), np.float32)
-        return words / np.linalg.norm(words, axis=2, keepdims=True) / math.sqrt(_BLOCKS)
+        words = random.standard_normal((count, blocks, block_size, size), np.float32)
+        return words / np.linalg.norm(words, axis=2, keepdims=True) / math.sqrt(blocks)
 
     caught = _share_caught(CapFilters(np.eye(space), draw_codes(1), threshold), cosine, random)
     codes = math.ceil(math.log(1 - recall) / math.log(1 - caught))
