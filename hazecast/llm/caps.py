@@ -22,18 +22,24 @@ _TRIAL_PAIRS = 4000
 
 @dataclass(frozen=True)
 class CapFilters:
-    """``codewords`` is codes x blocks x block size x codewords; ``rotation`` comes before it."""
+    """``codewords`` is codes x blocks x block size x codewords.
+
+    After the ``rotation``, each code takes the coordinates in its own row of ``orders``. With a
+    common order, a vector that is uneven among the blocks would pass few filters of any code.
+    """
 
     rotation: np.ndarray
+    orders: np.ndarray
     codewords: np.ndarray
     threshold: float
 
     def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every filter that each unit vector passes, as row numbers and filter numbers."""
         blocks, block_size, size = self.codewords.shape[1:]
-        rotated = (vectors @ self.rotation).astype(np.float32)
-        split = rotated.reshape(len(vectors), blocks, block_size).transpose(1, 0, 2)
-        decoded = [list_decode(split @ code, self.threshold) for code in self.codewords]
+        rotated, decoded = (vectors @ self.rotation).astype(np.float32), []
+        for order, code in zip(self.orders, self.codewords):
+            split = rotated.take(order, axis=1).reshape(len(vectors), blocks, block_size)
+            decoded.append(list_decode(split.transpose(1, 0, 2) @ code, self.threshold))
         rows, filters = (np.concatenate(parts) for parts in zip(*decoded))
         return rows, filters + size**blocks * owners_of([len(part) for part, _ in decoded])
 
@@ -54,14 +60,14 @@ def design_filters(
     space, size = block_size * blocks, math.ceil(directions ** (1 / blocks))
     threshold = _cap_threshold(space, 1 / size**blocks)
 
-    def draw_codes(count: int) -> np.ndarray:
-        words = random.standard_normal((count, blocks, block_size, size), np.float32)
-        return words / np.linalg.norm(words, axis=2, keepdims=True) / math.sqrt(blocks)
+    def draw(codes: int, rotation: np.ndarray) -> CapFilters:
+        words = random.standard_normal((codes, blocks, block_size, size), np.float32)
+        words /= np.linalg.norm(words, axis=2, keepdims=True) * math.sqrt(blocks)
+        return CapFilters(rotation, random.random((codes, space)).argsort(), words, threshold)
 
-    caught = _share_caught(CapFilters(np.eye(space), draw_codes(1), threshold), cosine, random)
-    codes = math.ceil(math.log(1 - recall) / math.log(1 - caught))
+    caught = _share_caught(draw(1, np.eye(space)), cosine, random)
     rotation = np.linalg.qr(random.standard_normal((space, dimensions)))[0].T
-    return CapFilters(rotation, draw_codes(codes), threshold)
+    return draw(math.ceil(math.log(1 - recall) / math.log(1 - caught)), rotation)
 
 
 def list_decode(scores: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:

@@ -62,7 +62,9 @@ def test_list_decoding_finds_exactly_the_exceeding_directions():
     assert sorted(zip(*list_decode(scores, 4))) == expected
 
 
-@pytest.mark.parametrize(("dimensions", "population"), [(64, 50_000), (8, 100), (301, 10_000)])
+@pytest.mark.parametrize(
+    ("dimensions", "population"), [(64, 50_000), (8, 100), (301, 10_000), (64, 10**9)]
+)
 def test_pairs_at_the_threshold_are_found_and_unrelated_ones_rarely_meet(dimensions, population):
     ones, across = unit(np.random.default_rng(2).standard_normal((2, 2000, dimensions)))
     across = unit(across - (across * ones).sum(axis=1, keepdims=True) * ones)
