@@ -14,7 +14,7 @@ from hazecast.llm.caps import design_filters
 from hazecast.llm.frames import fingerprint
 from hazecast.llm.linking import Tile, distinct_items, link_classes
 from hazecast.operators.joins import join_lookup
-from hazecast.sources.storage import materialize
+from hazecast.sources.storage import materialize, release
 
 
 def near_duplicate_vectors(
@@ -58,6 +58,7 @@ def near_duplicate_vectors(
 
     contents = items.select("key", "space", "vector", "buckets")
     classes = link_classes(items, contents, partial(_compare, cosine=cosine), part_vectors)
+    release(items)
     component = F.coalesce("class_id", "id")
     return join_lookup(rows.select("id", "key"), classes, ["key"], "left").select(
         F.col("id").alias("vec_id"),

@@ -20,7 +20,7 @@ from hazecast.llm.frames import FINGERPRINT, fingerprint, unused_name
 from hazecast.llm.linking import Tile, distinct_items, link_classes
 from hazecast.llm.texts import shingles, text_slices
 from hazecast.operators.joins import join_lookup
-from hazecast.sources.storage import materialize
+from hazecast.sources.storage import materialize, release
 
 _SIGNED_AT_ONCE_BYTES = 400_000
 _MATRIX_CELLS = 1 << 22
@@ -87,6 +87,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     texts = keyed.select("key", "text").dropDuplicates(["key"])
     compare = partial(_compare, similarity=similarity, prefixes=prefixes)
     classes = link_classes(items, texts, compare, similarity.part_shingles)
+    release(items)
     return signed.select("id", "key"), classes
 
 

@@ -107,7 +107,8 @@ def test_odd_rows_are_left_alone_and_spans_are_redacted(spark, tagger):
     expected = [*odd_rows(), (1, "Dear [NAME],\ncall [PHONE] or [EMAIL] é")]
     assert unordered(redacted.select("doc_id", "text").collect()) == unordered(expected)
     spans = docs.select(personal_spans(docs, tagger)).collect()
-    assert [span.kind for [own] in spans for span in own] == ["email", "ip", "card", "phone", "name"]
+    kinds = [span.kind for [own] in spans for span in own]
+    assert kinds == ["email", "ip", "card", "phone", "name"]
     assert redact(documents(spark, []), tagger).collect() == []
 
 
