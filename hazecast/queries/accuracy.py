@@ -11,6 +11,7 @@ from hazecast.operators import evaluation
 from hazecast.operators.sequences import cut_stretches
 from hazecast.queries import SERVING_MODEL
 from hazecast.queries.features import feature_table
+from hazecast.session import concurrently
 from hazecast.sources.models import read_forecaster, read_forecasters
 from hazecast.sources.tables import Tables
 
@@ -67,6 +68,9 @@ def error_bands_approx(spark: SparkSession, data_dir: str, model: str = SERVING_
 def _scored(
     spark: SparkSession, data_dir: str, model: str, actuals: Sequence[str] = ("y",)
 ) -> DataFrame:
-    forecaster = read_forecaster(Tables(spark, data_dir), model)
-    stretches = cut_stretches(feature_table(spark, data_dir))
+    stretches, forecaster = concurrently(
+        spark,
+        lambda: cut_stretches(feature_table(spark, data_dir)),
+        lambda: read_forecaster(Tables(spark, data_dir), model),
+    )
     return score_samples(stretches, actuals, predicted=forecaster.predict).where("complete")

@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 
 def open_store(path: str) -> tuple[FileSystem, str]:
     """PyArrow's file system for a local path or a URI, and the path within it. Works in tasks."""
-    return FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
+    uri = path.replace("s3a://", "s3://", 1) if ":/" in path else os.path.abspath(path)
+    return FileSystem.from_uri(uri)
 
 
 @dataclass(frozen=True)

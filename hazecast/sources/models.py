@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from itertools import chain, count
 from typing import Any
 
@@ -108,9 +109,11 @@ class ModelStore:
     def save(self, model: Forecaster, version: str | None = None, **records: DataFrame) -> str:
         """Add a version, with any tables that record how it came about. Returns its name."""
         with self.new_version(version) as (version, folder):
-            write_forecaster(model, folder, version)
-            for name, table in records.items():
-                store_table(table, folder, f"{name}.parquet")
+            writes = (
+                partial(store_table, table, folder, f"{name}.parquet")
+                for name, table in records.items()
+            )
+            concurrently(folder.spark, partial(write_forecaster, model, folder, version), *writes)
         return version
 
     def versions(self) -> list[str]:
