@@ -1,6 +1,9 @@
 """Networks, their gradients, their storage and the rules that steer their training."""
 
 import math
+import os
+import subprocess
+import sys
 from dataclasses import replace
 
 import numpy as np
@@ -42,6 +45,15 @@ def test_gradients_match_finite_differences():
     np.testing.assert_allclose(at(weights)[1], slopes, atol=1e-8)
 
 
+def test_ridge_is_fitted_with_several_threads_after_a_fork():
+    program = (
+        "import subprocess, numpy; from hazecast.models.linear import Moments, fit_ridge;"
+        "subprocess.run('true', preexec_fn=int); fit_ridge(Moments(numpy.eye(601)))"
+    )
+    threaded = os.environ | {"OPENBLAS_NUM_THREADS": "8", "PYTHONPATH": os.pathsep.join(sys.path)}
+    subprocess.run([sys.executable, "-c", program], env=threaded, check=True, timeout=60)
+
+
 def test_saved_versions_come_back_exactly_and_a_failed_save_leaves_them_usable(spark, folder):
     store = ModelStore(folder)
     with pytest.raises(FileNotFoundError):
