@@ -71,22 +71,30 @@ def alias_links(pages: DataFrame) -> DataFrame:
 
 
 def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """The winning rule of each address that has one. Only parent domains are looked up."""
+    """The winning rule of each address that has one.
+
+    An address looks up its parent domains, and then its own path cut to each length that their
+    rules have. A site with many pages and many rules therefore never pairs them all.
+    """
     rules = rules.select("verdict", _lower(F.col("host")).alias("domain"), "path").dropna()
-    by_domain = rules.groupBy("domain").agg(F.collect_set(F.struct("path", "verdict")).alias("own"))
-    by_domain = materialize(by_domain, "url_rules")
+    verdict = F.max(F.struct(F.col("verdict") == ALLOW, "verdict")).verdict.alias("verdict")
+    rules = materialize(rules.groupBy("domain", "path").agg(verdict), "url_rules")
+    by_domain = rules.groupBy("domain").agg(F.collect_set(F.length("path")).alias("lengths"))
+    by_domain = materialize(by_domain, "ruled_domains")
     deepest = by_domain.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
 
     parents = (F.substring_index("address.host", ".", -depth) for depth in range(1, deepest + 1))
     domains = addresses.where("address.host != ''").withColumn(
         "domain", F.explode(F.array_distinct(F.array(*parents)))
     )
-    fitting = (
+    openings = (
         join_lookup(domains, by_domain, ["domain"])
-        .select("address", "domain", F.inline("own"))
-        .where(F.col("address.path").startswith(F.col("path")))
-        .withColumn("rule", F.concat("domain", "path"))
+        .select("address", "domain", F.explode("lengths").alias("length"))
+        .where(F.col("length") <= F.length("address.path"))
+        .withColumn("path", F.left("address.path", "length"))
     )
+    fitting = join_lookup(openings, rules, ["domain", "path"])
+    fitting = fitting.withColumn("rule", F.concat("domain", "path"))
     best = F.max(F.struct(F.length("rule"), F.col("verdict") == ALLOW, "rule", "verdict"))
     return fitting.groupBy("address").agg(best.rule.alias("rule"), best.verdict.alias("verdict"))
 

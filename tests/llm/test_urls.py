@@ -1,5 +1,8 @@
 """All URLs and pages here are made up for the tests."""
 
+import random
+from itertools import product
+
 from hazecast.llm.queries import URL_RULES
 from hazecast.llm.urls import alias_links, judge_urls
 from hazecast.session import small_frame
@@ -40,6 +43,21 @@ def test_the_longest_fitting_rule_wins(spark):
     assert unordered(result) == unordered(list(expected.values()) * 3)
 
 
+def test_many_rules_of_one_site_match_brute_force(spark):
+    paths = ["/" + "".join(steps) for n in range(7) for steps in product("aé/", repeat=n)]
+    draw = random.Random(0)
+    verdicts = {path: draw.choice(["allow", "block"]) for path in draw.sample(paths[4:], 300)}
+    rules = [(verdict, "big.org", path) for path, verdict in verdicts.items()]
+    rows = [(n, f"http://www.big.org{path}", None) for n, path in enumerate(paths)]
+
+    def judge(path):
+        best = max(filter(path.startswith, verdicts), key=len, default=None)
+        return path, best and f"big.org{best}", verdicts.get(best, "allow")
+
+    result = judged(spark, rows, rules * 2).select("path", "rule", "verdict").collect()
+    assert unordered(result) == unordered(map(judge, paths))
+
+
 def test_blocks_reach_all_aliases_but_stop_at_an_explicit_allow(spark):
     rows = [
         (1, "http://a.net/es/x", canonical("https://mirror.org/x#top")),
