@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hazecast.llm.arrays import bounds_of, changes, owners_of
 from hazecast.llm.caps import design_filters
 from hazecast.llm.frames import fingerprint
-from hazecast.llm.linking import Tile, distinct_items, link_classes
+from hazecast.llm.linking import ROUNDING_MARGIN, Tile, distinct_items, link_classes
 from hazecast.operators.joins import join_lookup
 from hazecast.sources.storage import materialize, release
 
@@ -57,7 +57,10 @@ def near_duplicate_vectors(
     items = materialize(items, "filtered_vectors")
 
     contents = items.select("key", "space", "vector", "buckets")
-    classes = link_classes(items, contents, partial(_compare, cosine=cosine), part_vectors)
+    at_half_angle = ((1 + cosine) / 2) ** 0.5 + ROUNDING_MARGIN
+    compare = partial(_compare, cosine=cosine)
+    is_in_circle = partial(_is_close, cosine=at_half_angle)
+    classes = link_classes(items, contents, compare, is_in_circle, part_vectors)
     release(items)
     component = F.coalesce("class_id", "id")
     return join_lookup(rows.select("id", "key"), classes, ["key"], "left").select(
@@ -87,6 +90,11 @@ def _decode(batches: Iterable[pa.RecordBatch], **settings: float) -> Iterator[pa
 
 def _compare(tile: Tile, cosine: float) -> np.ndarray:
     """A pair belongs to the highest of the buckets that it shares."""
+    is_close = _is_close(tile, cosine)
+    return is_close & _is_hosted(tile) if is_close.any() else is_close
+
+
+def _is_close(tile: Tile, cosine: float) -> np.ndarray:
     spaces = tile.members["space"].to_numpy()
     is_close = np.zeros((len(spaces), len(spaces)), bool)
     # Only a collision of bucket hashes brings another label or length into a tile.
@@ -96,8 +104,7 @@ def _compare(tile: Tile, cosine: float) -> np.ndarray:
         left, right = chosen < tile.left.stop, chosen >= tile.right.start
         is_close[np.ix_(chosen[left], chosen[right])] = units[left] @ units[right].T >= cosine
     np.fill_diagonal(is_close, False)
-    is_close = is_close[tile.left, tile.right]
-    return is_close & _is_hosted(tile) if is_close.any() else is_close
+    return is_close[tile.left, tile.right]
 
 
 def _is_hosted(tile: Tile) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hazecast.llm.arrays import changes, owners_of
 from hazecast.llm.forest import Forest
 from hazecast.llm.frames import FINGERPRINT, fingerprint, unused_name
-from hazecast.llm.linking import Tile, distinct_items, link_classes
+from hazecast.llm.linking import ROUNDING_MARGIN, Tile, distinct_items, link_classes
 from hazecast.llm.texts import shingles, text_slices
 from hazecast.operators.joins import join_lookup
 from hazecast.sources.storage import materialize, release
@@ -56,7 +56,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     a copy. Null ids come last, and a class of only those has a null id. No rows give no rows, and
     other columns are ignored.
     """
-    rows, classes = _classify(docs, similarity)
+    halfway = (1 + similarity.threshold) / 2 + ROUNDING_MARGIN
+    rows, classes = _classify(docs, similarity, circle_from=halfway)
     is_kept = F.col("leads") & F.col("id").eqNullSafe(F.col("class_id"))
     return join_lookup(rows, classes, ["key"]).select(
         F.col("id").alias("doc_id"), "class_id", "n_links", is_kept.alias("kept")
@@ -64,15 +65,20 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The one kept row of each class of `near_duplicate_classes`, with all its columns."""
-    _, classes = _classify(docs, similarity)
+    """The one kept row of each class of `near_duplicate_classes`, with all its columns.
+
+    No links are counted here, so texts that are linked to one host are not compared further.
+    """
+    _, classes = _classify(docs, similarity, circle_from=similarity.threshold)
     key = unused_name(docs, "key")
     kept = classes.where("leads").select(fingerprint("class_id", "key").alias(key))
     keyed = docs.withColumn(key, fingerprint(F.col("doc_id").cast("long"), fingerprint("text")))
     return keyed.dropDuplicates([key]).join(kept, key, "semi").drop(key)
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def _classify(
+    docs: DataFrame, similarity: Similarity, circle_from: float
+) -> tuple[DataFrame, DataFrame]:
     """The ``id`` and text ``key`` of every row, and the class of every key."""
     keyed = docs.select(
         F.col("doc_id").cast("long").alias("id"),
@@ -86,7 +92,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     items = materialize(distinct_items(signed, "weight", "buckets"), "distinct_texts")
     texts = keyed.select("key", "text").dropDuplicates(["key"])
     compare = partial(_compare, similarity=similarity, prefixes=prefixes)
-    classes = link_classes(items, texts, compare, similarity.part_shingles)
+    is_in_circle = partial(_is_similar, width=similarity.width, least=circle_from)
+    classes = link_classes(items, texts, compare, is_in_circle, similarity.part_shingles)
     release(items)
     return signed.select("id", "key"), classes
 
@@ -129,6 +136,10 @@ def _compare(tile: Tile, similarity: Similarity, prefixes: list[int]) -> np.ndar
     return is_candidate & (_jaccard(hashes, counts, tile) >= similarity.threshold)
 
 
+def _is_similar(tile: Tile, width: int, least: float) -> np.ndarray:
+    return _jaccard(*shingles(tile.members["text"], width), tile) >= least
+
+
 def _jaccard(hashes: np.ndarray, counts: np.ndarray, tile: Tile) -> np.ndarray:
     """Exact similarities, from a product of incidence matrices over the shingles that recur."""
     _, numbers = np.unique(hashes, return_inverse=True)

@@ -4,6 +4,10 @@ A bucket's *host* is its smallest item. The buckets of near copies mostly have t
 item travels once per host and not once per bucket. A host's guests are cut into parts of bounded
 weight, and each pair of parts is a *tile* that one task compares in memory. A tile returns only a
 count of links and one spanning edge per member.
+
+The tiles of a *crowd*, whose guests fill several parts, would grow with the square of its size. So
+its guests are first compared with the host alone. Those close to it form its *circle*, whose
+members count as linked to each other. Only the other guests still have to meet everyone.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -12,14 +16,17 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.arrays import changes
 from hazecast.operators.components import connected_components
 from hazecast.operators.joins import join_lookup
 from hazecast.session import shuffle_partitions
-from hazecast.sources.storage import materialize
+from hazecast.sources.storage import materialize, release
+
+# A circle is drawn this much tighter than need be, so that rounding cannot add a link.
+ROUNDING_MARGIN = 1e-9
 
 _TILE = ("host", "low", "high")
 _TILES_PER_BATCH = 256
@@ -53,32 +60,43 @@ def distinct_items(rows: DataFrame, *carried: str) -> DataFrame:
 
 
 def link_classes(
-    items: DataFrame, contents: DataFrame, compare: Comparison, part_weight: int
+    items: DataFrame,
+    contents: DataFrame,
+    compare: Comparison,
+    is_in_circle: Callable[[Tile], np.ndarray],
+    part_weight: int,
 ) -> DataFrame:
     """Compare the items that share a bucket, and join the linked ones into classes.
 
     ``items`` is a written table of `distinct_items` with ``buckets`` and ``weight``, and
     ``contents`` has one row per ``key``. Returns per ``key`` the ``n_links`` of each of its rows to
     other rows, the smallest id of its class as ``class_id``, and whether it ``leads`` that class.
-    """
-    seats = _seat_in_tiles(items, contents, part_weight)
-    tiles = seats.repartition(shuffle_partitions(items.sparkSession), *_TILE)
-    tiles = tiles.sortWithinPartitions(*_TILE, "part")
-
-    def compare_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries = (_summarize(tile, compare(tile)) for tile in _tiles(batches))
-        for some in batched(summaries, _TILES_PER_BATCH):
-            yield pa.record_batch(list(np.hstack(some)), ["item", "root", "links"])
 
-    found = tiles.mapInArrow(compare_tiles, "item long, root long, links long")
-    found = materialize(found, "links")
-    roots = connected_components(found.select("item", "root")).withColumnRenamed("node", "item")
+    ``is_in_circle`` gets a host on the left and guests on the right. The classes are exact if it
+    admits only guests that are linked to the host. So are the numbers of links if it admits only
+    those within half the linking distance: by the triangle inequality, any two of them are linked.
+    """
+    guests = _guests(items)
+    crowds = guests.groupBy("host").agg(F.ceil(F.sum("weight") / part_weight).alias("parts"))
+    crowds = materialize(crowds.where("parts > 1"), "crowded_hosts")
+    crowded = join_lookup(guests, crowds, ["host"])
+    items = _with_circles(items, crowded, contents, is_in_circle)
+
+    def compare_across_circles(tile: Tile) -> np.ndarray:
+        circles = tile.members["circle"].to_numpy()
+        is_open = circles[tile.left, None] != circles[tile.right]
+        return is_open & compare(tile) if is_open.any() else is_open
+
+    seats = _seat_in_tiles(items, guests, crowded, contents, part_weight)
+    found = materialize(_compare_tiles(seats, compare_across_circles), "links")
+    edges = found.select("item", "root").union(items.select("item", "circle"))
+    roots = connected_components(edges).withColumnRenamed("node", "item")
     degrees = found.groupBy("item").agg(F.sum("links").alias("links"))
     members = items.join(degrees, "item", "left").join(roots, "item", "left")
     members = members.select(
         "key",
         "first_id",
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        (F.coalesce("links", F.lit(0)) + F.col("circle_rows") - 1).alias("n_links"),
         F.coalesce("root", "item").alias("root"),
     )
     members = materialize(members, "class_members")
@@ -90,27 +108,94 @@ def link_classes(
         F.col("leader.first_id").alias("class_id"),
         (F.col("key") == F.col("leader.key")).alias("leads"),
     )
-    return materialize(classes, "classes")
+    classes = materialize(classes, "classes")
+    release(guests, crowds, items, found, members, leaders)
+    return classes
 
 
-def _seat_in_tiles(items: DataFrame, contents: DataFrame, part_weight: int) -> DataFrame:
+def _guests(items: DataFrame) -> DataFrame:
+    """One row per ``host`` and ``item``, with the buckets that bring it there as ``hosted``."""
     entries = items.select("item", "weight", F.explode("buckets").alias("bucket"))
     hosts = entries.groupBy("bucket").agg(F.min("item").alias("host"), F.count("*").alias("size"))
     hosts = materialize(hosts.where("size > 1").drop("size"), "bucket_hosts")
     guests = join_lookup(entries, hosts, ["bucket"]).groupBy("host", "item", "weight")
     guests = materialize(guests.agg(F.collect_list("bucket").alias("hosted")), "guests")
-    crowds = guests.groupBy("host").agg(F.ceil(F.sum("weight") / part_weight).alias("parts"))
-    crowds = materialize(crowds.where("parts > 1"), "crowded_hosts")
+    release(hosts)
+    return guests
+
 
-    visits = join_lookup(guests, crowds, ["host"], "left").fillna({"parts": 1})
-    visits = visits.join(items.select("item", "key", "copies"), "item").join(contents, "key")
+def _with_circles(
+    items: DataFrame,
+    crowded: DataFrame,
+    contents: DataFrame,
+    is_in_circle: Callable[[Tile], np.ndarray],
+) -> DataFrame:
+    """Give each item one ``circle``, its own if it is in no other, and that ``circle_rows``."""
+    items = items.select("item", "key", "copies", "first_id")
+    visits = crowded.select("host", "item", (1 + _lot("parts")).alias("high"))
+    hosts = visits.select("host", F.col("host").alias("item"), "high").distinct()
+    seats = visits.withColumn("part", F.col("high")).union(hosts.withColumn("part", F.lit(0)))
+    wanted = materialize(items.join(crowded, "item", "semi"), "crowded_items")
+    # The semi join spares the contents of all other items a shuffle.
+    seated = wanted.join(contents.join(wanted.select("key"), "key", "semi"), "key")
+    seats = seats.withColumn("low", F.lit(0)).join(seated.hint("merge"), "item")
+
+    admitted = _compare_tiles(seats, is_in_circle).groupBy("item")
+    admitted = materialize(admitted.agg(F.min("root").alias("circle")), "circle_members")
+    sizes = wanted.join(admitted, "item").groupBy("circle").agg(F.sum("copies").alias("rows"))
+    sizes = materialize(sizes, "circle_sizes")
+    circled = items.join(join_lookup(admitted, sizes, ["circle"]), "item", "left").select(
+        *items.columns,
+        F.coalesce("circle", "item").alias("circle"),
+        F.coalesce("rows", "copies").alias("circle_rows"),
+    )
+    circled = materialize(circled, "circled_items")
+    release(wanted, admitted, sizes)
+    return circled
+
+
+def _seat_in_tiles(
+    items: DataFrame, guests: DataFrame, crowded: DataFrame, contents: DataFrame, part_weight: int
+) -> DataFrame:
+    """A crowd's heaviest circle fills the ``inner`` parts, which meet only the ``outer`` ones."""
+    items = items.select("item", "key", "copies", "circle")
+    circles = crowded.join(items, "item").groupBy("host", "circle")
+    circles = circles.agg(F.sum("weight").alias("weight"))
+    layouts = circles.groupBy("host").agg(
+        F.max(F.struct("weight", "circle")).circle.alias("heaviest"),
+        F.ceil(F.max("weight") / part_weight).alias("inner"),
+        F.ceil((F.sum("weight") - F.max("weight")) / part_weight).alias("outer"),
+    )
+    visits = join_lookup(guests, materialize(layouts, "crowd_layouts"), ["host"], "left")
+    visits = visits.fillna({"inner": 0, "outer": 1}).where(F.col("outer") > 0)
+    visits = visits.join(items, "item").join(contents, "key")
+
+    is_inner, outer = F.col("circle").eqNullSafe(F.col("heaviest")), F.col("outer")
+    parts_met = F.when(is_inner, outer).otherwise(outer + F.col("inner"))
     seats = visits.select(
         "*",
-        F.pmod(F.xxhash64("key"), "parts").alias("part"),
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"),
+        F.when(is_inner, outer + _lot("inner")).otherwise(_lot("outer")).alias("part"),
+        F.explode(F.sequence(F.lit(0), parts_met - 1)).alias("other"),
     )
     tile = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
-    return seats.withColumns(tile).drop("key", "weight", "parts", "other")
+    return seats.withColumns(tile).drop("key", "weight", "heaviest", "inner", "outer", "other")
+
+
+def _lot(parts: str) -> Column:
+    return F.pmod(F.xxhash64("item"), parts)
+
+
+def _compare_tiles(seats: DataFrame, compare: Comparison) -> DataFrame:
+    """Per tile and linked ``item``: the ``root`` of its component there, and its ``links``."""
+    tiles = seats.repartition(shuffle_partitions(seats.sparkSession), *_TILE)
+    tiles = tiles.sortWithinPartitions(*_TILE, "part")
+
+    def compare_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries = (_summarize(tile, compare(tile)) for tile in _tiles(batches))
+        for some in batched(summaries, _TILES_PER_BATCH):
+            yield pa.record_batch(list(np.hstack(some)), ["item", "root", "links"])
+
+    return tiles.mapInArrow(compare_tiles, "item long, root long, links long")
 
 
 def _tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[Tile]:
