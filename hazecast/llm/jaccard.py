@@ -23,7 +23,7 @@ from hazecast.operators.joins import join_lookup
 from hazecast.sources.storage import materialize, release
 
 _SIGNED_AT_ONCE_BYTES = 400_000
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 20
 # The weight of a text is its number of shingles within these limits. So a part of a tile holds
 # at most a thousand short texts or a few very long ones.
 _LIGHTEST, _HEAVIEST = 256, 65_536
@@ -125,9 +125,14 @@ def _compare(tile: Tile, similarity: Similarity, prefixes: list[int]) -> np.ndar
     claims = (2 * np.arange(forest.trees, 0, -1)[:, None] + is_hosted).astype(np.int16)
 
     claimed = np.zeros((len(counts[tile.left]), len(counts[tile.right])), np.int16)
+    step = max(1, _MATRIX_CELLS // claimed.size)
     for nodes in forest.ascend(signatures, prefixes):
-        meets = nodes[:, tile.left, None] == nodes[:, None, tile.right]
-        claimed = np.where(claimed, claimed, (meets * claims[:, tile.left, None]).max(axis=0))
+        is_open = claimed == 0
+        for first in range(0, forest.trees, step):
+            trees = slice(first, first + step)
+            meets = nodes[trees, tile.left, None] == nodes[trees, None, tile.right]
+            highest = (meets * claims[trees, tile.left, None]).max(axis=0)
+            np.maximum(claimed, highest * is_open, out=claimed)
         if claimed.all():
             break
     is_candidate = claimed % 2 == 1
@@ -150,7 +155,7 @@ def _jaccard(hashes: np.ndarray, counts: np.ndarray, tile: Tile) -> np.ndarray:
     columns, owners = np.cumsum(changes(numbers[recurs])) - 1, owners[recurs]
 
     shared = np.zeros((len(sizes[tile.left]), len(sizes[tile.right])))
-    total, step = columns.max(initial=-1) + 1, _MATRIX_CELLS // len(counts)
+    total, step = columns.max(initial=-1) + 1, max(1, _MATRIX_CELLS // len(counts))
     for first in range(0, total, step):
         part = slice(*np.searchsorted(columns, [first, first + step]))
         incidence = np.zeros((len(counts), min(step, total - first)), np.float32)

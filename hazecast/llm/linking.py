@@ -79,7 +79,8 @@ def link_classes(
     guests = _guests(items)
     crowds = guests.groupBy("host").agg(F.ceil(F.sum("weight") / part_weight).alias("parts"))
     crowds = materialize(crowds.where("parts > 1"), "crowded_hosts")
-    crowded = join_lookup(guests, crowds, ["host"])
+    crowded = join_lookup(guests.drop("hosted"), crowds, ["host"])
+    crowded = materialize(crowded.join(items.select("item", "key", "copies"), "item"), "crowded")
     items = _with_circles(items, crowded, contents, is_in_circle)
 
     def compare_across_circles(tile: Tile) -> np.ndarray:
@@ -109,7 +110,7 @@ def link_classes(
         (F.col("key") == F.col("leader.key")).alias("leads"),
     )
     classes = materialize(classes, "classes")
-    release(guests, crowds, items, found, members, leaders)
+    release(guests, crowds, crowded, items, found, members, leaders)
     return classes
 
 
@@ -131,26 +132,27 @@ def _with_circles(
     is_in_circle: Callable[[Tile], np.ndarray],
 ) -> DataFrame:
     """Give each item one ``circle``, its own if it is in no other, and that ``circle_rows``."""
-    items = items.select("item", "key", "copies", "first_id")
-    visits = crowded.select("host", "item", (1 + _lot("parts")).alias("high"))
-    hosts = visits.select("host", F.col("host").alias("item"), "high").distinct()
-    seats = visits.withColumn("part", F.col("high")).union(hosts.withColumn("part", F.lit(0)))
-    wanted = materialize(items.join(crowded, "item", "semi"), "crowded_items")
+    is_host = F.col("item") == F.col("host")
+    met = F.when(is_host, F.sequence(F.lit(1), "parts")).otherwise(F.array(1 + _lot("parts")))
     # The semi join spares the contents of all other items a shuffle.
-    seated = wanted.join(contents.join(wanted.select("key"), "key", "semi"), "key")
-    seats = seats.withColumn("low", F.lit(0)).join(seated.hint("merge"), "item")
+    seats = crowded.join(contents.join(crowded.select("key"), "key", "semi").hint("merge"), "key")
+    seats = seats.withColumn("high", F.explode(met))
+    seats = seats.withColumns({"low": F.lit(0), "part": F.when(is_host, 0).otherwise(seats.high)})
 
     admitted = _compare_tiles(seats, is_in_circle).groupBy("item")
     admitted = materialize(admitted.agg(F.min("root").alias("circle")), "circle_members")
-    sizes = wanted.join(admitted, "item").groupBy("circle").agg(F.sum("copies").alias("rows"))
+    sizes = items.join(admitted, "item").groupBy("circle").agg(F.sum("copies").alias("rows"))
     sizes = materialize(sizes, "circle_sizes")
     circled = items.join(join_lookup(admitted, sizes, ["circle"]), "item", "left").select(
-        *items.columns,
+        "item",
+        "key",
+        "copies",
+        "first_id",
         F.coalesce("circle", "item").alias("circle"),
         F.coalesce("rows", "copies").alias("circle_rows"),
     )
     circled = materialize(circled, "circled_items")
-    release(wanted, admitted, sizes)
+    release(admitted, sizes)
     return circled
 
 
@@ -227,15 +229,24 @@ def _consecutive_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]
 
 def _summarize(tile: Tile, is_linked: np.ndarray) -> np.ndarray:
     """Three rows: the linked items, an item of each one's component, and its number of links."""
-    ones, others = np.nonzero(np.triu(is_linked, 1) if tile.left == tile.right else is_linked)
-    others = others + tile.right.start
-    ones, others = np.concatenate([ones, others]), np.concatenate([others, ones])
     items, copies = (tile.members[name].to_numpy() for name in ("item", "copies"))
-    links = np.bincount(ones, copies[others], len(items)).astype(np.int64)
+    if tile.left == tile.right:
+        is_linked = np.triu(is_linked, 1)
+    directions = ((tile.left, is_linked, tile.right), (tile.right, is_linked.T, tile.left))
+
+    def gather(values: np.ndarray, combine: np.ufunc, none: int) -> np.ndarray:
+        """Combine the values of each member's partners, with no list of the links."""
+        result = np.full(len(values), none)
+        for own, reaches, partners in directions:
+            offered = np.broadcast_to(values[partners], reaches.shape)
+            combined = combine.reduce(offered, axis=1, where=reaches, initial=none)
+            result[own] = combine(result[own], combined)
+        return result
 
     by_item = np.argsort(items)
     lowest = np.argsort(by_item)
-    while (lowest[ones] != lowest[others]).any():
-        np.minimum.at(lowest, ones, lowest[others])
+    while ((nearby := gather(lowest, np.minimum, len(items))) < lowest).any():
+        lowest = np.minimum(lowest, nearby)
         lowest = lowest[by_item[lowest]]
+    links = gather(copies, np.add, 0)
     return np.stack([items, items[by_item[lowest]], links])[:, links > 0]
