@@ -15,8 +15,10 @@ from hazecast.models.scaler import Scaler
 from hazecast.models.scoring import score_samples
 from hazecast.operators.cleaning import POSITION
 from hazecast.operators.features import channel_values
+from hazecast.operators.joins import join_lookup
 from hazecast.operators.nearest import NearestIndex
 from hazecast.operators.ranking import first_per_group
+from hazecast.sources.storage import materialize
 
 
 def by_horizon(scored: DataFrame, keep: Sequence[Column | str] = (), *arrays: str) -> DataFrame:
@@ -179,7 +181,8 @@ def feed_against_stations(
         clamp(F.col("pm25"), rules.min_value, rules.max_value).alias("feed"),
     )
     hours = measured.select("location", *POSITION, "time", "value")
-    hours = hours.join(reports.select(F.col("feed_time").alias("time")).distinct(), "time", "semi")
+    times = materialize(reports.select(F.col("feed_time").alias("time")).distinct(), "feed_times")
+    hours = join_lookup(hours, times, ["time"], "left_semi")
     index = NearestIndex(hours, POSITION, miles, group="time")
     paired = index.match(reports, ("lat", "lon"), group="feed_time")
 

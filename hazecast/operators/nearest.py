@@ -6,15 +6,21 @@ more than a few targets. A point descends through the levels by equi-joins and k
 cubes that could hold something nearer than the best target it has seen, as in Fukunaga and
 Narendra's branch-and-bound search (1975). Its work grows with the logarithm of the density.
 Each join is between two plain shuffles, so adaptive execution can split a cube with many points.
+
+Every level shuffles all targets, which is too much when they repeat for each hour. Grouped targets
+are therefore shuffled just once, with the points, into tiles of one region and day, and the search
+within a tile needs no further shuffle.
 """
 
 from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.geodesy import EQUATOR_RADIUS_MILES, cartesian, with_distance
 from hazecast.functions.numbers import is_finite
+from hazecast.operators.tiles import nearest_rows
 from hazecast.sources.storage import materialize
 
 _POINT = ("_px", "_py", "_pz")
@@ -24,6 +30,8 @@ _TARGET = ("_tx", "_ty", "_tz")
 _SPLIT = 4
 # Targets closer together than this, a fraction of a millimetre, stay in one cube.
 _SMALLEST_EDGE_MILES = 1e-7
+# A tile's edge is this many times the range, so few targets are in range of a second tile.
+_TILE_RANGES = 24
 
 
 class NearestIndex:
@@ -43,9 +51,11 @@ class NearestIndex:
         self._columns = targets.columns
         self._position = position
         self._miles = miles
-        placed = _placed(targets, position, _TARGET).withColumn("_group", _group(group))
-        self._targets = materialize(placed, "targets")
-        self._edges = _cube_edges(self._targets, 2 * miles, cube_capacity)
+        self._group = group
+        self._targets = _placed(targets, position, _TARGET)
+        if not group:
+            self._targets = materialize(self._targets, "targets")
+            self._edges = _cube_edges(self._targets, 2 * miles, cube_capacity)
 
     def match(
         self, points: DataFrame, position: tuple[str, str], group: str | None = None
@@ -70,20 +80,55 @@ class NearestIndex:
         self, points: DataFrame, position: tuple[str, str], group: str | None = None
     ) -> DataFrame:
         """Each point paired with the few targets among which its nearest must be."""
+        if bool(group) != bool(self._group):
+            raise ValueError("points and targets must both have a group, or neither")
         # Cubes are pruned by straight-line distance, which the way over the surface exceeds
         # by less than this factor.
         slack = 1 + (self._miles / EQUATOR_RADIUS_MILES) ** 2
-        search = _cubes_in_reach(_placed(points, position, _POINT), self._miles, _group(group))
+        if group:
+            return self._candidates_in_tiles(points, position, group, slack)
+        placed = _placed(points, position, _POINT)
+        search = _cubes_in_reach(placed, _POINT, self._miles, 2 * self._miles)
+        search = search.withColumn("_reach", F.lit(float(self._miles)))
         for edge, finer_edge in pairwise(self._edges):
             search = _descend(search, _subcubes(self._targets, edge, finer_edge), points, slack)
         to_target = _length(*(F.col(p) - F.col(t) for p, t in zip(_POINT, _TARGET)))
         in_cubes = self._targets.withColumn("_cube", _cube(self._edges[-1]))
-        in_reach = (to_target <= F.col("_reach")) & (F.col("_group") == _group(group))
-        return search.join(in_cubes, "_cube").where(in_reach)
-
+        return search.join(in_cubes, "_cube").where(to_target <= F.col("_reach"))
 
-def _group(name: str | None) -> Column:
-    return F.col(name) if name else F.lit(0)
+    def _candidates_in_tiles(
+        self, points: DataFrame, position: tuple[str, str], group: str, slack: float
+    ) -> DataFrame:
+        """A point goes to its own tile, and a target to every tile within range of it."""
+        miles, edge = self._miles, _TILE_RANGES * self._miles
+        leeway = (miles * slack + _SMALLEST_EDGE_MILES) ** 2 - miles**2
+        sides = points.columns, self._columns
+        names = [*points.columns, *self._columns]
+
+        def in_tiles(rows: DataFrame, columns: list[str], by: str, is_point: bool) -> DataFrame:
+            is_time = dict(rows.dtypes)[by].startswith("timestamp")
+            tile = F.xxhash64("_cube", F.col(by).cast("date") if is_time else F.col(by))
+            return rows.where(F.col(by).isNotNull()).select(
+                *columns, tile.alias("_tile"), F.lit(is_point).alias("_is_point")
+            )
+
+        def pair(tile: pa.Table) -> pa.Table:
+            found = zip(sides, nearest_rows(tile, _POINT, miles, leeway))
+            return pa.table({name: tile[name].take(rows) for side, rows in found for name in side})
+
+        placed = _placed(points, position, _POINT).withColumn("_cube", _cube(edge, _POINT))
+        targets = _cubes_in_reach(self._targets, _TARGET, miles, edge)
+        both = in_tiles(placed, points.columns, group, True).unionByName(
+            in_tiles(targets, self._columns, self._group, False), allowMissingColumns=True
+        )
+        # The axes are computed again after the shuffle, which keeps them out of it.
+        axes = dict(zip(_POINT, cartesian(*map(F.coalesce, position, self._position))))
+        return (
+            both.repartition("_tile")
+            .withColumns(axes | {"_group": F.coalesce(group, self._group)})
+            .groupBy("_tile")
+            .applyInArrow(pair, both.select(*names).schema)
+        )
 
 
 def _placed(rows: DataFrame, position: tuple[str, str], axes: tuple[str, ...]) -> DataFrame:
@@ -96,9 +141,9 @@ def _placed(rows: DataFrame, position: tuple[str, str], axes: tuple[str, ...]) -
     return rows.select("*", F.inline(place).alias(*axes))
 
 
-def _cube(edge: float) -> Column:
-    """The id of a target's cube. Two cubes with one id would only add candidates."""
-    return F.xxhash64("_group", *(F.floor(F.col(axis) / edge) for axis in _TARGET))
+def _cube(edge: float, axes: tuple[str, ...] = _TARGET) -> Column:
+    """The id of a row's cube. Two cubes with one id would only add candidates."""
+    return F.xxhash64(*(F.floor(F.col(axis) / edge) for axis in axes))
 
 
 def _cube_edges(targets: DataFrame, coarsest: float, capacity: int) -> list[float]:
@@ -112,14 +157,14 @@ def _cube_edges(targets: DataFrame, coarsest: float, capacity: int) -> list[floa
     return edges
 
 
-def _cubes_in_reach(points: DataFrame, miles: float, group: Column) -> DataFrame:
-    """One row per point and coarsest cube within ``miles`` of it: two along each axis."""
-    search = points
-    for axis in _POINT:
-        low, high = (F.floor((F.col(axis) + shift) / (2 * miles)) for shift in (-miles, miles))
+def _cubes_in_reach(rows: DataFrame, axes: tuple[str, ...], miles: float, edge: float) -> DataFrame:
+    """Each row once for every ``_cube`` within ``miles`` of it."""
+    search = rows
+    for axis in axes:
+        low, high = (F.floor((F.col(axis) + shift) / edge) for shift in (-miles, miles))
         search = search.withColumn(f"{axis}_cube", F.explode(F.sequence(low, high)))
-    cube = F.xxhash64(group, *(f"{axis}_cube" for axis in _POINT))
-    return search.select(*points.columns, cube.alias("_cube"), F.lit(float(miles)).alias("_reach"))
+    cube = F.xxhash64(*(f"{axis}_cube" for axis in axes))
+    return search.select(*rows.columns, cube.alias("_cube"))
 
 
 def _subcubes(targets: DataFrame, edge: float, finer_edge: float) -> DataFrame:

@@ -11,7 +11,7 @@ from hazecast.operators.nearest import NearestIndex
 from hazecast.operators.weather import cell_index, joined_hours, weather_hours
 from hazecast.session import concurrently
 from hazecast.sources.files import Folder
-from hazecast.sources.storage import materialize, scratch_folder, store_table
+from hazecast.sources.storage import COMPACT, materialize, scratch_folder, store_table
 from hazecast.sources.tables import Tables
 
 
@@ -53,7 +53,7 @@ def clean_hours(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Raw readings reduced to a written table of one row per name and hour."""
     named = cleaning.named_readings(readings, rules)
     sites = materialize(cleaning.name_sites(cleaning.station_centroids(named, rules)), "name_sites")
-    return materialize(cleaning.name_hours(named, sites, rules), "name_hours")
+    return materialize(cleaning.name_hours(named, sites, rules), "name_hours", **COMPACT)
 
 
 def stored_stations(hours: DataFrame) -> DataFrame:

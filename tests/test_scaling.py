@@ -13,7 +13,8 @@ from hazecast.queries import AS_OF
 from hazecast.queries.registry import QUERIES
 from hazecast.sources.storage import materialize
 from hazecast.sources.tables import Tables
-from tests.comparing import assert_same_rows, executed_plan, settings, stated_result
+from tests.building import table
+from tests.comparing import assert_same_rows, executed_plan, rows_of, settings, stated_result
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -68,6 +69,20 @@ def test_readings_shrink_to_hours_before_their_first_shuffle(spark, small_data):
     assert re.search(r"WindowGroupLimit \[time.*_stamp.*Partial", stages[-1])
 
 
+def test_only_a_crowded_station_pays_for_a_second_shuffle(spark):
+    quiet = [{"location": f"site {no}", "lat": 37 + no // 2 / 100} for no in range(40)]
+
+    def thinning_stage(copies):
+        named = table(spark, "readings", quiet + quiet[:1] * copies)
+        sites = materialize(cleaning.name_sites(cleaning.station_centroids(named)), "sites")
+        hours = cleaning.name_hours(named, sites)
+        assert rows_of(hours, "ingest_seq") == [(no,) for no in range(1, 40, 2)]
+        return executed_plan(hours).split("Exchange hashpartitioning")[-1]
+
+    assert "Scan" not in thinning_stage(copies=0)
+    assert re.search(r"WindowGroupLimit .*Partial.*Scan", thinning_stage(copies=100), re.DOTALL)
+
+
 def test_scoring_returns_only_what_the_query_needs(plan_of):
     [scoring] = re.findall(r"MapInArrow.*", plan_of("score_lstm_model"))
     assert "predicted" in scoring and " y#" not in scoring and "yesterday" not in scoring
