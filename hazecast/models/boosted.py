@@ -1,89 +1,248 @@
-"""Gradient-boosted trees, trained by MLlib.
+"""Gradient-boosted regression trees, one ensemble per horizon.
 
-MLlib's trees have one output, so every horizon gets an ensemble of its own. All of them are fitted
-on one cached copy of the samples.
+The method is that of MLlib's ``GBTRegressor``, whose single output would cost every horizon its
+own copy of the samples and its own passes over them. Here the inputs are binned once, and each
+Spark job adds up the histograms for one level of the trees of all horizons.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.layout import CHANNELS, HORIZON, INPUT_HOURS
+from hazecast.models.samples import Samples
 from hazecast.models.scaler import IncompatibleModelError
-from hazecast.operators.sequences import expand_samples
-from hazecast.session import cached, concurrently
+from hazecast.models.sums import KeyedVectors, sum_vectors
+from hazecast.operators.sequences import completeness, per_sample
+from hazecast.operators.splits import TRAIN, Split
+from hazecast.session import cached, small_frame
 from hazecast.sources.files import Folder
+from hazecast.sources.storage import load_table, store_table
 
 # What the trees read of a sample: the anchor hour, and the target in all hours before it.
 _INPUTS = {
-    **{name: f"x[{INPUT_HOURS - 1}][{number}]" for number, name in enumerate(CHANNELS)},
-    **{f"value_{INPUT_HOURS - 1 - hour}h_ago": f"x[{hour}][0]" for hour in range(INPUT_HOURS - 1)},
+    **{name: (INPUT_HOURS - 1, number) for number, name in enumerate(CHANNELS)},
+    **{f"value_{INPUT_HOURS - 1 - hour}h_ago": (hour, 0) for hour in range(INPUT_HOURS - 1)},
 }
+_INPUT_HOUR, _INPUT_CHANNEL = np.array(list(_INPUTS.values())).T
 
+_BINS = 32
+# The bins' edges are quantiles of about this many train samples.
+_EDGE_SAMPLES = 10_000
+# Gains that differ by less than this share are equal, whatever the order of summing.
+_TIE = 1e-9
 
-@dataclass(frozen=True)
-class BoostedForecaster:
-    """One tree ensemble per horizon."""
+_TREE_SCHEMA = "tree int, horizon int, inputs array<int>, cuts array<double>, leaves array<double>"
+_BINNED_SCHEMA = "bins binary, target binary, starts binary"
 
-    ensembles: Sequence[GBTRegressionModel]
 
-    def score(self, inputs: DataFrame) -> DataFrame:
-        """Add ``predicted`` to rows of `tree_inputs`."""
-        predicted = F.array(*(ensemble.getPredictionCol() for ensemble in self.ensembles))
-        scored = PipelineModel(list(self.ensembles)).transform(_with_features(inputs))
-        return scored.select(*inputs.columns, predicted.alias("predicted"))
+@dataclass(frozen=True)
+class BoostedForecaster:
+    """Full binary trees, as arrays of (tree, horizon, node) whose nodes run level by level.
+
+    A sample goes right at a node if the input with the node's number exceeds its cut.
+    """
+
+    inputs: np.ndarray
+    cuts: np.ndarray
+    leaves: np.ndarray
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """From (sample, hour, channel) to (sample, horizon), in original units."""
+        entries = x[:, _INPUT_HOUR, _INPUT_CHANNEL].ravel()
+        first_entry = np.arange(len(x))[:, None, None] * len(_INPUTS)
+        trees, horizons, inner = self.cuts.shape
+        tree_no, node = np.arange(trees * horizons).reshape(trees, horizons), 0
+        for _ in range(inner.bit_length()):
+            at = tree_no * inner + node
+            is_right = entries.take(first_entry + self.inputs.take(at)) > self.cuts.take(at)
+            node = 2 * node + 1 + is_right
+        return self.leaves.take(tree_no * (inner + 1) - inner + node).sum(axis=1)
 
     def save(self, folder: Folder) -> None:
         """Write the trees and the list of their inputs into a new folder."""
-        named = {ensemble.getPredictionCol(): ensemble for ensemble in self.ensembles}
-        saves = (partial(ensemble.save, (folder / name).path) for name, ensemble in named.items())
-        concurrently(folder.spark, *saves)
-        folder.publish_json("model.json", {"inputs": list(_INPUTS), "ensembles": list(named)})
+        parts = self.inputs, self.cuts, self.leaves
+        rows = (
+            (tree, horizon + 1, *(part[tree, horizon].tolist() for part in parts))
+            for tree, horizon in np.ndindex(self.cuts.shape[:2])
+        )
+        store_table(small_frame(folder.spark, rows, _TREE_SCHEMA), folder, "trees")
+        folder.publish_json("model.json", {"inputs": list(_INPUTS)})
 
     @classmethod
     def load(cls, folder: Folder) -> "BoostedForecaster":
         model = folder.read_json("model.json")
         if model["inputs"] != list(_INPUTS):
             raise IncompatibleModelError(f"the trees read other inputs: {model['inputs']}")
-        paths = [(folder / name).path for name in model["ensembles"]]
-        loads = (partial(GBTRegressionModel.load, path) for path in paths)
-        return cls(concurrently(folder.spark, *loads))
-
-
-def tree_inputs(stretches: DataFrame) -> DataFrame:
-    """One row per complete sample: its key, ``y``, and the ``inputs`` that the trees read."""
-    samples = expand_samples(stretches).where("complete")
-    inputs = f"array({', '.join(_INPUTS.values())}) AS inputs"
-    return samples.selectExpr("location", "time", "y", inputs)
+        _, _, *parts = zip(*sorted(load_table(folder, "trees", _TREE_SCHEMA).collect()))
+        return cls(*(np.reshape(part, (-1, HORIZON, len(part[0]))) for part in parts))
 
 
 def fit_boosted(
-    inputs: DataFrame, trees: int = 5, depth: int = 5, step_size: float = 0.4, seed: int = 0
-) -> BoostedForecaster:
-    """Fit under squared loss on every row of `tree_inputs`. The ensembles grow side by side."""
-    targets = (f"y[{position}] AS actual_{position + 1}" for position in range(HORIZON))
-
-    def fit(rows: DataFrame, horizon: int) -> GBTRegressionModel:
-        return GBTRegressor(
-            labelCol=f"actual_{horizon}",
-            predictionCol=f"horizon_{horizon}",
-            lossType="squared",
-            maxIter=trees,
-            maxDepth=depth,
-            stepSize=step_size,
-            seed=seed,
-        ).fit(rows)
-
-    with cached(_with_features(inputs).selectExpr("features", *targets)) as labelled:
-        fits = (partial(fit, labelled, horizon) for horizon in range(1, HORIZON + 1))
-        return BoostedForecaster(concurrently(inputs.sparkSession, *fits))
-
-
-def _with_features(inputs: DataFrame) -> DataFrame:
-    return inputs.withColumn("features", array_to_vector("inputs"))
+    stretches: DataFrame,
+    split: Split,
+    trees: int = 5,
+    depth: int = 5,
+    step_size: float = 0.4,
+    seed: int = 0,
+) -> BoostedForecaster | None:
+    """Fit under squared loss on every complete train sample. None without train samples.
+
+    The stretches are read three times, so they should be a written table.
+    """
+    edges = _bin_edges(stretches, split, seed)
+    if edges is None:
+        return None
+    inputs = np.zeros((trees, HORIZON, 2**depth - 1), np.intp)
+    # While it grows, the model's cuts are numbers of bins.
+    cuts, leaves = np.zeros(inputs.shape, np.uint8), np.zeros((trees, HORIZON, 2**depth))
+    growing = BoostedForecaster(inputs, cuts, leaves)
+    train = _choose(stretches, lambda time: split(time) == TRAIN)
+    with cached(train.mapInArrow(partial(_bin, edges), _BINNED_SCHEMA)) as binned:
+        for tree in range(trees):
+            # Later trees follow the gradient of the loss, which is twice the residual.
+            leaves[tree] = _grow(binned, growing, tree, depth) * (2 * step_size if tree else 1)
+    return BoostedForecaster(inputs, edges[inputs, cuts], leaves)
+
+
+def _grow(binned: DataFrame, model: BoostedForecaster, tree: int, depth: int) -> np.ndarray:
+    """Fill in the splits of one tree per horizon. Returns the mean residual in each leaf.
+
+    Histograms are (horizon, node, input, bin). An entry is a complex number, the sum of residuals
+    plus i times their count, so that one addition keeps both. Of two siblings only the smaller is
+    summed; the other is the rest of their parent.
+    """
+    summed, parents = np.ones((HORIZON, 1), bool), None
+    for level in range(depth):
+        sums = sum_vectors(binned, partial(_histograms, model, tree, summed))["histograms"]
+        histograms = sums.view(complex).reshape(HORIZON, len(_INPUTS), -1, _BINS).swapaxes(1, 2)
+        if level:
+            own, rest = (part.repeat(2, axis=1) for part in (histograms, parents - histograms))
+            histograms = np.where(summed[..., None, None], own, rest)
+        nodes = tree, slice(None), _level_nodes(level)
+        model.inputs[nodes], model.cuts[nodes], children = _best_splits(histograms)
+        smaller = children.imag.argmin(axis=-1, keepdims=True)
+        summed, parents = (np.arange(2) == smaller).reshape(HORIZON, -1), histograms
+    return _mean(children).reshape(HORIZON, -1)
+
+
+def _best_splits(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's best input and cut, and its children's sums. Without a gain all goes left."""
+    left = histograms.cumsum(axis=-1)
+    left, right = (side.reshape(*side.shape[:2], -1) for side in (left, left[..., -1:] - left))
+    gains = left.imag * right.imag * (_mean(left) - _mean(right)) ** 2
+    most = gains.max(axis=-1, keepdims=True)
+    best = np.where(most > 0, (gains >= most * (1 - _TIE)).argmax(-1, keepdims=True), _BINS - 1)
+    children = np.dstack([np.take_along_axis(side, best, -1) for side in (left, right)])
+    return *np.divmod(best[..., 0], _BINS), children
+
+
+def _mean(sums: np.ndarray) -> np.ndarray:
+    return sums.real / np.maximum(sums.imag, 1)
+
+
+def _histograms(
+    model: BoostedForecaster, tree: int, summed: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> KeyedVectors:
+    """One task's histograms of the ``summed`` nodes of a level, one per pair of siblings."""
+    level, depth = ((nodes.shape[-1] - 1).bit_length() for nodes in (summed, model.leaves))
+    sums = np.zeros((HORIZON, len(_INPUTS), summed[0].sum() * _BINS), complex)
+    for bins, target, starts in _unpack(batches):
+        for horizon in range(HORIZON):
+            inputs, cuts = model.inputs[:, horizon], model.cuts[:, horizon]
+            node = _descend(bins, inputs[tree], cuts[tree], level)
+            rows = np.flatnonzero(summed[horizon].take(node))
+            residual = target.take(starts.take(rows) + INPUT_HOURS + horizon)
+            for earlier in range(tree):
+                leaf = _descend(bins, inputs[earlier], cuts[earlier], depth)
+                residual -= model.leaves[earlier, horizon].take(leaf.take(rows))
+            first_bin, terms = node.take(rows).astype(np.intp) // 2 * _BINS, residual + 1j
+            for histogram, own_bins in zip(sums[horizon], bins):
+                np.add.at(histogram, first_bin + own_bins.take(rows) if level else own_bins, terms)
+    yield "histograms", sums.view(float).ravel()
+
+
+def _descend(bins: np.ndarray, inputs: np.ndarray, cuts: np.ndarray, levels: int) -> np.ndarray:
+    """Each sample's node within a level. Testing bytes at every node beats looking nodes up."""
+    node = np.zeros(bins.shape[1], np.min_scalar_type(2**levels - 1))
+    for level in range(levels):
+        nodes = _level_nodes(level)
+        is_there = node == np.arange(2**level, dtype=node.dtype)[:, None]
+        node += node + (is_there & (bins[inputs[nodes]] > cuts[nodes, None])).any(axis=0)
+    return node
+
+
+def _level_nodes(level: int) -> slice:
+    return slice(2**level - 1, 2 ** (level + 1) - 1)
+
+
+def _bin_edges(stretches: DataFrame, split: Split, seed: int) -> np.ndarray | None:
+    """The upper edge of each (input, bin); None without train samples."""
+    usable = F.zip_with(per_sample(split), completeness(), lambda name, ok: ok & (name == TRAIN))
+    count = stretches.select(F.explode(usable).alias("usable")).where("usable").count()
+    if not count:
+        return None
+
+    def is_drawn(time: Column) -> Column:
+        draw = F.pmod(F.xxhash64(F.lit(seed), time, "location"), F.lit(count))
+        return (draw < _EDGE_SAMPLES) & (split(time) == TRAIN)
+
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for samples in _chosen(batches):
+            yield pa.record_batch({"entries": [_entries(samples).tobytes()]})
+
+    drawn = _choose(stretches, is_drawn).mapInArrow(flatten, "entries binary").collect()
+    entries = np.hstack([np.frombuffer(row.entries).reshape(len(_INPUTS), -1) for row in drawn])
+    return np.array([_quantile_edges(values) for values in entries])
+
+
+def _quantile_edges(entries: np.ndarray) -> list[float]:
+    """Midpoints between values that make the bins about equally full. The last bins are open."""
+    values, counts = np.unique(entries, return_counts=True)
+    so_far, stride, edges = counts.cumsum(), len(entries) / _BINS, []
+    for edge, below, above in zip((values[:-1] + values[1:]) / 2, so_far, so_far[1:]):
+        wanted = stride * (len(edges) + 1)
+        if len(values) <= _BINS or abs(below - wanted) < abs(above - wanted):
+            edges.append(edge)
+    return edges + [np.inf] * (_BINS - len(edges))
+
+
+def _choose(stretches: DataFrame, is_chosen: Split) -> DataFrame:
+    return stretches.select("hours", per_sample(is_chosen).alias("chosen"))
+
+
+def _chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[Samples]:
+    """Per batch of `_choose`, the chosen samples that are complete."""
+    for batch in batches:
+        samples, _ = Samples.unpack(batch["hours"])
+        is_chosen = batch["chosen"].flatten().to_numpy(zero_copy_only=False)
+        if members := samples[samples.complete & is_chosen]:
+            yield members
+
+
+def _entries(samples: Samples) -> np.ndarray:
+    """What the trees read, as (input, sample)."""
+    return samples.hours[_INPUT_HOUR[:, None] + samples.starts, _INPUT_CHANNEL[:, None]]
+
+
+def _bin(edges: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per batch: a byte for each input of a sample, and the series of their targets."""
+    for samples in _chosen(batches):
+        arrays = {
+            "bins": np.array(list(map(np.searchsorted, edges, _entries(samples))), np.uint8),
+            "target": samples.hours[:, 0],
+            "starts": samples.starts.astype(np.int32),
+        }
+        yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            bins = np.frombuffer(row["bins"], np.uint8).reshape(len(_INPUTS), -1)
+            yield bins, np.frombuffer(row["target"]), np.frombuffer(row["starts"], np.int32)
