@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from hazecast.functions.clock import add_hours
 from hazecast.models.scoring import score_samples
 from hazecast.operators import evaluation
-from hazecast.operators.sequences import cut_stretches
+from hazecast.plans.observations import Observations
 from hazecast.queries import SERVING_MODEL
-from hazecast.queries.features import feature_table
 from hazecast.session import concurrently
 from hazecast.sources.models import read_forecaster, read_forecasters
 from hazecast.sources.tables import Tables
@@ -33,7 +32,7 @@ def score_linear_model(spark: SparkSession, data_dir: str, model: str = "linear"
 def stored_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model's RMSE, pooled over all samples and horizons."""
     models = read_forecasters(Tables(spark, data_dir))
-    return evaluation.compare_models(cut_stretches(feature_table(spark, data_dir)), models)
+    return evaluation.compare_models(_stretches(spark, data_dir), models)
 
 
 def error_by_horizon(spark: SparkSession, data_dir: str, model: str = SERVING_MODEL) -> DataFrame:
@@ -65,12 +64,16 @@ def error_bands_approx(spark: SparkSession, data_dir: str, model: str = SERVING_
     )
 
 
+def _stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Observations.from_tables(Tables(spark, data_dir)).stretches()
+
+
 def _scored(
     spark: SparkSession, data_dir: str, model: str, actuals: Sequence[str] = ("y",)
 ) -> DataFrame:
     stretches, forecaster = concurrently(
         spark,
-        lambda: cut_stretches(feature_table(spark, data_dir)),
+        lambda: _stretches(spark, data_dir),
         lambda: read_forecaster(Tables(spark, data_dir), model),
     )
     return score_samples(stretches, actuals, predicted=forecaster.predict).where("complete")

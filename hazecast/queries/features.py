@@ -65,7 +65,7 @@ def standardized_features(
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples of 24 input hours and 24 target hours, in original units."""
-    return expand_samples(cut_stretches(feature_table(spark, data_dir)))
+    return expand_samples(_observe(spark, data_dir).stretches())
 
 
 def split_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,8 @@ def split_samples_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_lead_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each channel goes with PM2.5 one to 24 hours later."""
-    return lead_correlations(FeatureSet.of(feature_table(spark, data_dir)).standardized_stretches())
+    data = FeatureSet.observed(_observe(spark, data_dir))
+    return lead_correlations(data.standardized_stretches())
 
 
 def prepare_training_set(

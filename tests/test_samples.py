@@ -3,12 +3,13 @@
 import math
 import random
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hazecast.config import Rules
 from hazecast.layout import CHANNELS, SampleShape
 from hazecast.models.scoring import score_samples
 from hazecast.operators import splits
@@ -16,8 +17,9 @@ from hazecast.operators.correlation import lead_correlations
 from hazecast.operators.features import build_channels, fit_scaler, standardize
 from hazecast.operators.sequences import count_samples, cut_stretches, expand_samples, sample_keys
 from hazecast.operators.weather import HOUR_COLUMNS
-from tests.building import feature_rows, hour
-from tests.comparing import assert_same_rows, rows_of
+from hazecast.plans.observations import observe
+from tests.building import feature_rows, hour, stamp, table, weather_body
+from tests.comparing import assert_same_rows, executed_plan, rows_of
 
 
 def channels(*first):
@@ -89,6 +91,29 @@ def test_samples_can_be_cut_to_another_shape(spark):
     ]
 
 
+def test_joining_by_blocks_gives_the_same_stretches_with_one_shuffle_a_side(spark):
+    readings = [
+        {"location": name, "lat": lat, "datetime": stamp(hour(no)), "value": no / 7}
+        for name, lat, gap in [("a", 37.5, 90), ("b", 37.52, 250), ("c", 37.8, 0), ("far", 39.0, 0)]
+        for no in range(400)
+        if no != gap
+    ]
+    times = [hour(no) for no in range(380) if no != 170]
+    times += [hour(no) + timedelta(minutes=30) for no in (20, 170)]
+    winds = [None if no == 30 else float(no) for no in range(len(times))]
+    bodies = [weather_body(times, wind_direction_10m=winds), weather_body(times[60:], lat=37.81)]
+    payloads = table(spark, "weather_archive", [{"body": body} for body in bodies])
+    seen = observe(table(spark, "readings", readings), payloads, Rules(min_history_hours=10))
+
+    features = seen.features()
+    scaler = fit_scaler(features)
+    expected = rows_of(cut_stretches(features))
+    assert {location for location, *_ in expected} == {"a", "b", "c"}
+    assert rows_of(seen.stretches()) == expected
+    assert rows_of(seen.stretches(scaler)) == rows_of(cut_stretches(standardize(features, scaler)))
+    assert executed_plan(seen.stretches()).count("Exchange hashpartitioning") == 2
+
+
 def test_tasks_see_the_same_samples_as_the_table(spark, ragged_series):
     stretches = cut_stretches(feature_rows(spark, ragged_series))
     scored = score_samples(stretches, ("y", "yesterday"), predicted=lambda x: x[:, :, 0])
