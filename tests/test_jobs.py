@@ -259,3 +259,9 @@ def test_a_refresh_without_readings_records_that_nothing_was_trained(spark, fold
     record = job.run(read_landed(folder, "readings"), datetime(2025, 2, 1))
     assert (record.new_readings, record.samples, record.test_rmse) == (0, 0, None)
     assert job.models.versions() == []
+
+
+def test_training_writes_no_table_of_predictions(prepared, folder):
+    report = train_and_evaluate(prepared, ModelStore(folder))
+    samples = TrainingSet.load(prepared).stretches
+    assert set(report.predictions.inputFiles()) == set(samples.inputFiles())
