@@ -14,7 +14,7 @@ from hazecast.plans import prepare
 from hazecast.plans.experiments import FeatureSet
 from hazecast.plans.observations import Observations
 from hazecast.queries import AS_OF
-from hazecast.sources.storage import materialize, output_folder, store_table
+from hazecast.sources.storage import COMPACT, materialize, output_folder, store_table
 from hazecast.sources.tables import Tables
 
 
@@ -55,12 +55,14 @@ def standardized_features(
 ) -> DataFrame:
     """The stored feature table as arrays ``z``, standardized by the scaler as it was stored."""
     folder = output_folder(spark, output)
-    data = FeatureSet.of(feature_table(spark, data_dir))
-    scaler = Scaler.from_rows(prepare.store_scaler(data.scaler, folder).collect())
-    rows = features.standardize(data.features, scaler).select(
+    seen = _observe(spark, data_dir)
+    stored = prepare.store_scaler(features.fit_scaler(seen.features()), folder)
+    # Hours are ordered before they are widened into channels, which keeps their order.
+    ordered = features.build_channels(seen.joined().orderBy("location", "time"))
+    rows = features.standardize(ordered, Scaler.from_rows(stored.collect())).select(
         "location", "time", features.channel_array().alias("z")
     )
-    return store_table(rows, folder, "standardized_features", order_by=["location", "time"])
+    return store_table(rows, folder, "standardized_features", **COMPACT)
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

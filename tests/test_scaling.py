@@ -9,7 +9,7 @@ from hazecast.config import Months
 from hazecast.operators import cleaning
 from hazecast.operators.catalog import scope_readings
 from hazecast.operators.joins import join_lookup
-from hazecast.queries import AS_OF
+from hazecast.queries import AS_OF, features
 from hazecast.queries.registry import QUERIES
 from hazecast.sources.storage import materialize
 from hazecast.sources.tables import Tables
@@ -113,3 +113,12 @@ def test_samples_are_not_shuffled_once_they_are_cut(plan_of):
 def test_no_join_pairs_all_rows(plan_of, name):
     plan = plan_of(name)
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_standardized_features_are_ordered_before_they_are_widened(spark, small_data, monkeypatch):
+    monkeypatch.setattr(features, "store_table", lambda rows, *_, **__: rows)
+    written = features.standardized_features(spark, str(small_data))
+    _, before_ordering = executed_plan(written).split("Exchange rangepartitioning")
+    assert "SIN(" not in before_ordering.upper()
+    keys = [(row.location, row.time) for row in written.collect()]
+    assert keys and keys == sorted(keys)
