@@ -12,6 +12,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from hazecast.layout import CHANNELS
+from hazecast.models import lstm
 from hazecast.models.descent import Architecture, Progress, loss_and_gradient
 from hazecast.models.linear import yesterday_model
 from hazecast.models.network import Forecaster, Network
@@ -45,6 +46,21 @@ def test_gradients_match_finite_differences():
     np.testing.assert_allclose(at(weights)[1], slopes, atol=1e-8)
 
 
+def test_no_gradient_is_made_for_the_data_or_for_outputs_that_nothing_reads(monkeypatch):
+    backward, hours = lstm.backward, []
+
+    def counting(weights, steps, d_outputs, *options):
+        d_weights, d_inputs = backward(weights, steps, d_outputs, *options)
+        hours.append((len(d_outputs), len(d_inputs)))
+        return d_weights, d_inputs
+
+    monkeypatch.setattr(lstm, "backward", counting)
+    rng = np.random.default_rng(0)
+    x, y = rng.normal(size=(5, 24, 24)), rng.normal(size=(5, 24))
+    loss_and_gradient(Progress.start(SMALL, seed=0).network(), x, y, SMALL.dropout, rng)
+    assert hours == [(1, 24), (24, 0)]
+
+
 def test_ridge_is_fitted_with_several_threads_after_a_fork():
     program = (
         "import subprocess, numpy; from hazecast.models.linear import Moments, fit_ridge;"
