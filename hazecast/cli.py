@@ -137,8 +137,8 @@ def _promote(spark: SparkSession, args: argparse.Namespace) -> None:
     if not (args.models and args.model):
         raise SystemExit("promote needs --models and --model")
     models = ModelStore(Folder(spark, args.models))
-    features = Observations.from_tables(Tables(spark, args.data)).features()
-    promote.check_challenger(features, models, args.model, args.month)
+    seen = Observations.from_tables(Tables(spark, args.data))
+    promote.check_challenger(seen, models, args.model, args.month)
     print(f"in service: {models.locate()[0]}")
 
 

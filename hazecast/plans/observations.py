@@ -1,9 +1,9 @@
 """The common first half of most jobs: clean hours, their stations and the weather."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from hazecast.config import DEFAULT_RULES, Rules
 from hazecast.models.scaler import Scaler
@@ -37,6 +37,10 @@ class Observations:
         """`observe` all readings and all weather."""
         return observe(tables["readings"], tables["weather_archive"], rules)
 
+    def during(self, period: Column) -> "Observations":
+        """Only the hours whose ``time`` meets a condition. All hours still count as history."""
+        return replace(self, hours=self.hours.where(period), weather=self.weather.where(period))
+
     def joined(self) -> DataFrame:
         """The hours that train the model, with their weather."""
         return joined_hours(self.hours, self._eligible, self.weather, self.rules)
@@ -100,6 +104,19 @@ def observe(
     return Observations(hours, store_sites(hours, cells, folder), weather, rules)
 
 
+def observe_again(
+    readings: DataFrame, earlier_output: Folder, rules: Rules = DEFAULT_RULES
+) -> Observations:
+    """`observe` other readings with the weather table that an earlier call has kept."""
+    spark = readings.sparkSession
+    weather = spark.read.parquet((earlier_output / "weather_hours").path)
+    hours, cells = concurrently(
+        spark, lambda: clean_hours(readings, rules), lambda: cell_index(weather, rules)
+    )
+    sites = store_sites(hours, cells, scratch_folder(spark, "observations"))
+    return Observations(hours, sites, weather, rules)
+
+
 def store_weather(
     payloads: DataFrame, folder: Folder, rules: Rules = DEFAULT_RULES
 ) -> tuple[DataFrame, NearestIndex]:

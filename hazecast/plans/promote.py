@@ -9,7 +9,8 @@ from hazecast.functions.clock import add_hours
 from hazecast.layout import HORIZON, INPUT_HOURS
 from hazecast.models.scoring import score_samples
 from hazecast.operators.evaluation import rmse
-from hazecast.operators.sequences import cut_stretches
+from hazecast.operators.sequences import STRETCH_OPTIONS, cut_stretches
+from hazecast.plans.observations import Observations
 from hazecast.sources.models import ModelStore
 from hazecast.sources.storage import materialize
 
@@ -19,7 +20,7 @@ COMPARISON_SCHEMA = """
 
 
 def check_challenger(
-    features: DataFrame, models: ModelStore, challenger: str, month: date
+    features: DataFrame | Observations, models: ModelStore, challenger: str, month: date
 ) -> DataFrame:
     """Score a version and the one in service on the complete samples anchored in a month.
 
@@ -35,13 +36,17 @@ def check_challenger(
     start = F.lit(check["month"]).cast("timestamp_ntz")
     end = F.add_months(start.cast("date"), 1).cast("timestamp_ntz")
     in_reach = F.col("time").between(add_hours(start, 1 - INPUT_HOURS), add_hours(end, HORIZON - 1))
+    if isinstance(features, Observations):
+        stretches = features.during(in_reach).stretches()
+    else:
+        stretches = cut_stretches(features.where(in_reach))
+    # The predictions are far larger than their stretches, so they are made anew when read.
     scored = score_samples(
-        cut_stretches(features.where(in_reach)),
+        materialize(stretches, "compared_stretches", **STRETCH_OPTIONS),
         champion=models.load(champion).predict,
         challenger=models.load(challenger).predict,
     )
     scored = scored.where("complete").drop("complete").withColumnRenamed("y", "actual")
-    scored = materialize(scored, "compared_predictions")
 
     entries = scored.select(F.inline(F.arrays_zip("actual", "champion", "challenger")))
     errors = (rmse(F.col(name) - F.col("actual")) for name in ("champion", "challenger"))

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from hazecast.operators import training_logs
 from hazecast.plans import end_to_end, experiments, prepare, promote, serve, train
 from hazecast.plans.experiments import FeatureSet
-from hazecast.plans.observations import Observations
+from hazecast.plans.observations import Observations, observe_again
 from hazecast.queries import AS_OF, SERVING_MODEL
-from hazecast.queries.features import feature_table
 from hazecast.session import small_frame
 from hazecast.sources.files import Folder
 from hazecast.sources.models import ModelStore, read_forecaster, version_name
@@ -46,11 +45,14 @@ def retrain_champion_check(
     if not models.decisions():
         models.decide(models.save(read_forecaster(tables, SERVING_MODEL), SERVING_MODEL))
     challenger = version_name(datetime.combine(as_of, time()))
-    if challenger not in models.versions():
-        _train_version(tables, folder, as_of, challenger)
-    if challenger not in models.versions():
+    if challenger in models.versions():
+        # More weather may have landed since an earlier run trained this version.
+        seen = Observations.from_tables(tables)
+    elif _train_version(tables, folder, as_of, challenger).version:
+        seen = observe_again(tables["readings"], folder / "prepared")
+    else:
         return small_frame(spark, [], promote.COMPARISON_SCHEMA)
-    return promote.check_challenger(feature_table(spark, data_dir), models, challenger, as_of)
+    return promote.check_challenger(seen, models, challenger, as_of)
 
 
 def readings_to_forecast(

@@ -14,7 +14,7 @@ from hazecast.models.network import Forecaster
 from hazecast.models.scaler import Scaler
 from hazecast.models.search import SearchSpace
 from hazecast.models.stopping import StoppingRule
-from hazecast.plans import end_to_end, prepare
+from hazecast.plans import end_to_end, observations, prepare
 from hazecast.plans.prepare import TrainingSet, checked_inputs, prepare_training_set
 from hazecast.plans.promote import check_challenger
 from hazecast.plans.serve import checked_requests, serve_version
@@ -26,8 +26,8 @@ from hazecast.sources.tables import MissingColumnsError, Tables
 from hazecast.streaming import retrain
 from hazecast.streaming.job import read_landed
 from tests.brute_force import root_mean_square, sample_set, standardized_samples, tensor
-from tests.building import planted_features, table
-from tests.comparing import assert_same_rows, rows_of, stated_result
+from tests.building import hour, planted_features, stamp, table, weather_body, write_tables
+from tests.comparing import assert_same_rows, executed_plan, rows_of, stated_result
 
 AS_OF = date(2025, 1, 15)
 
@@ -195,6 +195,31 @@ def test_a_new_version_contests_the_stored_lstm_on_the_next_month(spark, small_d
         assert rows[f"{name}_rmse"].unique().to_pylist() == [pytest.approx(error)]
 
 
+def test_a_contest_parses_the_weather_once_and_stores_no_predictions(spark, tmp_path, monkeypatch):
+    times = [hour(number, datetime(2025, 1, 1)) for number in range(-1100, 100)]
+    readings = [
+        {"datetime": stamp(at), "value": at.hour, "folder_year": at.year, "folder_month": at.month}
+        for at in times
+    ]
+    payloads = [{"body": weather_body(times)}]
+    data = write_tables(tmp_path, readings=readings, weather_archive=payloads, station_catalog=[{}])
+    output = Folder(spark, str(tmp_path / "output"))
+    models = ModelStore(output / "models")
+    models.decide(models.save(repeating_model(3), "old"))
+    parse, parsed = observations.weather_hours, []
+
+    def counting(payloads):
+        parsed.append(payloads)
+        return parse(payloads)
+
+    monkeypatch.setattr(observations, "weather_hours", counting)
+    for runs in (1, 2):
+        compared = training.retrain_champion_check(spark, data, output.path)
+        assert len(parsed) == runs
+        assert rows_of(compared, "time", "champion_rmse") == [(at, 3) for at in times[1100:-24]]
+        assert "MapInArrow" in executed_plan(compared)
+
+
 def test_a_version_is_served_as_json_whatever_was_saved_since(spark, tables, small_data, folder):
     models = ModelStore(folder / "models")
     models.save(read_forecaster(tables, "lstm_current"), "wanted")
