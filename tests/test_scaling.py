@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast.config import Months
+from hazecast.models import linear
 from hazecast.operators import cleaning
 from hazecast.operators.catalog import scope_readings
 from hazecast.operators.joins import join_lookup
+from hazecast.operators.sequences import cut_stretches
 from hazecast.queries import AS_OF, features
 from hazecast.queries.registry import QUERIES
 from hazecast.sources.storage import materialize
 from hazecast.sources.tables import Tables
-from tests.building import table
+from tests.building import planted_features, table
 from tests.comparing import assert_same_rows, executed_plan, rows_of, settings, stated_result
 
 NO_BROADCAST = {
@@ -122,3 +124,18 @@ def test_standardized_features_are_ordered_before_they_are_widened(spark, small_
     assert "SIN(" not in before_ordering.upper()
     keys = [(row.location, row.time) for row in written.collect()]
     assert keys and keys == sorted(keys)
+
+
+def test_moments_are_sent_once_per_core_however_many_partitions_there_are(spark, monkeypatch):
+    stretches = cut_stretches(planted_features(spark, stations=2, hours=900)).repartition(40)
+    sum_vectors, tasks = linear.sum_vectors, []
+
+    def counting(rows, summarize):
+        tasks.append(rows.rdd.getNumPartitions())
+        return sum_vectors(rows, summarize)
+
+    monkeypatch.setattr(linear, "sum_vectors", counting)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    counts = {month: sums.count for month, sums in linear.sum_moments(stretches, F.month).items()}
+    assert counts == {"1": 2 * (744 - 23), "2": 2 * (900 - 744 - 24)}
+    assert tasks == [3]
