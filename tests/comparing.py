@@ -1,5 +1,6 @@
 """Comparing tables regardless of row order, and running the SQL statements in DuckDB."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
@@ -77,6 +78,18 @@ def executed_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(table: DataFrame, key: str) -> int:
+    """How many rows are shuffled by that key to compute the table."""
+    table.collect()
+    stages = table._jdf.queryExecution().executedPlan().context().stageCache().values().toList()
+    exchanges = (stages.apply(number).plan() for number in range(stages.size()))
+    return sum(
+        exchange.metrics().apply("shuffleRecordsWritten").value()
+        for exchange in exchanges
+        if re.match(rf"Exchange hashpartitioning\([\w(]*{key}#", exchange.toString())
+    )
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

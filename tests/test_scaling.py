@@ -1,6 +1,8 @@
 """What must hold for large inputs: the shape of the plans, and hot keys being spread."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,14 +11,21 @@ from hazecast.config import Months
 from hazecast.models import linear
 from hazecast.operators import cleaning
 from hazecast.operators.catalog import scope_readings
-from hazecast.operators.joins import join_lookup
+from hazecast.operators.joins import join_counted_lookup, join_lookup
 from hazecast.operators.sequences import cut_stretches
 from hazecast.queries import AS_OF, features
 from hazecast.queries.registry import QUERIES
 from hazecast.sources.storage import materialize
 from hazecast.sources.tables import Tables
-from tests.building import planted_features, table
-from tests.comparing import assert_same_rows, executed_plan, rows_of, settings, stated_result
+from tests.building import hour, planted_features, stamp, table
+from tests.comparing import (
+    assert_same_rows,
+    executed_plan,
+    rows_of,
+    settings,
+    shuffled_rows,
+    stated_result,
+)
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -29,6 +38,25 @@ def plan_of(spark, small_data):
     return lambda name: executed_plan(QUERIES[name](spark, str(small_data)))
 
 
+@pytest.fixture(scope="module")
+def uneven_readings(spark):
+    """Forty names with 100 readings each, none of them a hot key, and 360 names with one."""
+    readings = [
+        {"location": f"site {no}", "lat": 37.5 + no / 1e5, "datetime": stamp(hour(number))}
+        for no in range(400)
+        for number in range(1 if no % 10 else 100)
+    ]
+    return materialize(table(spark, "readings", readings), "readings")
+
+
+def room_for_half_of(lookup):
+    size = sum(Path(urlparse(file).path).stat().st_size for file in lookup.inputFiles())
+    return {
+        "spark.sql.autoBroadcastJoinThreshold": str(size // 2),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_hot_and_null_keys_are_spread_over_the_tasks_of_a_lookup(spark, how):
     key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 3000 END")
@@ -139,3 +167,21 @@ def test_moments_are_sent_once_per_core_however_many_partitions_there_are(spark,
     counts = {month: sums.count for month, sums in linear.sum_moments(stretches, F.month).items()}
     assert counts == {"1": 2 * (744 - 23), "2": 2 * (900 - 744 - 24)}
     assert tasks == [3]
+
+
+def test_busy_names_meet_their_position_in_place_beyond_the_broadcast_limit(spark, uneven_readings):
+    sites = materialize(cleaning.name_sites(cleaning.station_centroids(uneven_readings)), "sites")
+    expected = rows_of(cleaning.name_hours(uneven_readings, sites))
+    with settings(spark, room_for_half_of(sites)):
+        hours = cleaning.name_hours(uneven_readings, sites)
+        assert 360 <= shuffled_rows(hours, "location") <= 3 * 360
+        assert rows_of(hours) == expected and len(expected) == 4360
+
+
+def test_wrong_or_unknown_counts_change_no_row_of_a_lookup(spark):
+    rows = spark.range(3000).selectExpr("id", "nullif(id % 600, 7) AS key")
+    lookup = spark.range(500).selectExpr("nullif(id, 9) AS key", "nullif(id % 50, 3) AS partners")
+    lookup = materialize(lookup, "lookup")
+    with settings(spark, room_for_half_of(lookup)):
+        joined = join_counted_lookup(rows, lookup, ["key"], "partners")
+        assert_same_rows(joined, rows.join(lookup, "key"))
