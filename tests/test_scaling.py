@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from hazecast import session
 from hazecast.config import Months
 from hazecast.models import linear
 from hazecast.operators import cleaning
@@ -185,3 +186,12 @@ def test_wrong_or_unknown_counts_change_no_row_of_a_lookup(spark):
     with settings(spark, room_for_half_of(lookup)):
         joined = join_counted_lookup(rows, lookup, ["key"], "partners")
         assert_same_rows(joined, rows.join(lookup, "key"))
+
+
+def test_more_readings_are_sorted_in_more_tasks(uneven_readings, monkeypatch):
+    sites = materialize(cleaning.name_sites(cleaning.station_centroids(uneven_readings)), "sites")
+    expected = rows_of(cleaning.name_hours(uneven_readings, sites))
+    monkeypatch.setattr(session, "_ROWS_PER_SORT", 200)
+    hours = cleaning.name_hours(uneven_readings, sites)
+    assert hours.rdd.getNumPartitions() == 22
+    assert rows_of(hours) == expected
