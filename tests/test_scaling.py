@@ -14,6 +14,7 @@ from hazecast.operators import cleaning
 from hazecast.operators.catalog import scope_readings
 from hazecast.operators.joins import join_counted_lookup, join_lookup
 from hazecast.operators.sequences import cut_stretches
+from hazecast.plans.observations import clean_hours, stored_stations
 from hazecast.queries import AS_OF, features
 from hazecast.queries.registry import QUERIES
 from hazecast.sources.storage import materialize
@@ -195,3 +196,13 @@ def test_more_readings_are_sorted_in_more_tasks(uneven_readings, monkeypatch):
     hours = cleaning.name_hours(uneven_readings, sites)
     assert hours.rdd.getNumPartitions() == 22
     assert rows_of(hours) == expected
+
+
+def test_long_series_get_their_name_in_place_beyond_the_broadcast_limit(spark, uneven_readings):
+    hours = clean_hours(uneven_readings)
+    stations = stored_stations(hours, "hours")
+    expected = rows_of(cleaning.hourly_readings(hours, stations))
+    with settings(spark, room_for_half_of(stations)):
+        named = cleaning.hourly_readings(hours, stations)
+        assert shuffled_rows(named, "aq_lat") == 2 * 360
+        assert rows_of(named) == expected and len(expected) == 4360
