@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from hazecast.operators.catalog import scope_readings
 from hazecast.operators.joins import join_counted_lookup, join_lookup
 from hazecast.operators.sequences import cut_stretches
 from hazecast.plans.observations import clean_hours, stored_stations
+from hazecast.plans.prepare import clean_and_store
 from hazecast.queries import AS_OF, features
 from hazecast.queries.registry import QUERIES
 from hazecast.sources.storage import materialize
@@ -206,3 +208,15 @@ def test_long_series_get_their_name_in_place_beyond_the_broadcast_limit(spark, u
         named = cleaning.hourly_readings(hours, stations)
         assert shuffled_rows(named, "aq_lat") == 2 * 360
         assert rows_of(named) == expected and len(expected) == 4360
+
+
+def test_a_larger_hourly_table_is_ordered_by_more_tasks(
+    uneven_readings, folder, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(session, "_ROWS_PER_SORT", 200)
+    clean_and_store(uneven_readings, folder)
+    files = sorted((tmp_path / "hourly_readings").glob("*.parquet"))
+    rows = [row for file in files for row in pq.read_table(file).to_pylist()]
+    keys = [(row["own_name"], row["time"]) for row in rows]
+    assert len(files) == 22
+    assert keys == sorted(set(keys)) and len(keys) == 4360
