@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.arrays import bind, has_missing
 from hazecast.functions.clock import add_hours, from_hour_no, to_hour_no
 from hazecast.layout import CHANNELS, MODEL_SHAPE, SampleShape
+from hazecast.session import shuffle_to_sort
 
 STRETCH_SCHEMA = "location string, start timestamp_ntz, hours array<array<double>>"
 # Options for writing stretches. They repeat whole runs of channels, which a dictionary would hide.
@@ -40,18 +41,23 @@ def cut_stretches(
 
 
 def deal_blocks(
-    hours: DataFrame, key: str, shape: SampleShape = MODEL_SHAPE, block_hours: int = _BLOCK_HOURS
+    hours: DataFrame,
+    key: str,
+    shape: SampleShape = MODEL_SHAPE,
+    block_hours: int = _BLOCK_HOURS,
+    size: int = 0,
 ) -> DataFrame:
     """Each hour once for every ``block`` that needs it, shuffled by the key and the block.
 
     Lists do not shrink when combined, so nothing is lost by shuffling before they are collected.
+    ``size`` is the number of hours to make room for, where it is known.
     """
     hour_no, margin = F.col("hour_no"), shape.hours - 1
     blocks = F.sequence(F.floor((hour_no - margin) / block_hours), F.floor(hour_no / block_hours))
     return (
         hours.withColumn("hour_no", to_hour_no(F.col("time")))
         .withColumn("block", F.explode(blocks))
-        .repartition(key, "block")
+        .transform(shuffle_to_sort, size + size * margin // block_hours, key, "block")
         .withColumn("time", from_hour_no(hour_no))
     )
 

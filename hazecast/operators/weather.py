@@ -116,13 +116,16 @@ def joined_stretches(
     """
     # Keys of floating-point numbers would be normalized and shuffled anew. Adding 0 merges -0.
     cell = F.concat_ws(" ", *(F.col(name) + 0.0 for name in CELL))
+    eligible = eligible_sites(sites, rules)
+    # One size for both sides keeps their partitions paired.
+    size = (eligible.agg(F.sum("hours")).first()[0] or 0) + weather.count()
 
     def channels_of(rows: DataFrame, channels: tuple[str, ...], *keys: str) -> DataFrame:
-        blocks = deal_blocks(rows.withColumn("cell", cell), "cell")
+        blocks = deal_blocks(rows.withColumn("cell", cell), "cell", size=size)
         built = build_channels(blocks, [*keys, "cell", "block", "hour_no"], channels)
         return standardize(built, scaler) if scaler else built
 
-    own = station_hours(hours, eligible_sites(sites, rules)).withColumns(cell_offsets(F.lit(True)))
+    own = station_hours(hours, eligible).withColumns(cell_offsets(F.lit(True)))
     on_the_hour = weather.where(F.col("time") == from_hour_no(to_hour_no(F.col("time"))))
     return cut_paired_stretches(
         channels_of(own, CHANNELS[:_FIRST_CELL_CHANNEL], "location"),

@@ -9,19 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast import session
-from hazecast.config import Months
+from hazecast.config import Months, Rules
 from hazecast.models import linear
 from hazecast.operators import cleaning
 from hazecast.operators.catalog import scope_readings
 from hazecast.operators.joins import join_counted_lookup, join_lookup
 from hazecast.operators.sequences import cut_stretches
-from hazecast.plans.observations import clean_hours, stored_stations
+from hazecast.plans.observations import clean_hours, observe, stored_stations
 from hazecast.plans.prepare import clean_and_store
 from hazecast.queries import AS_OF, features
 from hazecast.queries.registry import QUERIES
 from hazecast.sources.storage import materialize
 from hazecast.sources.tables import Tables
-from tests.building import hour, planted_features, stamp, table
+from tests.building import hour, planted_features, stamp, table, weather_body
 from tests.comparing import (
     assert_same_rows,
     executed_plan,
@@ -220,3 +220,16 @@ def test_a_larger_hourly_table_is_ordered_by_more_tasks(
     keys = [(row["own_name"], row["time"]) for row in rows]
     assert len(files) == 22
     assert keys == sorted(set(keys)) and len(keys) == 4360
+
+
+def test_more_hours_are_cut_in_more_tasks_without_another_shuffle(
+    spark, uneven_readings, monkeypatch
+):
+    payloads = table(spark, "weather_archive", [{"body": weather_body(map(hour, range(100)))}])
+    seen = observe(uneven_readings, payloads, Rules(min_history_hours=10))
+    expected = rows_of(seen.stretches())
+    monkeypatch.setattr(session, "_ROWS_PER_SORT", 200)
+    stretches = seen.stretches()
+    assert executed_plan(stretches).count("Exchange hashpartitioning") == 2
+    assert stretches.rdd.getNumPartitions() == 27
+    assert rows_of(stretches) == expected and len(expected) == 40
