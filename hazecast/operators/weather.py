@@ -12,6 +12,7 @@ from hazecast.operators.features import build_channels, standardize
 from hazecast.operators.nearest import NearestIndex
 from hazecast.operators.ranking import first_per_group
 from hazecast.operators.sequences import cut_paired_stretches, deal_blocks
+from hazecast.operators.spans import pack_spans, value_at, week_no
 from hazecast.sources import weather as payload
 from hazecast.sources.weather import CELL, WEATHER_COLUMNS, WEATHER_KEY
 
@@ -29,6 +30,7 @@ HOUR_COLUMNS = (
 
 # The channels from this one on depend only on the cell and the hour.
 _FIRST_CELL_CHANNEL = CHANNELS.index(WEATHER_VARIABLES[0])
+_WEEK = [*CELL, "week"]
 
 
 def weather_hours(payloads: DataFrame) -> DataFrame:
@@ -89,16 +91,30 @@ def attach_weather(hours: DataFrame, weather: DataFrame, how: str = "inner") ->
     )
 
 
+def station_spans(hours: DataFrame) -> DataFrame:
+    """The rows of `name_hours` as spans with one ``value`` per position and hour."""
+    return pack_spans(hours.where("preferred"), POSITION, ["value"])
+
+
 def joined_hours(
-    hours: DataFrame, sites: DataFrame, weather: DataFrame, rules: Rules = DEFAULT_RULES
+    spans: DataFrame, sites: DataFrame, weather: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The hours that train the model: those with weather, of long-lived stations near a cell.
 
     ``sites`` are stations that have been matched to a `cell_index`. Both rules are
-    applied to them before any hour is shuffled.
+    applied to them before any hour is shuffled. The hours travel as `station_spans`, which
+    the join to their cell's week of weather takes apart.
     """
-    return attach_weather(station_hours(hours, eligible_sites(sites, rules)), weather).select(
-        "location", *HOUR_COLUMNS
+    hour_no, first = F.col("hour_no"), F.col("first_hour")
+    own = spans.join(eligible_sites(sites, rules), list(POSITION))
+    hourly = _on_the_hour(weather).withColumn("hour_no", to_hour_no(F.col("time")))
+    return (
+        own.withColumn("week", week_no(first))
+        .join(hourly.drop("time").withColumn("week", week_no(hour_no)).hint("shuffle_hash"), _WEEK)
+        .where(hour_no.between(first, F.col("last_hour")))
+        .withColumns({"time": from_hour_no(hour_no), "value": value_at("value", hour_no)})
+        .withColumns(cell_offsets(F.lit(True)))
+        .select("location", *HOUR_COLUMNS)
     )
 
 
@@ -126,9 +142,12 @@ def joined_stretches(
         return standardize(built, scaler) if scaler else built
 
     own = station_hours(hours, eligible).withColumns(cell_offsets(F.lit(True)))
-    on_the_hour = weather.where(F.col("time") == from_hour_no(to_hour_no(F.col("time"))))
     return cut_paired_stretches(
         channels_of(own, CHANNELS[:_FIRST_CELL_CHANNEL], "location"),
-        channels_of(on_the_hour, CHANNELS[_FIRST_CELL_CHANNEL:]),
+        channels_of(_on_the_hour(weather), CHANNELS[_FIRST_CELL_CHANNEL:]),
         "cell",
     )
+
+
+def _on_the_hour(weather: DataFrame) -> DataFrame:
+    return weather.where(F.col("time") == from_hour_no(to_hour_no(F.col("time"))))

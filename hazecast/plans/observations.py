@@ -15,6 +15,7 @@ from hazecast.operators.weather import (
     eligible_sites,
     joined_hours,
     joined_stretches,
+    station_spans,
     weather_hours,
 )
 from hazecast.session import concurrently
@@ -43,7 +44,7 @@ class Observations:
 
     def joined(self) -> DataFrame:
         """The hours that train the model, with their weather."""
-        return joined_hours(self.hours, self._eligible, self.weather, self.rules)
+        return joined_hours(self._spans, self._eligible, self.weather, self.rules)
 
     def features(self) -> DataFrame:
         """The model's channels for those hours, in original units."""
@@ -58,6 +59,11 @@ class Observations:
         """Written, so that their own size and not that of all stations decides on a broadcast."""
         return materialize(eligible_sites(self.sites, self.rules), "eligible_sites")
 
+    @cached_property
+    def _spans(self) -> DataFrame:
+        """Written, so that the hours are packed once for all passes over them."""
+        return materialize(station_spans(self.hours), "station_spans", **COMPACT)
+
 
 def stored_centroids(named: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The names' positions, computed once so that they can be joined back to the readings."""

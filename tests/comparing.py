@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -90,6 +91,24 @@ def shuffled_rows(table: DataFrame, key: str) -> int:
     )
 
 
+class Shuffle(NamedTuple):
+    rows: int
+    bytes: int
+
+
+def shuffles(table: DataFrame, column: str) -> list[Shuffle]:
+    """The size of each shuffle that carries the column to compute the table."""
+    table.collect()
+    stages = table._jdf.queryExecution().executedPlan().context().stageCache().values().toList()
+    exchanges = (stages.apply(number).plan() for number in range(stages.size()))
+    metrics = "shuffleRecordsWritten", "shuffleBytesWritten"
+    return [
+        Shuffle(*(exchange.metrics().apply(name).value() for name in metrics))
+        for exchange in exchanges
+        if exchange.nodeName() == "Exchange" and column in list(exchange.schema().fieldNames())
+    ]
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
