@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.arrays import bind, has_missing
 from hazecast.functions.clock import add_hours, from_hour_no, to_hour_no
 from hazecast.layout import CHANNELS, MODEL_SHAPE, SampleShape
+from hazecast.operators.spans import clip_spans, unpack_spans
 from hazecast.session import shuffle_to_sort
 
 STRETCH_SCHEMA = "location string, start timestamp_ntz, hours array<array<double>>"
@@ -62,11 +63,24 @@ def deal_blocks(
     )
 
 
+def deal_spans(spans: DataFrame, key: str, values: Sequence[str], size: int = 0) -> DataFrame:
+    """`deal_blocks` for hours that are packed into spans, and stay so until they are shuffled."""
+    margin, start = MODEL_SHAPE.hours - 1, F.col("block") * _BLOCK_HOURS
+    ends = F.col("first_hour") - margin, F.col("last_hour")
+    blocks = F.sequence(*(F.floor(hour_no / _BLOCK_HOURS) for hour_no in ends))
+    return (
+        spans.withColumn("block", F.explode(blocks))
+        .transform(clip_spans, values, start, start + _BLOCK_HOURS + margin - 1)
+        .transform(shuffle_to_sort, size + size * margin // _BLOCK_HOURS, key, "block")
+        .transform(unpack_spans, values)
+    )
+
+
 def cut_paired_stretches(own: DataFrame, shared: DataFrame, key: str) -> DataFrame:
     """`cut_stretches` for the inner join of two tables on the key and the hour, without a shuffle.
 
-    Both come from `deal_blocks`. ``own`` has each station's first channels, and ``shared`` the
-    remaining ones, which are the same for all stations with one key.
+    Both come from `deal_blocks` or `deal_spans`. ``own`` has each station's first channels, and
+    ``shared`` the remaining ones, which are the same for all stations with one key.
     """
 
     def series_of(rows: DataFrame, *keys: str) -> DataFrame:

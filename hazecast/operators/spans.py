@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import to_hour_no
+from hazecast.functions.clock import from_hour_no, to_hour_no
 
 _WEEK_HOURS = 168
 # A task packs about this many rows at a time.
@@ -39,6 +39,25 @@ def pack_spans(hours: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
     return hours.select(*keys, hour_no.alias("hour_no"), *values).mapInArrow(pack, shape.schema)
 
 
+def unpack_spans(spans: DataFrame, values: Sequence[str]) -> DataFrame:
+    """One row per hour, with its ``hour_no`` and ``time``, in the order of the spans."""
+    hour_no = F.col("hour_no")
+    return (
+        spans.withColumn("hour_no", F.explode(F.sequence("first_hour", "last_hour")))
+        .withColumns({name: value_at(name, hour_no) for name in values})
+        .withColumn("time", from_hour_no(hour_no))
+        .drop("first_hour", "last_hour")
+    )
+
+
+def clip_spans(spans: DataFrame, values: Sequence[str], first: Column, last: Column) -> DataFrame:
+    """Each span's part within a range of hour numbers that it overlaps."""
+    first, last = F.greatest("first_hour", first), F.least("last_hour", last)
+    start, length = (first - F.col("first_hour") + 1).cast("int"), (last - first + 1).cast("int")
+    arrays = {name: F.slice(name, start, length) for name in values}
+    return spans.withColumns(arrays | {"first_hour": first, "last_hour": last})
+
+
 def value_at(name: str, hour_no: Column) -> Column:
     """The entry of a span's array for one of its hours."""
     return F.get(name, (hour_no - F.col("first_hour")).cast("int"))

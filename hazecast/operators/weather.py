@@ -7,11 +7,11 @@ from hazecast.config import DEFAULT_RULES, Rules
 from hazecast.functions.clock import from_hour_no, to_hour_no
 from hazecast.layout import CHANNELS, WEATHER_VARIABLES
 from hazecast.models.scaler import Scaler
-from hazecast.operators.cleaning import POSITION, station_hours
+from hazecast.operators.cleaning import POSITION
 from hazecast.operators.features import build_channels, standardize
 from hazecast.operators.nearest import NearestIndex
 from hazecast.operators.ranking import first_per_group
-from hazecast.operators.sequences import cut_paired_stretches, deal_blocks
+from hazecast.operators.sequences import cut_paired_stretches, deal_blocks, deal_spans
 from hazecast.operators.spans import pack_spans, value_at, week_no
 from hazecast.sources import weather as payload
 from hazecast.sources.weather import CELL, WEATHER_COLUMNS, WEATHER_KEY
@@ -119,7 +119,7 @@ def joined_hours(
 
 
 def joined_stretches(
-    hours: DataFrame,
+    spans: DataFrame,
     sites: DataFrame,
     weather: DataFrame,
     rules: Rules = DEFAULT_RULES,
@@ -136,15 +136,16 @@ def joined_stretches(
     # One size for both sides keeps their partitions paired.
     size = (eligible.agg(F.sum("hours")).first()[0] or 0) + weather.count()
 
-    def channels_of(rows: DataFrame, channels: tuple[str, ...], *keys: str) -> DataFrame:
-        blocks = deal_blocks(rows.withColumn("cell", cell), "cell", size=size)
+    def channels_of(blocks: DataFrame, channels: tuple[str, ...], *keys: str) -> DataFrame:
         built = build_channels(blocks, [*keys, "cell", "block", "hour_no"], channels)
         return standardize(built, scaler) if scaler else built
 
-    own = station_hours(hours, eligible).withColumns(cell_offsets(F.lit(True)))
+    at_sites = spans.join(eligible, list(POSITION)).withColumn("cell", cell)
+    own = deal_spans(at_sites, "cell", ["value"], size).withColumns(cell_offsets(F.lit(True)))
+    shared = deal_blocks(_on_the_hour(weather).withColumn("cell", cell), "cell", size=size)
     return cut_paired_stretches(
         channels_of(own, CHANNELS[:_FIRST_CELL_CHANNEL], "location"),
-        channels_of(_on_the_hour(weather), CHANNELS[_FIRST_CELL_CHANNEL:]),
+        channels_of(shared, CHANNELS[_FIRST_CELL_CHANNEL:]),
         "cell",
     )
 

@@ -52,7 +52,7 @@ class Observations:
 
     def stretches(self, scaler: Scaler | None = None) -> DataFrame:
         """Those channels cut into stretches, standardized if a scaler is given."""
-        return joined_stretches(self.hours, self._eligible, self.weather, self.rules, scaler)
+        return joined_stretches(self._spans, self._eligible, self.weather, self.rules, scaler)
 
     @cached_property
     def _eligible(self) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from hazecast.config import Rules
 from hazecast.operators import cleaning
+from hazecast.operators.features import build_channels
+from hazecast.operators.sequences import cut_stretches
+from hazecast.operators.spans import pack_spans, unpack_spans
 from hazecast.operators.weather import HOUR_COLUMNS, attach_weather
 from hazecast.plans.observations import observe
 from hazecast.sources.tables import Tables
@@ -60,3 +63,22 @@ def test_hours_travel_to_their_weather_in_spans(seen):
     assert shuffle.rows < STATIONS * HOURS / 20
     assert_same_rows(joined, joined_hour_by_hour(seen), tolerance=0)
     assert joined.select(F.count_distinct("time")).first()[0] == HOURS - 2
+
+
+def test_hours_travel_in_spans_to_be_cut(seen):
+    stretches = seen.stretches()
+    [shuffle] = shuffles(stretches, "value")
+    assert 0 < shuffle.rows < STATIONS * HOURS / 20
+    expected = cut_stretches(build_channels(joined_hour_by_hour(seen)))
+    assert_same_rows(stretches, expected, tolerance=0)
+
+
+@pytest.mark.parametrize("size", [0, 1, 120_000])
+def test_spans_keep_every_row_whatever_its_keys_and_place(spark, size):
+    rows = spark.range(size, numPartitions=1).selectExpr(
+        "nullif(string(id % 7), '3') AS name",
+        "TIMESTAMP_NTZ '1969-12-20 00:00' + make_dt_interval(0, int(id * 11 % 9001)) AS time",
+        "nullif(id, 5) AS value",
+    )
+    unpacked = unpack_spans(pack_spans(rows, ["name"], ["value"]), ["value"])
+    assert_same_rows(unpacked.select(*rows.columns), rows)
