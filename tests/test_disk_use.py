@@ -1,6 +1,7 @@
 """How much the steps from readings to samples shuffle and write. All inputs are made up."""
 
 import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from hazecast.operators.features import build_channels
 from hazecast.operators.sequences import cut_stretches
 from hazecast.operators.spans import pack_spans, unpack_spans
 from hazecast.operators.weather import HOUR_COLUMNS, attach_weather
-from hazecast.plans.observations import observe
+from hazecast.plans.observations import clean_hours, observe
+from hazecast.sources.storage import materialize
 from hazecast.sources.tables import Tables
-from tests.building import hour, stamp, weather_body, write_tables
-from tests.comparing import assert_same_rows, shuffles
+from tests.building import hour, stamp, table, weather_body, write_tables
+from tests.comparing import assert_same_rows, rows_of, shuffles
 
 STATIONS, HOURS = 20, 500
 
@@ -82,3 +84,25 @@ def test_spans_keep_every_row_whatever_its_keys_and_place(spark, size):
     )
     unpacked = unpack_spans(pack_spans(rows, ["name"], ["value"]), ["value"])
     assert_same_rows(unpacked.select(*rows.columns), rows)
+
+
+def test_a_reading_is_shuffled_with_one_number_for_its_timestamp(tables):
+    readings = tables["readings"]
+    sites = materialize(cleaning.name_sites(cleaning.station_centroids(readings)), "sites")
+    hours = cleaning.name_hours(readings, sites)
+    assert sum(shuffle.rows for shuffle in shuffles(hours, "value")) == STATIONS * (HOURS - 1)
+    for column in ("time", "seconds_off", "_hour_no"):
+        assert sum(shuffle.rows for shuffle in shuffles(hours, column)) == 0
+
+
+def test_that_number_ranks_readings_by_distance_and_then_as_their_text(spark):
+    rng, readings, expected = random.Random(3), [], []
+    ways = [(off, zone) for off in (-1799, -1, 0, 1, 1799) for zone in ("-08:00", "-07:00")]
+    for time in (hour(number, datetime(1970, 1, 1)) for number in range(-100, 100)):
+        ranked = []
+        for off, zone in rng.sample(ways, 2):
+            readings.append({"datetime": stamp(time + timedelta(seconds=off), zone)})
+            ranked.append((abs(off), readings[-1]["datetime"], len(readings)))
+        expected.append((time, min(ranked)[-1]))
+    hours = clean_hours(table(spark, "readings", readings))
+    assert rows_of(hours, "time", "ingest_seq") == expected
