@@ -12,6 +12,7 @@ from hazecast.operators.features import build_channels
 from hazecast.operators.sequences import cut_stretches
 from hazecast.operators.spans import pack_spans, unpack_spans
 from hazecast.operators.weather import HOUR_COLUMNS, attach_weather
+from hazecast.plans import prepare
 from hazecast.plans.observations import clean_hours, observe
 from hazecast.sources.storage import materialize
 from hazecast.sources.tables import Tables
@@ -106,3 +107,12 @@ def test_that_number_ranks_readings_by_distance_and_then_as_their_text(spark):
         expected.append((time, min(ranked)[-1]))
     hours = clean_hours(table(spark, "readings", readings))
     assert rows_of(hours, "time", "ingest_seq") == expected
+
+
+def test_the_hourly_table_is_ordered_in_spans(tables, seen, folder, monkeypatch):
+    monkeypatch.setattr(prepare, "store_table", lambda rows, *_, **__: rows)
+    written = prepare.clean_and_store(tables["readings"], folder)
+    [shuffle] = shuffles(written, "value")
+    assert shuffle.rows < STATIONS * HOURS / 20
+    expected = rows_of(cleaning.hourly_readings(seen.hours, seen.sites))
+    assert [tuple(row) for row in written.collect()] == expected
