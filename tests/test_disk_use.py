@@ -3,16 +3,20 @@
 import random
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hazecast.config import Rules
+from hazecast.models.linear import sum_moments
 from hazecast.operators import cleaning
 from hazecast.operators.features import build_channels
-from hazecast.operators.sequences import cut_stretches
+from hazecast.operators.sequences import cut_stretches, sample_keys
 from hazecast.operators.spans import pack_spans, unpack_spans
+from hazecast.operators.splits import TEST, TRAIN, time_split
 from hazecast.operators.weather import HOUR_COLUMNS, attach_weather
-from hazecast.plans import prepare
+from hazecast.plans import experiments, prepare
 from hazecast.plans.observations import clean_hours, observe
 from hazecast.sources.storage import materialize
 from hazecast.sources.tables import Tables
@@ -116,3 +120,16 @@ def test_the_hourly_table_is_ordered_in_spans(tables, seen, folder, monkeypatch)
     assert shuffle.rows < STATIONS * HOURS / 20
     expected = rows_of(cleaning.hourly_readings(seen.hours, seen.sites))
     assert [tuple(row) for row in written.collect()] == expected
+
+
+def test_a_split_by_time_writes_no_samples(seen, monkeypatch):
+    data = experiments.FeatureSet.observed(seen)
+    stretches = data.standardized_stretches()
+    expected = sum_moments(stretches, time_split(sample_keys(stretches)))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *_: pytest.fail("a table is written"))
+    for name, moments in zip((TRAIN, TEST), data.moments_by_time(TRAIN, TEST), strict=True):
+        assert moments.count == expected[name].count > 0
+        np.testing.assert_allclose(moments.sums, expected[name].sums, atol=1e-8)
+    keys = data.keys()
+    assert not shuffles(keys, "value") and not shuffles(keys, "rain")
+    assert_same_rows(keys, sample_keys(stretches))
