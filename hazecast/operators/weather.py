@@ -36,9 +36,14 @@ _WEEK = [*CELL, "week"]
 
 
 def weather_hours(payloads: DataFrame) -> DataFrame:
-    """One row per grid cell and hour. Where payloads overlap, the latest supplies the row."""
+    """One row per grid cell and hour. Where payloads overlap, the latest supplies the row.
+
+    A cell's hours stay together by the week, so they compress well here and in every later step.
+    """
     entries = contending_entries(payload.parse_payloads(payloads, ["payload_id", "fetched_at"]))
-    latest = first_per_group(entries, WEATHER_KEY, payload.entry_precedence())
+    period = F.xxhash64(*CELL, week_no(to_hour_no(F.col("time"))))
+    by_period = entries.withColumn("_period", period).repartition("_period")
+    latest = first_per_group(by_period, ["_period", *WEATHER_KEY], payload.entry_precedence())
     return latest.select(*WEATHER_COLUMNS)
 
 

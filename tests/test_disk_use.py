@@ -15,13 +15,13 @@ from hazecast.operators.features import build_channels
 from hazecast.operators.sequences import cut_stretches, sample_keys
 from hazecast.operators.spans import pack_spans, unpack_spans
 from hazecast.operators.splits import TEST, TRAIN, time_split
-from hazecast.operators.weather import HOUR_COLUMNS, attach_weather
+from hazecast.operators.weather import HOUR_COLUMNS, attach_weather, weather_hours
 from hazecast.plans import experiments, prepare
 from hazecast.plans.observations import clean_hours, observe
 from hazecast.sources.storage import materialize
 from hazecast.sources.tables import Tables
 from tests.building import hour, stamp, table, weather_body, write_tables
-from tests.comparing import assert_same_rows, rows_of, shuffles
+from tests.comparing import assert_same_rows, rows_of, settings, shuffles
 
 STATIONS, HOURS = 20, 500
 
@@ -133,3 +133,12 @@ def test_a_split_by_time_writes_no_samples(seen, monkeypatch):
     keys = data.keys()
     assert not shuffles(keys, "value") and not shuffles(keys, "rain")
     assert_same_rows(keys, sample_keys(stretches))
+
+
+def test_the_weather_of_a_week_stays_together_whatever_the_sign_of_zero(spark):
+    payloads = [{"body": weather_body(map(hour, range(HOURS)), lon=lon)} for lon in (0.0, -0.0)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = weather_hours(table(spark, "weather_archive", payloads)).collect()
+    times = [row.time for row in rows]
+    assert sorted(times) == list(map(hour, range(HOURS)))
+    assert sum(np.diff(times) != timedelta(hours=1)) <= 3
