@@ -24,6 +24,13 @@ from hazecast.sources.files import Folder
 from hazecast.sources.storage import COMPACT, materialize, scratch_folder, store_table
 from hazecast.sources.tables import Tables
 
+# Within a series these two columns rise in small steps, which Parquet's version 2 stores as such.
+_HOUR_OPTIONS = COMPACT | {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#time": "false",
+    "parquet.enable.dictionary#ingest_seq": "false",
+}
+
 
 @dataclass(frozen=True)
 class Observations:
@@ -87,7 +94,7 @@ def clean_hours(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     named = cleaning.named_readings(readings, rules)
     centroids = cleaning.station_centroids(named, rules)
     sites = materialize(cleaning.name_sites(centroids), "name_sites", **COMPACT)
-    return materialize(cleaning.name_hours(named, sites, rules), "name_hours", **COMPACT)
+    return materialize(cleaning.name_hours(named, sites, rules), "name_hours", **_HOUR_OPTIONS)
 
 
 def stored_stations(hours: DataFrame, *details: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import random
 from datetime import datetime, timedelta
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -142,3 +144,12 @@ def test_the_weather_of_a_week_stays_together_whatever_the_sign_of_zero(spark):
     times = [row.time for row in rows]
     assert sorted(times) == list(map(hour, range(HOURS)))
     assert sum(np.diff(times) != timedelta(hours=1)) <= 3
+
+
+@pytest.mark.parametrize("column", ["time", "ingest_seq"])
+def test_rising_columns_of_the_clean_hours_are_stored_as_steps(seen, column):
+    files = [pq.read_metadata(urlparse(file).path) for file in seen.hours.inputFiles()]
+    groups = [file.row_group(no) for file in files for no in range(file.num_row_groups)]
+    chunks = [group.column(seen.hours.columns.index(column)) for group in groups]
+    assert all("DELTA_BINARY_PACKED" in chunk.encodings for chunk in chunks)
+    assert 0 < sum(chunk.total_compressed_size for chunk in chunks) < STATIONS * HOURS / 4
