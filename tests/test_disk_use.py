@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from hazecast import session
 from hazecast.config import Rules
 from hazecast.models.linear import sum_moments
 from hazecast.operators import cleaning
@@ -153,3 +154,13 @@ def test_rising_columns_of_the_clean_hours_are_stored_as_steps(seen, column):
     chunks = [group.column(seen.hours.columns.index(column)) for group in groups]
     assert all("DELTA_BINARY_PACKED" in chunk.encodings for chunk in chunks)
     assert 0 < sum(chunk.total_compressed_size for chunk in chunks) < STATIONS * HOURS / 4
+
+
+def test_well_compressed_hours_are_not_merged_into_too_few_tasks(spark, seen, monkeypatch):
+    expected = seen.stretches().toArrow()
+    monkeypatch.setattr(session, "_ROWS_PER_SORT", 1000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        stretches = seen.stretches()
+        assert stretches.rdd.getNumPartitions() == 13
+        assert_same_rows(stretches, expected, tolerance=0)
