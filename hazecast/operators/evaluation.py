@@ -18,6 +18,7 @@ from hazecast.operators.features import channel_values
 from hazecast.operators.joins import join_lookup
 from hazecast.operators.nearest import NearestIndex
 from hazecast.operators.ranking import first_per_group
+from hazecast.session import one_task_per_core
 from hazecast.sources.storage import materialize
 
 
@@ -115,9 +116,11 @@ def approximate_percentiles(
     """Per group and ``percentile``: the exact count ``n`` and an ``estimate``.
 
     Estimates come from mergeable sketches and have a rank error of about ``1 / accuracy``.
+    Each core sends its sketches once, however many rows there are.
     """
     shares = [percentile / 100 for percentile in percentiles]
-    sketched = rows.groupBy(*keys).agg(
+    groups = one_task_per_core(rows).groupBy(*keys)
+    sketched = groups.agg(
         F.count(value).alias("n"), F.percentile_approx(value, shares, accuracy).alias("estimates")
     )
     return sketched.select("*", F.posexplode("estimates").alias("position", "estimate")).select(

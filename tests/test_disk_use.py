@@ -14,6 +14,7 @@ from hazecast import session
 from hazecast.config import Rules
 from hazecast.models.linear import sum_moments
 from hazecast.operators import cleaning
+from hazecast.operators.evaluation import approximate_percentiles
 from hazecast.operators.features import build_channels
 from hazecast.operators.sequences import cut_stretches, sample_keys
 from hazecast.operators.spans import pack_spans, unpack_spans
@@ -164,3 +165,15 @@ def test_well_compressed_hours_are_not_merged_into_too_few_tasks(spark, seen, mo
         stretches = seen.stretches()
         assert stretches.rdd.getNumPartitions() == 13
         assert_same_rows(stretches, expected, tolerance=0)
+
+
+def test_sketches_are_sent_once_per_core_however_many_partitions_there_are(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    rows = spark.range(100_000, numPartitions=40).selectExpr("id % 2 AS parity", "id")
+    bands = approximate_percentiles(rows, ["parity"], F.col("id"), (5, 50, 95), accuracy=1000)
+    assert [shuffle.rows for shuffle in shuffles(bands, "parity")] == [2 * 3]
+    assert rows_of(bands) == [
+        (parity, percentile, 50_000, pytest.approx(1000 * percentile, abs=200))
+        for parity in (0, 1)
+        for percentile in (5, 50, 95)
+    ]
